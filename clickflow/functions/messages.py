@@ -1,14 +1,15 @@
 """Decoding of activity messages: UTF-8 text of one JSON object per message.
 
 A message text is a *record* when, after removing surrounding white space and one
-trailing comma, it is exactly one JSON object whose ``unix_time`` and
-``category_id`` (when present and not null) are JSON integers and whose ``ip`` and
-``type`` are JSON strings. Other keys are ignored. Quoted numbers, fractions,
-booleans, nested values, arrays, bare scalars and truncated text are not records.
-
-The check runs on the JVM: ``try_parse_json`` builds a variant and
-``schema_of_variant`` reports the JSON type of each field, so a quoted number
-(``STRING``) is told apart from an integer (``BIGINT``) without a Python UDF.
+trailing comma, it is one JSON object whose ``unix_time`` and ``category_id`` (when
+present and not null) are JSON integers and whose ``ip`` and ``type`` are JSON strings.
+Other keys are ignored. Quoted numbers, fractions, booleans, nested values, arrays,
+bare scalars and truncated text are not records.
+
+The check runs on the JVM: ``try_parse_json`` builds a variant once per message, and
+``schema_of_variant`` of each field tells a quoted number (``STRING``) from an integer
+(``BIGINT``) without a Python UDF. The steps are separate projections so that Spark
+parses each message once rather than once per derived column.
 """
 
 from __future__ import annotations
@@ -19,15 +20,19 @@ from pyspark.sql import functions as F
 from clickflow.functions.columns import col
 
 ACTIVITY_FIELDS = ("ip", "type", "unix_time", "category_id")
-INTEGER_FIELDS = ("unix_time", "category_id")
-STRING_FIELDS = ("ip", "type")
+FIELD_TYPES = {"ip": "string", "type": "string", "unix_time": "bigint", "category_id": "bigint"}
+# JSON types each field may have; VOID is an explicit JSON null.
+ALLOWED_JSON_TYPES = {"string": ("STRING", "VOID"), "bigint": ("BIGINT", "VOID")}
 
 # Reasons a message is not a whole record (free wording).
-REASON_NOT_JSON = "not valid JSON"
 REASON_NOT_OBJECT = "not a single JSON object"
+REASON_NOT_JSON = "not valid JSON"
 REASON_WRONG_TYPE = "field of the wrong JSON type: "
 REASON_MISSING = "missing or null field: "
 
+# JSON white space around a message.
+_WHITE = " \t\n\r"
+
 
 def payload_text(value: str | Column) -> Column:
     """Message bytes as text; invalid UTF-8 sequences become U+FFFD."""
@@ -36,86 +41,65 @@ def payload_text(value: str | Column) -> Column:
 
 def trimmed_text(text: str | Column) -> Column:
     """Text without surrounding white space and without one trailing comma."""
-    stripped = F.regexp_replace(col(text), r"^\s+|\s+$", "")
-    return F.regexp_replace(stripped, r",$", "")
-
-
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
-
-
-def decode_columns(text: str | Column) -> dict[str, Column]:
-    """Column expressions describing one message text.
-
-    Returns ``ip``, ``type``, ``unix_time``, ``category_id`` (as sent, NULL when absent
-    or JSON null), ``is_record`` (a JSON object with valid field types), ``complete``
-    (a record with all four fields non-NULL) and ``reason`` (why it is not complete).
-    """
-    t = trimmed_text(text)
-    shaped = t.rlike(r"(?s)^\{.*\}\s*$")
-    v = F.when(shaped, F.try_parse_json(t))
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-
-    types = {name: _field_type(v, name) for name in ACTIVITY_FIELDS}
-    valid = {}
-    for name in INTEGER_FIELDS:
-        valid[name] = F.coalesce(types[name].isin("BIGINT", "VOID"), F.lit(True))
-    for name in STRING_FIELDS:
-        valid[name] = F.coalesce(types[name].isin("STRING", "VOID"), F.lit(True))
-    all_valid = valid["ip"] & valid["type"] & valid["unix_time"] & valid["category_id"]
-    is_record = F.coalesce(is_object & all_valid, F.lit(False))
-
-    values = {
-        "ip": F.try_variant_get(v, "$.ip", "string"),
-        "type": F.try_variant_get(v, "$.type", "string"),
-        "unix_time": F.try_variant_get(v, "$.unix_time", "bigint"),
-        "category_id": F.try_variant_get(v, "$.category_id", "bigint"),
-    }
-    present = {name: values[name].isNotNull() for name in ACTIVITY_FIELDS}
-    complete = is_record & present["ip"] & present["type"] & present["unix_time"] & present["category_id"]
-
+    stripped = F.trim(col(text), F.lit(_WHITE))
+    return F.when(stripped.endswith(","), F.left(stripped, F.length(stripped) - 1)).otherwise(stripped)
+
+
+def with_decoded(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the four fields (NULL when absent, JSON null or not a record), ``is_record``,
+    ``complete`` (a record with all four fields non-NULL) and ``reason`` (why a message
+    is not complete, NULL when it is)."""
+    staged = df.withColumn("_t", trimmed_text(text_col)).withColumn("_shaped", F.col("_t").startswith("{")
+                                                & F.rtrim("_t", F.lit(_WHITE)).endswith("}"))
+    staged = staged.withColumn("_v", F.when(F.col("_shaped"), F.try_parse_json("_t"))).drop("_t")
+    for name in ACTIVITY_FIELDS:
+        staged = staged.withColumn(f"_jt_{name}", F.schema_of_variant(F.variant_get("_v", f"$.{name}", "variant")))
+    valid = {n: F.coalesce(F.col(f"_jt_{n}").isin(*ALLOWED_JSON_TYPES[FIELD_TYPES[n]]), F.lit(True))
+             for n in ACTIVITY_FIELDS}
+    is_record = F.col("_v").isNotNull() & valid["ip"] & valid["type"] & valid["unix_time"] & valid["category_id"]
+    staged = staged.withColumn("is_record", is_record)
+    for name in ACTIVITY_FIELDS:
+        value = F.try_variant_get("_v", f"$.{name}", FIELD_TYPES[name])
+        staged = staged.withColumn(name, F.when(F.col("is_record"), value))
+    complete = F.col("is_record")
+    for name in ACTIVITY_FIELDS:
+        complete = complete & F.col(name).isNotNull()
+    staged = staged.withColumn("complete", complete)
     wrong = F.concat_ws(", ", *[F.when(~valid[n], F.lit(n)) for n in ACTIVITY_FIELDS])
-    missing = F.concat_ws(", ", *[F.when(~present[n], F.lit(n)) for n in ACTIVITY_FIELDS])
-    reason = (
-        F.when(complete, F.lit(None).cast("string"))
-        .when(~shaped, F.lit(REASON_NOT_OBJECT))
-        .when(v.isNull(), F.lit(REASON_NOT_JSON))
-        .when(~is_object, F.lit(REASON_NOT_OBJECT))
-        .when(~is_record, F.concat(F.lit(REASON_WRONG_TYPE), wrong))
-        .otherwise(F.concat(F.lit(REASON_MISSING), missing))
-    )
-    out = {n: F.when(is_record, values[n]) for n in ACTIVITY_FIELDS}
-    out.update(is_record=is_record, complete=complete, reason=reason)
-    return out
+    missing = F.concat_ws(", ", *[F.when(F.col(n).isNull(), F.lit(n)) for n in ACTIVITY_FIELDS])
+    reason = (F.when(F.col("complete"), F.lit(None).cast("string"))
+               .when(~F.col("_shaped"), F.lit(REASON_NOT_OBJECT))
+               .when(F.col("_v").isNull(), F.lit(REASON_NOT_JSON))
+               .when(~F.col("is_record"), F.concat(F.lit(REASON_WRONG_TYPE), wrong))
+               .otherwise(F.concat(F.lit(REASON_MISSING), missing)))
+    staged = staged.withColumn("reason", reason)
+    return staged.drop("_v", "_shaped", *[f"_jt_{n}" for n in ACTIVITY_FIELDS])
+
+
+def _keep(df: DataFrame, text_col: str, keep: list[str] | None) -> list[str]:
+    return keep if keep is not None else [c for c in df.columns if c != text_col]
 
 
 def decode_lenient(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Every message with its four fields; NULL for absent fields, all NULL for a non-record."""
-    d = decode_columns(text_col)
-    keep = keep if keep is not None else [c for c in df.columns if c != text_col]
-    return df.select(*keep, *[d[n].alias(n) for n in ACTIVITY_FIELDS])
+    cols = _keep(df, text_col, keep)
+    return with_decoded(df, text_col).select(*cols, *ACTIVITY_FIELDS)
 
 
 def decode_strict(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Only messages that are records with all four fields present and non-NULL."""
-    d = decode_columns(text_col)
-    keep = keep if keep is not None else [c for c in df.columns if c != text_col]
-    return df.select(*keep, *[d[n].alias(n) for n in ACTIVITY_FIELDS], d["complete"].alias("_ok")) \
-        .filter(F.col("_ok")).drop("_ok")
+    cols = _keep(df, text_col, keep)
+    return with_decoded(df, text_col).filter(F.col("complete")).select(*cols, *ACTIVITY_FIELDS)
 
 
 def decode_rejects(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The complement of :func:`decode_strict`: raw text and the reason it was dropped."""
-    d = decode_columns(text_col)
-    keep = keep if keep is not None else [c for c in df.columns if c != text_col]
-    return df.select(*keep, F.col(text_col).alias("raw"), d["reason"].alias("reason"),
-                     d["complete"].alias("_ok")).filter(~F.col("_ok")).drop("_ok")
+    cols = _keep(df, text_col, keep)
+    return with_decoded(df, text_col).filter(~F.col("complete")).select(
+        *cols, F.col(text_col).alias("raw"), "reason")
 
 
 def decode_with_status(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Lenient fields plus ``is_record``, ``complete`` and ``reason`` in one pass."""
-    d = decode_columns(text_col)
-    keep = keep if keep is not None else [c for c in df.columns if c != text_col]
-    return df.select(*keep, F.col(text_col), *[d[n].alias(n) for n in ACTIVITY_FIELDS],
-                     d["is_record"].alias("is_record"), d["complete"].alias("complete"),
-                     d["reason"].alias("reason"))
+    cols = _keep(df, text_col, keep)
+    return with_decoded(df, text_col).select(*cols, text_col, *ACTIVITY_FIELDS, "is_record", "complete", "reason")

@@ -168,33 +168,63 @@ ANCHORED_SCHEMA = StructType([
 ])
 
 
-def anchored_splitter(max_length_us: int):
-    """The per-stretch split, as a self-contained function for ``applyInPandas``.
-
-    It receives one stretch of distinct times (epoch microseconds) and jumps from each
-    session start straight to the first time at or after ``start + max_length`` with a
-    binary search, so its loop runs once per session, not once per event. Times travel as
-    epoch numbers, so the session time zone cannot shift them. Everything it uses is
-    imported inside, so executors need nothing but numpy and pandas to run it.
+def anchored_splitter(max_length_us: int, keys: Sequence[str] = KEYS):
+    """The sequential split, as a self-contained ``mapInPandas`` function.
+
+    Its input is sorted by key, stretch and time, so each stretch is a contiguous run of
+    rows; a stretch cut by an Arrow batch border is carried into the next batch. Within a
+    stretch it jumps from each session start straight to the first time at or after
+    ``start + max_length`` with a binary search, so the Python loop runs once per
+    session, not once per event. Times travel as epoch microseconds, so the session time
+    zone cannot shift them. Everything it uses is imported inside, so executors need
+    nothing but numpy and pandas to run it.
     """
-    def split(pdf):
+    key_cols = list(keys) + ["_stretch"]
+
+    def split_all(batches):
         import numpy as np
         import pandas as pd
 
-        pdf = pdf.sort_values("_t", kind="stable")
-        times = pdf["_t"].to_numpy(dtype=np.int64)
-        n = len(times)
-        starts = np.empty(n, dtype=np.int64)
-        ends = np.empty(n, dtype=np.int64)
-        i = 0
-        while i < n:
-            j = int(np.searchsorted(times, times[i] + max_length_us, side="left"))
-            starts[i:j] = times[i]
-            ends[i:j] = times[j - 1]
-            i = j
-        return pd.DataFrame({"userId": pdf["userId"].to_numpy(), "category": pdf["category"].to_numpy(),
-                             "_t": times, "_start": starts, "_end": ends})
-    return split
+        def split(pdf):
+            n = len(pdf)
+            times = pdf["_t"].to_numpy(dtype=np.int64)
+            group = pdf[key_cols].astype(object).where(pdf[key_cols].notna(), "\x00").astype(str)
+            change = np.ones(n, dtype=bool)
+            if n > 1:
+                change[1:] = (group.iloc[1:].to_numpy() != group.iloc[:-1].to_numpy()).any(axis=1)
+            bounds = list(np.flatnonzero(change)) + [n]
+            starts = np.empty(n, dtype=np.int64)
+            ends = np.empty(n, dtype=np.int64)
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                seg = times[a:b]
+                i = 0
+                while i < b - a:
+                    j = int(np.searchsorted(seg, seg[i] + max_length_us, side="left"))
+                    starts[a + i:a + j] = seg[i]
+                    ends[a + i:a + j] = seg[j - 1]
+                    i = j
+            return pd.DataFrame({"userId": pdf["userId"].to_numpy(), "category": pdf["category"].to_numpy(),
+                                 "_t": times, "_start": starts, "_end": ends})
+
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            last = pdf[key_cols].iloc[-1]
+            same = np.ones(len(pdf), dtype=bool)
+            for c in key_cols:
+                col_values = pdf[c]
+                same &= (col_values.isna() & pd.isna(last[c])) | (col_values == last[c]).fillna(False).to_numpy(dtype=bool)
+            tail_start = len(pdf) - int(np.argmin(same[::-1])) if not same.all() else 0
+            done, carry = pdf.iloc[:tail_start], pdf.iloc[tail_start:].reset_index(drop=True)
+            if len(done):
+                yield split(done.reset_index(drop=True))
+        if carry is not None and len(carry):
+            yield split(carry)
+
+    return split_all
 
 
 def sessionize_anchored(df: DataFrame, max_length: int = GAP_SECONDS, keys: Sequence[str] = KEYS,
@@ -211,7 +241,8 @@ def sessionize_anchored(df: DataFrame, max_length: int = GAP_SECONDS, keys: Sequ
     Each boundary depends on the previous one, so the split itself is sequential. It is
     done per *stretch*: a run of times with no pause of ``max_length`` or more, because
     such a pause always starts a new session. Stretches are found with the balanced
-    two-level scan, then each stretch is split in pandas (one Arrow batch per stretch).
+    two-level scan, hash partitioned, sorted within partitions, and split in pandas
+    batches that hold many stretches each. One stretch must fit in a task's memory.
     """
     assert tuple(keys) == KEYS, "anchored sessions are keyed by (userId, category)"
     distinct_times = timed_events(df, time_col).select(*keys, time_col).distinct()
@@ -243,7 +274,8 @@ def sessionize_anchored(df: DataFrame, max_length: int = GAP_SECONDS, keys: Sequ
     stretch = F.col("_breaks_before") + F.sum(is_break.cast("long")).over(tl.upto(w2))
     stretches = out.select(*keys, F.unix_micros(time_col).alias("_t"), stretch.alias("_stretch"))
 
-    result = stretches.groupBy(*keys, "_stretch").applyInPandas(anchored_splitter(limit), ANCHORED_SCHEMA)
+    ordered = stretches.repartition(*keys, "_stretch").sortWithinPartitions(*keys, "_stretch", "_t")
+    result = ordered.mapInPandas(anchored_splitter(limit, keys), ANCHORED_SCHEMA)
     session_id = stable_id(*[F.col(k) for k in keys], F.col("_start"))
     return result.select(*keys, F.timestamp_micros("_t").alias(time_col), session_id.alias("sessionId"),
                          F.timestamp_micros("_start").alias("sessionStart"),
