@@ -15,6 +15,9 @@ MICROS = 1_000_000
 # Largest epoch second that is still inside year 9999 (9999-12-31 23:59:59 UTC).
 MAX_EPOCH_SECONDS = 253_402_300_799
 
+# Widest range of epoch seconds a Spark timestamp (microseconds in a long) can hold.
+TIMESTAMP_SECONDS_RANGE = (-9_223_372_036_854, 9_223_372_036_854)
+
 # Epoch numbers at or above this are taken to be milliseconds sent by mistake
 # (10^11 seconds is in year 5138).
 MILLIS_THRESHOLD = 100_000_000_000
@@ -69,7 +72,8 @@ def epoch_window_start(epoch_seconds: str | Column, size: int = 60) -> Column:
     """
     e = col(epoch_seconds)
     start = e - F.pmod(e, F.lit(size))
-    return epoch_to_time(start, "s")
+    lo, hi = TIMESTAMP_SECONDS_RANGE
+    return F.when(start.between(lo, hi - size), F.timestamp_seconds(start))
 
 
 def format_epoch_millis(c: str | Column) -> Column:

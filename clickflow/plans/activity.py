@@ -67,7 +67,7 @@ def activity_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: messages, complete and incomplete records, junk, millisecond epochs and
-    repeated payloads. Repeats are counted per distinct value after a partial aggregate."""
+    repeated payloads (messages minus distinct non-NULL values)."""
     msgs = messages(spark, data_dir)
     status = decode_with_status(detect.message_text(msgs, None, keep=["topic"]))
     per_topic = status.groupBy("topic").agg(
@@ -77,8 +77,9 @@ def activity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("is_record")).alias("junk"),
         F.count_if(F.col("complete") & (F.col("unix_time") >= MILLIS_THRESHOLD)).alias("ms_epoch"),
     )
-    distinct_values = msgs.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("_n")) \
-        .groupBy("topic").agg(F.count(F.lit(1)).alias("_distinct"))
+    # Distinct non-NULL payloads; Spark aggregates (topic, value) first, so no topic's
+    # values gather in one task.
+    distinct_values = msgs.groupBy("topic").agg(F.count_distinct("value").alias("_distinct"))
     return per_topic.join(distinct_values, "topic", "left").select(
         "topic", "messages", "complete", "incomplete", "junk", "ms_epoch",
         (F.col("messages") - F.coalesce(F.col("_distinct"), F.lit(0))).alias("repeated"))
