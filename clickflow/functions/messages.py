@@ -73,7 +73,12 @@ def with_decoded(df: DataFrame, text_col: str = "text") -> DataFrame:
                .when(~F.col("is_record"), F.concat(F.lit(REASON_WRONG_TYPE), wrong))
                .otherwise(F.concat(F.lit(REASON_MISSING), missing)))
     staged = staged.withColumn("reason", reason)
-    return staged.drop("_v", "_shaped", *[f"_jt_{n}" for n in ACTIVITY_FIELDS])
+    # Pass the decoded values through a one-row generator: filters on them (strict
+    # decoding, windows) then stay above it instead of being pushed down and re-parsing
+    # each message.
+    decoded = [*ACTIVITY_FIELDS, "is_record", "complete", "reason"]
+    carried = [c for c in df.columns if c not in decoded]
+    return staged.select(*carried, F.inline(F.array(F.struct(*decoded))))
 
 
 def _keep(df: DataFrame, text_col: str, keep: list[str] | None) -> list[str]:

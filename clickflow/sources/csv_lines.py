@@ -61,7 +61,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     staged = staged.filter((F.col("_text") != "") & (F.col("_text") != HEADER))
     staged = staged.withColumn("_fields", F.split(F.col("_text"), _SPLIT, -1))
     n = F.size("_fields")
-    values = [unquote(F.col("_fields")[i]) for i in range(5)]
+    values = [unquote(F.get(F.col("_fields"), i)) for i in range(5)]
     raw_time = values[3]
     time = parse_time_utc(raw_time)
     reason = (F.when(n != 5, F.concat(F.lit(REASON_FIELDS), n.cast("string")))
