@@ -104,7 +104,7 @@ def anchored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # The key shown by the printed anchored-session report: the heaviest user's events in one
 # category. Parameters of anchored_sessions_slice.
 SLICE_USER = "u-1000000001"
-SLICE_CATEGORY = "kitchenware"
+SLICE_CATEGORY = "garden tools"
 
 
 def anchored_sessions_slice(spark: SparkSession, data_dir: str, user: str = SLICE_USER,
