@@ -35,8 +35,13 @@ def upsert_alerts(store: DataFrame, new_alerts: DataFrame) -> DataFrame:
     """One row per id of the store or the new alerts; a new alert replaces the stored row
     with the same id entirely, other stored rows stay exactly as stored."""
     new = one_per_id(new_alerts.select(*ALERT_COLUMNS))
-    kept = store.select(*ALERT_COLUMNS).join(new.select("id"), "id", "left_anti")
-    return kept.unionByName(new)
+    # One full outer join on id: the new alerts are computed once and both sides are
+    # shuffled by id only (the per-id window above already partitions by it).
+    s = store.select(*[F.col(c).alias(f"_s_{c}") for c in ALERT_COLUMNS])
+    joined = new.join(s, new["id"] == s["_s_id"], "full_outer")
+    has_new = F.col("id").isNotNull()
+    return joined.select(*[F.when(has_new, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c)
+                           for c in ALERT_COLUMNS])
 
 
 def classify_changes(store: DataFrame, new_alerts: DataFrame) -> DataFrame:

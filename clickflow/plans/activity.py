@@ -7,7 +7,7 @@ that has just consumed everything), so re-running a job gives the same alerts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, hour_start, utc_day
@@ -25,17 +25,17 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_messages")
 
 
-def latest_arrival(messages_df: DataFrame, unit: str = "s") -> DataFrame:
-    """One-row DataFrame ``now``: the newest arrival time as epoch seconds or milliseconds."""
+def latest_arrival(messages_df: DataFrame, unit: str = "s") -> Column:
+    """The newest arrival time as epoch seconds or milliseconds, as a scalar subquery
+    (one aggregate over the timestamp column, evaluated once)."""
     ts = F.max("timestamp")
     now = F.unix_seconds(ts) if unit == "s" else F.unix_millis(ts)
-    return messages_df.agg(now.alias("now"))
+    return messages_df.agg(now.alias("now")).scalar()
 
 
 def _with_now(alerts_df: DataFrame, messages_df: DataFrame, unit: str) -> DataFrame:
-    """Replace ``ts`` by the data-derived detection time (a one-row cross product)."""
-    now = latest_arrival(messages_df, unit)
-    return alerts_df.drop("ts").crossJoin(F.broadcast(now)).withColumnRenamed("now", "ts")
+    """Set ``ts`` to the data-derived detection time."""
+    return alerts_df.withColumn("ts", latest_arrival(messages_df, unit))
 
 
 def _text(spark: SparkSession, data_dir: str, topic: str | None) -> DataFrame:
@@ -104,10 +104,9 @@ def _event_alerts(spark: SparkSession, data_dir: str, distinct: str = "exact",
     if id_mode == "stable":
         return _with_now(detect.alert_rows(flagged, 0, "s"), msgs, "s").select(
             "ip", "problem", "ts", "id", "window_start")
-    now = latest_arrival(msgs, "s")
-    with_now = flagged.crossJoin(F.broadcast(now))
-    ident = F.try_add(detect.ip_digits("ip"), F.col("now"))
-    return with_now.select("ip", "problem", F.col("now").alias("ts"), ident.alias("id"), "window_start")
+    with_now = flagged.withColumn("ts", latest_arrival(msgs, "s"))
+    ident = F.try_add(detect.ip_digits("ip"), F.col("ts"))
+    return with_now.select("ip", "problem", "ts", ident.alias("id"), "window_start")
 
 
 def bot_alerts_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,10 +256,10 @@ def feed_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     text = lines.select(F.col("value").alias("text"))
     activity = detect.with_event_window(decode_lenient(text))
     flagged = detect.keep_flagged(detect.minute_summary(activity))
-    ts = F.max(F.when(F.col("unix_time") < MILLIS_THRESHOLD, F.col("unix_time")))
-    now = decode_lenient(text).agg(ts.alias("now"))
-    alerts_df = detect.alert_rows(flagged, 0, "s").drop("ts").crossJoin(F.broadcast(now))
-    return alerts_df.select("ip", "problem", F.col("now").alias("ts"), "id", "window_start")
+    # The feed has no arrival time; its newest plausible event time stands in for now.
+    now = decode_lenient(text).agg(F.max(F.when(F.col("unix_time") < MILLIS_THRESHOLD, F.col("unix_time")))).scalar()
+    return detect.alert_rows(flagged, 0, "s").withColumn("ts", now).select(
+        "ip", "problem", "ts", "id", "window_start")
 
 
 # --- alert table --------------------------------------------------------------------------

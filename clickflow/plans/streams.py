@@ -106,8 +106,8 @@ def _latest_batch(spark: SparkSession, sink: str, schema: StructType) -> DataFra
     if not _exists(spark, sink):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(sink)
-    newest = df.agg(F.max("batch").alias("batch"))
-    return df.join(F.broadcast(newest), "batch").select(*[f.name for f in schema.fields])
+    newest = df.agg(F.max("batch")).scalar()
+    return df.filter(F.col("batch") == newest).select(*[f.name for f in schema.fields])
 
 
 TRAFFIC_SCHEMA = StructType([

@@ -66,12 +66,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     time = parse_time_utc(raw_time)
     reason = (F.when(n != 5, F.concat(F.lit(REASON_FIELDS), n.cast("string")))
                .when(raw_time.isNotNull() & time.isNull(), F.lit(REASON_TIME)))
-    return staged.select(
-        "file", "line_no", "line",
+    parsed = F.struct(
         *[values[i].alias(CLICK_COLUMNS[i]) for i in (0, 1, 2)],
         F.when(n == 5, time).alias("eventTime"),
         values[4].alias("eventType"),
         reason.alias("reason"))
+    # A one-row generator keeps later filters on the parsed fields above the parse, so
+    # each line is split once rather than once per field the filter refers to.
+    return staged.select("file", "line_no", "line", F.inline(F.array(parsed)))
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
