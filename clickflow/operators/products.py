@@ -58,7 +58,8 @@ def product_run_ids(df: DataFrame, keys: Sequence[str] = KEYS, time_col: str = "
     out = tl.attach(rows, summary)
     is_new = F.col("_local_new") | ((F.col(RN) == 1) & F.col("_first_new"))
     out = out.withColumn("runHead", is_new)
-    w2 = tl.local_window(scan_order(time_col))
+    # Second pass in the order the first pass numbered, so tied rows keep their places.
+    w2 = tl.local_window([F.col(RN)])
     run_index = F.col("_runs_before") + F.sum(F.col("runHead").cast("long")).over(tl.upto(w2))
     return out.select(*cols, run_index.alias("runIndex"), "runHead",
                       F.coalesce(F.col("_next"), F.col("_in_next")).alias("nextTime"))
@@ -104,14 +105,20 @@ def top_products(dwell: DataFrame, max_rank: int = 9, descending: bool = False)
 def product_transitions(runs_with_ids: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Count moves from one run to the next within a key, by the runs' first products.
 
-    Consecutive runs are paired by an equi-join on (key, run ordinal), which spreads a hot
-    key's runs over all tasks instead of scanning them in one.
+    Each run head is sent twice, as the source of the move that leaves run ``i`` and as
+    the target of the move that enters it (slot ``i - 1``); grouping on (key, slot) pairs
+    consecutive runs. One aggregation pairs them, so the runs are computed once and a hot
+    key's runs spread over all tasks.
     """
-    heads = runs_with_ids.filter(F.col("runHead")).select(
-        F.struct(*[F.col(k) for k in keys]).alias(KEY), *keys, "runIndex", "product")
-    src = heads.select(KEY, "category", "userId", F.col("runIndex").alias("_i"),
-                       F.col("product").alias("fromProduct"))
-    dst = heads.select(KEY, (F.col("runIndex") - 1).alias("_i"), F.col("product").alias("toProduct"))
-    pairs = src.join(dst, [KEY, "_i"], "inner")
-    return pairs.groupBy("category", "fromProduct", "toProduct").agg(
+    heads = runs_with_ids.filter(F.col("runHead"))
+    slots = F.array(
+        F.struct(F.col("runIndex").alias("slot"), F.lit(True).alias("is_from"), F.col("product").alias("product")),
+        F.struct((F.col("runIndex") - 1).alias("slot"), F.lit(False).alias("is_from"), F.col("product").alias("product")))
+    sent = heads.select(*keys, F.inline(slots))
+    pairs = sent.groupBy(*keys, "slot").agg(
+        F.max(F.when(F.col("is_from"), F.struct(F.col("product").alias("p")))).alias("_from"),
+        F.max(F.when(~F.col("is_from"), F.struct(F.col("product").alias("p")))).alias("_to"))
+    moves = pairs.filter(F.col("_from").isNotNull() & F.col("_to").isNotNull()).select(
+        "category", "userId", F.col("_from.p").alias("fromProduct"), F.col("_to.p").alias("toProduct"))
+    return moves.groupBy("category", "fromProduct", "toProduct").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("userId").alias("users"))

@@ -119,7 +119,8 @@ def sessionize_by_gap(df: DataFrame, gap: int = GAP_SECONDS, end: str = "next_st
     out = out.withColumn("_is_start", is_start)
     prev_any = F.coalesce(F.col("_prev"), F.col("_in_prev"))
     out = out.withColumn("_prev_any", prev_any)
-    w2 = tl.local_window(scan_order(time_col, tiebreak))
+    # Second pass in the order the first pass numbered, so tied rows keep their places.
+    w2 = tl.local_window([F.col(RN)])
     start = F.coalesce(F.max(F.when(F.col("_is_start"), t)).over(tl.upto(w2)), F.col("_in_start"))
     if end == "next_start":
         nxt = F.min(F.when(F.col("_is_start"), t)).over(tl.after(w2))
@@ -270,7 +271,7 @@ def sessionize_anchored(df: DataFrame, max_length: int = GAP_SECONDS, keys: Sequ
         F.coalesce(F.sum(breaks_here).over(tl.before(bw)), F.lit(0)).alias("_breaks_before"))
     out = tl.attach(rows, summary)
     is_break = F.col("_local_break") | ((F.col(RN) == 1) & F.col("_first_breaks"))
-    w2 = tl.local_window([F.col(time_col).asc()])
+    w2 = tl.local_window([F.col(RN)])
     stretch = F.col("_breaks_before") + F.sum(is_break.cast("long")).over(tl.upto(w2))
     stretches = out.select(*keys, F.unix_micros(time_col).alias("_t"), stretch.alias("_stretch"))
 
