@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.runtime import spread
 from clickflow.schemas import CLICK_COLUMNS, CLICK_EVENTS
 
 HEADER = "category,product,userId,eventTime,eventType"
@@ -57,7 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-skipped line with its fields, ``eventTime`` and ``reason`` (NULL when
     accepted). Columns: file, line_no, line, the five fields, reason."""
     text = clean_line("line")
-    staged = lines.select("file", "line_no", "line", text.alias("_text"))
+    staged = spread(lines).select("file", "line_no", "line", text.alias("_text"))
     staged = staged.filter((F.col("_text") != "") & (F.col("_text") != HEADER))
     staged = staged.withColumn("_fields", F.split(F.col("_text"), _SPLIT, -1))
     n = F.size("_fields")
