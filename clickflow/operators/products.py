@@ -61,7 +61,7 @@ def product_run_ids(df: DataFrame, keys: Sequence[str] = KEYS, time_col: str = "
     # Second pass in the order the first pass numbered, so tied rows keep their places.
     w2 = tl.local_window([F.col(RN)])
     run_index = F.col("_runs_before") + F.sum(F.col("runHead").cast("long")).over(tl.upto(w2))
-    return out.select(*cols, run_index.alias("runIndex"), "runHead",
+    return out.select(*tl.restore(cols, keys), run_index.alias("runIndex"), "runHead",
                       F.coalesce(F.col("_next"), F.col("_in_next")).alias("nextTime"))
 
 

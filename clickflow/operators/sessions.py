@@ -59,7 +59,7 @@ def event_gaps(df: DataFrame, keys: Sequence[str] = KEYS, time_col: str = "event
     out = tl.attach(rows, summary)
     prev = F.coalesce(F.col("_prev"), F.col("_in_prev"))
     nxt = F.coalesce(F.col("_next"), F.col("_in_next"))
-    return out.select(*cols, prev.alias("prevTime"), nxt.alias("nextTime"),
+    return out.select(*tl.restore(cols, keys), prev.alias("prevTime"), nxt.alias("nextTime"),
                       (floor_seconds(time_col) - floor_seconds(prev)).alias("gapSeconds"))
 
 
@@ -129,8 +129,9 @@ def sessionize_by_gap(df: DataFrame, gap: int = GAP_SECONDS, end: str = "next_st
         nxt = F.min(F.when(F.col("_is_start"), F.col("_prev_any"))).over(tl.after(w2))
         stop = F.coalesce(nxt, F.col("_in_next_start_prev"), F.col("_key_last"))
     out = out.withColumn("sessionStartTime", start).withColumn("sessionEndTime", stop)
-    session_id = stable_id(*[F.col(k) for k in keys], F.unix_micros("sessionStartTime"))
-    return out.select(*cols, session_id.alias("sessionId"), "sessionStartTime", "sessionEndTime")
+    session_id = stable_id(*[F.col(KEY)[k] for k in keys], F.unix_micros("sessionStartTime"))
+    return out.select(*tl.restore(cols, keys), session_id.alias("sessionId"), "sessionStartTime",
+                      "sessionEndTime")
 
 
 def with_duration(sessions: DataFrame) -> DataFrame:
@@ -273,7 +274,7 @@ def sessionize_anchored(df: DataFrame, max_length: int = GAP_SECONDS, keys: Sequ
     is_break = F.col("_local_break") | ((F.col(RN) == 1) & F.col("_first_breaks"))
     w2 = tl.local_window([F.col(RN)])
     stretch = F.col("_breaks_before") + F.sum(is_break.cast("long")).over(tl.upto(w2))
-    stretches = out.select(*keys, F.unix_micros(time_col).alias("_t"), stretch.alias("_stretch"))
+    stretches = out.select(*tl.restore(keys, keys), F.unix_micros(time_col).alias("_t"), stretch.alias("_stretch"))
 
     ordered = stretches.repartition(*keys, "_stretch").sortWithinPartitions(*keys, "_stretch", "_t")
     result = ordered.mapInPandas(anchored_splitter(limit, keys), ANCHORED_SCHEMA)

@@ -33,11 +33,23 @@ DEFAULT_BUCKET_SECONDS = 60
 
 def with_timeline(df: DataFrame, keys: Sequence[str], time_col: str,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add the packed key and the time bucket used by the two-level scan."""
+    """Replace the key columns by the packed key and add the time bucket.
+
+    The key columns live only inside the packed key until :func:`restore` takes them out
+    again, so the rows the summaries are computed from and the rows they are joined back
+    to have the same columns and Spark shuffles them once."""
     micros = F.unix_micros(F.col(time_col))
     size = bucket_seconds * 1_000_000
-    return (df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
-              .withColumn(BUCKET, F.floor(micros / F.lit(size))))
+    rest = [c for c in df.columns if c not in keys]
+    # Non-nullable bucket: the join on it then adds no not-null filter to one side only,
+    # which would make the two sides' shuffles differ.
+    bucket = F.coalesce(F.floor(micros / F.lit(size)), F.lit(0).cast("long"))
+    return df.select(F.struct(*[F.col(k) for k in keys]).alias(KEY), *rest, bucket.alias(BUCKET))
+
+
+def restore(columns: Sequence[str], keys: Sequence[str]) -> list[Column]:
+    """The original columns, key columns taken back out of the packed key."""
+    return [F.col(KEY)[c].alias(c) if c in keys else F.col(c) for c in columns]
 
 
 def local_window(order: Sequence[Column]) -> WindowSpec:
