@@ -244,3 +244,12 @@ def test_gap_sessions_plan_has_no_python_and_no_unkeyed_window(spark):
     plan = sessions.sessionize_by_gap(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_gap_sessions_shuffle_the_rows_once(spark):
+    df = random_stream(spark, 2)
+    out = sessions.sessionize_by_gap(df)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # The summary branch and the row branch share one shuffle of the raw rows.
+    assert "ReusedExchange" in plan

@@ -58,3 +58,44 @@ def test_event_time_stream_emits_closed_windows_once(spark, small_dir):
     closed = batch.filter((F.unix_seconds("window_start") + 60 <= max_event - 60)
                           & (F.unix_seconds("window_start") < 10**11))
     assert alert_rows(got) == alert_rows(closed)
+
+
+def _write_batch(folder, name, rows, mtime):
+    """One parquet file of topic messages (made-up clicks) with a chosen modification time."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    values = [('{"unix_time": %d, "category_id": %d, "ip": "10.9.9.9", "type": "click"}' % (t, c)).encode()
+              for t, c in rows]
+    n = len(values)
+    table = pa.table({
+        "key": pa.array([None] * n, pa.binary()),
+        "value": pa.array(values, pa.binary()),
+        "topic": ["web-activity"] * n,
+        "partition": pa.array([0] * n, pa.int32()),
+        "offset": pa.array(list(range(n)), pa.int64()),
+        "timestamp": pa.array([dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)] * n, pa.timestamp("us", tz="UTC")),
+        "timestampType": pa.array([0] * n, pa.int32()),
+    })
+    path = os.path.join(folder, name)
+    pq.write_table(table, path)
+    os.utime(path, (mtime, mtime))
+
+
+def test_watermark_drops_lag_one_batch(spark):
+    from clickflow.schemas import ACTIVITY_MESSAGES
+    base = tempfile.mkdtemp(prefix="watermark-")
+    source = os.path.join(base, "source")
+    os.makedirs(source)
+    # Window [600, 660) gets five categories by the third batch; the sixth (at 630)
+    # arrives after the watermark has passed the window and is dropped.
+    batches = [[(600, 1), (601, 2), (602, 3), (610, 4)], [(900, 1)], [(620, 5)], [(630, 6)], [(905, 1)]]
+    for i, rows in enumerate(batches):
+        _write_batch(source, f"b{i}.parquet", rows, 1_700_000_000 + 10 * i)
+    stream = spark.readStream.schema(ACTIVITY_MESSAGES).option("maxFilesPerTrigger", 1).parquet(source)
+    sink, checkpoint = os.path.join(base, "alerts"), os.path.join(base, "checkpoint")
+    runners.event_time_alert_stream(stream, sink, checkpoint, now=1).awaitTermination()
+    got = {(r.s, r.problem) for r in spark.read.parquet(sink).select(
+        F.unix_seconds("window_start").alias("s"), "problem").collect()}
+    assert got == {(600, "Suspiciuos view/clicks ratio")}
