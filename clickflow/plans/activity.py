@@ -244,8 +244,8 @@ def probe_records_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- feed files ---------------------------------------------------------------------------
 
-def feed_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed line as one message with a NULL key and the line's UTF-8 bytes."""
+def feed_line_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line as one message with a NULL key and the line's UTF-8 bytes (batch)."""
     from clickflow.sources.topics import lines_to_messages
     return lines_to_messages(read_table(spark, data_dir, "feed_lines"))
 

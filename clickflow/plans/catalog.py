@@ -14,7 +14,8 @@ _MODULES = (clickstream, exports, activity, streams)
 _READERS = {"click_events", "messages"}
 
 # Jobs whose name differs from their function's.
-_RENAMED = {"probe_records_per_interval": streams.probe_records_per_interval_stream}
+_RENAMED = {"probe_records_per_interval": streams.probe_records_per_interval_stream,
+            "feed_lines_to_topic": streams.feed_lines_to_topic}
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -13,8 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time
 from clickflow.operators import detect
@@ -159,6 +159,22 @@ def probe_records_per_interval_stream(spark: SparkSession, data_dir: str) -> Dat
     return _latest_batch(spark, sink, PROBE_SCHEMA)
 
 
+FEED_MESSAGE_SCHEMA = StructType([
+    StructField("file", StringType()), StructField("line_no", LongType()),
+    StructField("key", BinaryType()), StructField("value", BinaryType()),
+])
+
+
+def feed_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tailed feed line published as one message (NULL key, the line's bytes), by a
+    checkpointed stream: lines published before a stop are not published again."""
+    base = run_dir(spark, "feed-to-topic")
+    sink, checkpoint = os.path.join(base, "topic"), os.path.join(base, "checkpoint")
+    query = runners.lines_to_topic_stream(read_table_stream(spark, data_dir, "feed_lines"), sink, checkpoint)
+    query.awaitTermination()
+    return _read_sink(spark, sink, FEED_MESSAGE_SCHEMA)
+
+
 def late_event_drops(spark: SparkSession, data_dir: str, delay: int = 60, trigger: int = 5,
                      window: int = 60) -> DataFrame:
     """Activity events that a one-minute event-time watermark discards when the topic is

@@ -99,3 +99,18 @@ def test_watermark_drops_lag_one_batch(spark):
     got = {(r.s, r.problem) for r in spark.read.parquet(sink).select(
         F.unix_seconds("window_start").alias("s"), "problem").collect()}
     assert got == {(600, "Suspiciuos view/clicks ratio")}
+
+
+def test_feed_publishing_resumes_without_repeats(spark, small_dir):
+    lines = read_table(spark, small_dir, "feed_lines")
+    base = tempfile.mkdtemp(prefix="feed-")
+    table = os.path.join(base, "feed_lines.parquet")
+    sink, checkpoint = os.path.join(base, "topic"), os.path.join(base, "checkpoint")
+    lines.filter(F.col("line_no") % 2 == 0).write.parquet(table)
+    runners.lines_to_topic_stream(read_table_stream(spark, base, "feed_lines"), sink, checkpoint).awaitTermination()
+    lines.filter(F.col("line_no") % 2 == 1).write.mode("append").parquet(table)
+    runners.lines_to_topic_stream(read_table_stream(spark, base, "feed_lines"), sink, checkpoint).awaitTermination()
+    published = spark.read.parquet(sink).select("file", "line_no", "value")
+    assert published.count() == lines.count()
+    expected = lines.select("file", "line_no", F.encode("value", "UTF-8").alias("value"))
+    assert published.exceptAll(expected).count() == 0 and expected.exceptAll(published).count() == 0
