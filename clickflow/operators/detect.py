@@ -82,8 +82,21 @@ def activity_counts(activity: DataFrame, keys: Sequence[str] = ("ip", "window_st
     ``distinct="set"`` sizes the set of categories, which streaming aggregation supports.
     """
     if distinct == "exact":
-        cats = F.count_distinct("category_id")
-    elif distinct == "approx":
+        # Count per (group, category) first, then per group: two plain aggregations that
+        # both combine per task, instead of the row-doubling plan of a mixed distinct
+        # aggregate. A hot address adds one row per category to the second shuffle.
+        per_cat = activity.groupBy(*keys, "category_id").agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count("ip").alias("_events"),
+            F.count_if(F.col("type") == "click").alias("_clicks"),
+            F.count_if(F.col("type") == "view").alias("_views"))
+        return per_cat.groupBy(*keys).agg(
+            F.sum("_rows").alias("rows"),
+            F.sum("_events").alias("events"),
+            F.sum("_clicks").alias("clicks"),
+            F.sum("_views").alias("views"),
+            F.count("category_id").alias("categories"))
+    if distinct == "approx":
         cats = F.approx_count_distinct("category_id", rsd)
     elif distinct == "set":
         cats = F.size(F.collect_set("category_id")).cast("long")

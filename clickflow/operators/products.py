@@ -120,5 +120,6 @@ def product_transitions(runs_with_ids: DataFrame, keys: Sequence[str] = KEYS) ->
         F.max(F.when(~F.col("is_from"), F.struct(F.col("product").alias("p")))).alias("_to"))
     moves = pairs.filter(F.col("_from").isNotNull() & F.col("_to").isNotNull()).select(
         "category", "userId", F.col("_from.p").alias("fromProduct"), F.col("_to.p").alias("toProduct"))
-    return moves.groupBy("category", "fromProduct", "toProduct").agg(
-        F.count(F.lit(1)).alias("transitions"), F.count_distinct("userId").alias("users"))
+    per_user = moves.groupBy("category", "fromProduct", "toProduct", "userId").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("category", "fromProduct", "toProduct").agg(
+        F.sum("_n").alias("transitions"), F.count("userId").alias("users"))

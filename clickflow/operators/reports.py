@@ -78,10 +78,12 @@ def session_stats(session_rows: DataFrame) -> DataFrame:
 
 def sessions_per_day(session_rows: DataFrame) -> DataFrame:
     """Per category and UTC date of the session start: sessions, users and events."""
-    return session_rows.groupBy("category", utc_day("sessionStart").alias("day")).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_distinct("userId").alias("users"),
-        F.sum("events").alias("events"),
+    per_user = session_rows.groupBy("category", utc_day("sessionStart").alias("day"), "userId").agg(
+        F.count(F.lit(1)).alias("_sessions"), F.sum("events").alias("_events"))
+    return per_user.groupBy("category", "day").agg(
+        F.sum("_sessions").alias("sessions"),
+        F.count("userId").alias("users"),
+        F.sum("_events").alias("events"),
     )
 
 
@@ -104,9 +106,13 @@ def hourly_active_users(events: DataFrame, approx_rsd: float | None = None) -> D
     With ``approx_rsd`` the user count is a HyperLogLog++ estimate with that relative
     standard deviation; events stay exact."""
     timed = events.filter(F.col("eventTime").isNotNull())
-    grouped = timed.groupBy("category", hour_start("eventTime").alias("hour_start"))
     if approx_rsd is None:
-        return grouped.agg(F.count_distinct("userId").alias("users"), F.count(F.lit(1)).alias("events"))
+        # Per (category, hour, user) first, then per (category, hour).
+        per_user = timed.groupBy("category", hour_start("eventTime").alias("hour_start"), "userId").agg(
+            F.count(F.lit(1)).alias("_n"))
+        return per_user.groupBy("category", "hour_start").agg(
+            F.count("userId").alias("users"), F.sum("_n").alias("events"))
+    grouped = timed.groupBy("category", hour_start("eventTime").alias("hour_start"))
     return grouped.agg(F.approx_count_distinct("userId", approx_rsd).alias("users_est"),
                        F.count(F.lit(1)).alias("events"))
 

@@ -146,14 +146,20 @@ def session_table(sessions: DataFrame, keys: Sequence[str] = KEYS,
 
     ``sessionStart``, ``lastEvent`` (its last event), ``sessionEnd``, ``events`` (rows,
     repeats included), ``products`` (distinct non-NULL products) and ``durationSeconds``.
-    The aggregation is partial per task, so a long session does not gather in one task.
+    The aggregations are partial per task, so a long session does not gather in one task.
     """
-    grouped = sessions.groupBy(*keys, "sessionId").agg(
-        F.min("sessionStartTime").alias("sessionStart"),
-        F.max(time_col).alias("lastEvent"),
-        F.max("sessionEndTime").alias("sessionEnd"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("product").alias("products"),
+    # Per (session, product) first, then per session: both aggregations combine per task.
+    per_product = sessions.groupBy(*keys, "sessionId", "product").agg(
+        F.min("sessionStartTime").alias("_start"),
+        F.max(time_col).alias("_last"),
+        F.max("sessionEndTime").alias("_end"),
+        F.count(F.lit(1)).alias("_events"))
+    grouped = per_product.groupBy(*keys, "sessionId").agg(
+        F.min("_start").alias("sessionStart"),
+        F.max("_last").alias("lastEvent"),
+        F.max("_end").alias("sessionEnd"),
+        F.sum("_events").alias("events"),
+        F.count("product").alias("products"),
     )
     return grouped.withColumn(
         "durationSeconds", floor_seconds("sessionEnd") - floor_seconds("sessionStart"))
