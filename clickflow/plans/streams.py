@@ -184,16 +184,23 @@ def late_event_drops(spark: SparkSession, data_dir: str, delay: int = 60, trigge
     for a batch is the latest event time of all earlier batches minus ``delay``; an event
     is dropped when its window ends at or before it. Millisecond epochs are left out
     first, as the event-time stream does. The running maximum is taken over one row per
-    micro-batch (bounded by the time span, not by the data volume), then joined back."""
+    micro-batch, in hour blocks, so only one row per hour of arrivals meets in one task."""
     activity = detect.lenient_activity(read_table(spark, data_dir, "activity_messages"))
     activity = activity.filter(F.col("unix_time") < MILLIS_THRESHOLD).withColumn(
         "event_time", epoch_to_time("unix_time")).filter(F.col("event_time").isNotNull())
     batch = F.floor(F.unix_micros("timestamp") / F.lit(trigger * 1_000_000))
     activity = activity.withColumn("batch", batch)
-    per_batch = activity.groupBy("batch").agg(F.max("event_time").alias("_max_event"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", (F.max("_max_event").over(earlier)
-                                       - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark"))
+    # Running maximum of event time over earlier batches, in two levels: within an hour
+    # of batches (a window per hour), and over earlier hours (one row per hour).
+    per_batch = activity.groupBy("batch").agg(F.max("event_time").alias("_max_event")) \
+        .withColumn("_hour", F.floor(F.col("batch") * trigger / F.lit(3600)))
+    in_hour = Window.partitionBy("_hour").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = per_batch.groupBy("_hour").agg(F.max("_max_event").alias("_hour_max"))
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = per_hour.select("_hour", F.max("_hour_max").over(earlier_hours).alias("_before_hour"))
+    marks = per_batch.join(hours, "_hour").select(
+        "batch", (F.greatest(F.max("_max_event").over(in_hour), F.col("_before_hour"))
+                  - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark"))
     window_end = epoch_to_time(F.col("unix_time") - F.pmod("unix_time", F.lit(window)) + window)
     joined = activity.join(marks, "batch")
     return joined.filter(window_end <= F.col("watermark")).select(

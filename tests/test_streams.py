@@ -114,3 +114,20 @@ def test_feed_publishing_resumes_without_repeats(spark, small_dir):
     assert published.count() == lines.count()
     expected = lines.select("file", "line_no", F.encode("value", "UTF-8").alias("value"))
     assert published.exceptAll(expected).count() == 0 and expected.exceptAll(published).count() == 0
+
+
+def test_watermark_drops_match_a_single_running_maximum(spark, small_dir):
+    from pyspark.sql import Window
+
+    from clickflow.functions.columns import epoch_to_time
+    got = streams.late_event_drops(spark, small_dir).select("topic", "partition", "offset")
+    a = detect.lenient_activity(read_table(spark, small_dir, "activity_messages"))
+    a = a.filter(F.col("unix_time") < 10**11).withColumn("event_time", epoch_to_time("unix_time"))
+    a = a.filter(F.col("event_time").isNotNull()).withColumn(
+        "batch", F.floor(F.unix_micros("timestamp") / F.lit(5_000_000)))
+    per_batch = a.groupBy("batch").agg(F.max("event_time").alias("m"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("batch", (F.max("m").over(earlier) - F.expr("INTERVAL 60 SECONDS")).alias("wm"))
+    window_end = epoch_to_time(F.col("unix_time") - F.pmod("unix_time", F.lit(60)) + 60)
+    expected = a.join(marks, "batch").filter(window_end <= F.col("wm")).select("topic", "partition", "offset")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
