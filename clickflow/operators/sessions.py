@@ -180,12 +180,13 @@ def anchored_splitter(max_length_us: int, keys: Sequence[str] = KEYS):
     """The sequential split, as a self-contained ``mapInPandas`` function.
 
     Its input is sorted by key, stretch and time, so each stretch is a contiguous run of
-    rows; a stretch cut by an Arrow batch border is carried into the next batch. Within a
-    stretch it jumps from each session start straight to the first time at or after
-    ``start + max_length`` with a binary search, so the Python loop runs once per
-    session, not once per event. Times travel as epoch microseconds, so the session time
-    zone cannot shift them. Everything it uses is imported inside, so executors need
-    nothing but numpy and pandas to run it.
+    rows, possibly cut by Arrow batch borders. The split walks the rows once: from each
+    session start it jumps with a binary search to the first time at or after
+    ``start + max_length``, so the Python loop runs once per session. Only the open
+    session (less than ``max_length`` of one key's times) is carried from one batch to
+    the next, so memory does not grow with the length of a stretch. Times travel as
+    epoch microseconds, so the session time zone cannot shift them. Everything it uses
+    is imported inside, so executors need nothing but numpy and pandas to run it.
     """
     key_cols = list(keys) + ["_stretch"]
 
@@ -193,44 +194,66 @@ def anchored_splitter(max_length_us: int, keys: Sequence[str] = KEYS):
         import numpy as np
         import pandas as pd
 
-        def split(pdf):
+        out_user, out_cat, out_t, out_start, out_end = [], [], [], [], []
+
+        def emit(ident, start, chunks):
+            times = np.concatenate(chunks)
+            n = len(times)
+            out_user.append(np.full(n, ident[0], dtype=object))
+            out_cat.append(np.full(n, ident[1], dtype=object))
+            out_t.append(times)
+            out_start.append(np.full(n, start, dtype=np.int64))
+            out_end.append(np.full(n, times[-1], dtype=np.int64))
+
+        def flush():
+            if not out_t:
+                return None
+            frame = pd.DataFrame({"userId": np.concatenate(out_user), "category": np.concatenate(out_cat),
+                                  "_t": np.concatenate(out_t), "_start": np.concatenate(out_start),
+                                  "_end": np.concatenate(out_end)})
+            for lst in (out_user, out_cat, out_t, out_start, out_end):
+                lst.clear()
+            return frame
+
+        open_ident, open_start, open_times = None, None, []
+        for pdf in batches:
             n = len(pdf)
+            if n == 0:
+                continue
             times = pdf["_t"].to_numpy(dtype=np.int64)
-            group = pdf[key_cols].astype(object).where(pdf[key_cols].notna(), "\x00").astype(str)
-            change = np.ones(n, dtype=bool)
-            if n > 1:
-                change[1:] = (group.iloc[1:].to_numpy() != group.iloc[:-1].to_numpy()).any(axis=1)
+            change = np.zeros(n, dtype=bool)
+            change[0] = True
+            for c in key_cols:
+                col = pdf[c]
+                prev = col.shift()
+                same = (col == prev) | (col.isna() & prev.isna())
+                change |= ~same.to_numpy(dtype=bool)
             bounds = list(np.flatnonzero(change)) + [n]
-            starts = np.empty(n, dtype=np.int64)
-            ends = np.empty(n, dtype=np.int64)
             for a, b in zip(bounds[:-1], bounds[1:]):
+                ident = tuple(None if pd.isna(v) else v for v in pdf[key_cols].iloc[a])
                 seg = times[a:b]
+                if ident != open_ident:
+                    if open_times:
+                        emit(open_ident, open_start, open_times)
+                    open_ident, open_start, open_times = ident, None, []
                 i = 0
-                while i < b - a:
-                    j = int(np.searchsorted(seg, seg[i] + max_length_us, side="left"))
-                    starts[a + i:a + j] = seg[i]
-                    ends[a + i:a + j] = seg[j - 1]
+                while i < len(seg):
+                    if open_start is None:
+                        open_start = int(seg[i])
+                    j = int(np.searchsorted(seg, open_start + max_length_us, side="left"))
+                    open_times.append(seg[i:j])
+                    if j < len(seg):
+                        emit(open_ident, open_start, open_times)
+                        open_start, open_times = None, []
                     i = j
-            return pd.DataFrame({"userId": pdf["userId"].to_numpy(), "category": pdf["category"].to_numpy(),
-                                 "_t": times, "_start": starts, "_end": ends})
-
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if len(pdf) == 0:
-                continue
-            last = pdf[key_cols].iloc[-1]
-            same = np.ones(len(pdf), dtype=bool)
-            for c in key_cols:
-                col_values = pdf[c]
-                same &= (col_values.isna() & pd.isna(last[c])) | (col_values == last[c]).fillna(False).to_numpy(dtype=bool)
-            tail_start = len(pdf) - int(np.argmin(same[::-1])) if not same.all() else 0
-            done, carry = pdf.iloc[:tail_start], pdf.iloc[tail_start:].reset_index(drop=True)
-            if len(done):
-                yield split(done.reset_index(drop=True))
-        if carry is not None and len(carry):
-            yield split(carry)
+            frame = flush()
+            if frame is not None:
+                yield frame
+        if open_times:
+            emit(open_ident, open_start, open_times)
+        frame = flush()
+        if frame is not None:
+            yield frame
 
     return split_all
 
@@ -249,8 +272,9 @@ def sessionize_anchored(df: DataFrame, max_length: int = GAP_SECONDS, keys: Sequ
     Each boundary depends on the previous one, so the split itself is sequential. It is
     done per *stretch*: a run of times with no pause of ``max_length`` or more, because
     such a pause always starts a new session. Stretches are found with the balanced
-    two-level scan, hash partitioned, sorted within partitions, and split in pandas
-    batches that hold many stretches each. One stretch must fit in a task's memory.
+    two-level scan, hash partitioned, sorted within partitions, and split in one pass
+    over pandas batches that hold many stretches each; one stretch is walked by one task,
+    which keeps only the open session in memory.
     """
     assert tuple(keys) == KEYS, "anchored sessions are keyed by (userId, category)"
     distinct_times = timed_events(df, time_col).select(*keys, time_col).distinct()
