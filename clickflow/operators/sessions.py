@@ -194,28 +194,34 @@ def anchored_splitter(max_length_us: int, keys: Sequence[str] = KEYS):
         import numpy as np
         import pandas as pd
 
-        out_user, out_cat, out_t, out_start, out_end = [], [], [], [], []
+        parts = {"userId": [], "category": [], "_t": [], "_start": [], "_end": []}
 
-        def emit(ident, start, chunks):
-            times = np.concatenate(chunks)
+        def emit(ident, times, starts_at):
+            """Rows of closed sessions; ``starts_at`` are the indexes where sessions begin."""
+            bounds = np.append(starts_at, len(times))
+            lengths = np.diff(bounds)
             n = len(times)
-            out_user.append(np.full(n, ident[0], dtype=object))
-            out_cat.append(np.full(n, ident[1], dtype=object))
-            out_t.append(times)
-            out_start.append(np.full(n, start, dtype=np.int64))
-            out_end.append(np.full(n, times[-1], dtype=np.int64))
-
-        def flush():
-            if not out_t:
-                return None
-            frame = pd.DataFrame({"userId": np.concatenate(out_user), "category": np.concatenate(out_cat),
-                                  "_t": np.concatenate(out_t), "_start": np.concatenate(out_start),
-                                  "_end": np.concatenate(out_end)})
-            for lst in (out_user, out_cat, out_t, out_start, out_end):
-                lst.clear()
+            parts["userId"].append(np.full(n, ident[0], dtype=object))
+            parts["category"].append(np.full(n, ident[1], dtype=object))
+            parts["_t"].append(times)
+            parts["_start"].append(np.repeat(times[bounds[:-1]], lengths))
+            parts["_end"].append(np.repeat(times[bounds[1:] - 1], lengths))
+
+        def collected():
+            frame = pd.DataFrame({k: np.concatenate(v) for k, v in parts.items()})
+            for v in parts.values():
+                v.clear()
             return frame
 
-        open_ident, open_start, open_times = None, None, []
+        def session_starts(times):
+            starts, i, n = [0], 0, len(times)
+            while True:
+                i = int(np.searchsorted(times, times[i] + max_length_us, side="left"))
+                if i >= n:
+                    return np.array(starts, dtype=np.int64)
+                starts.append(i)
+
+        open_ident, open_times = None, None
         for pdf in batches:
             n = len(pdf)
             if n == 0:
@@ -230,30 +236,27 @@ def anchored_splitter(max_length_us: int, keys: Sequence[str] = KEYS):
                 change |= ~same.to_numpy(dtype=bool)
             bounds = list(np.flatnonzero(change)) + [n]
             for a, b in zip(bounds[:-1], bounds[1:]):
-                ident = tuple(None if pd.isna(v) else v for v in pdf[key_cols].iloc[a])
+                ident = tuple(None if pd.isna(v) else v for v in (pdf[c].iat[a] for c in key_cols))
                 seg = times[a:b]
-                if ident != open_ident:
-                    if open_times:
-                        emit(open_ident, open_start, open_times)
-                    open_ident, open_start, open_times = ident, None, []
-                i = 0
-                while i < len(seg):
-                    if open_start is None:
-                        open_start = int(seg[i])
-                    j = int(np.searchsorted(seg, open_start + max_length_us, side="left"))
-                    open_times.append(seg[i:j])
-                    if j < len(seg):
-                        emit(open_ident, open_start, open_times)
-                        open_start, open_times = None, []
-                    i = j
-            frame = flush()
-            if frame is not None:
-                yield frame
-        if open_times:
-            emit(open_ident, open_start, open_times)
-        frame = flush()
-        if frame is not None:
-            yield frame
+                if open_times is not None and ident == open_ident:
+                    # The open session of the previous batch continues here.
+                    seg = np.concatenate([open_times, seg])
+                elif open_times is not None:
+                    emit(open_ident, open_times, np.array([0]))
+                starts = session_starts(seg)
+                if b == n:
+                    # The last stretch may go on in the next batch: keep its open session.
+                    if len(starts) > 1:
+                        emit(ident, seg[:starts[-1]], starts[:-1])
+                    open_ident, open_times = ident, seg[starts[-1]:]
+                else:
+                    emit(ident, seg, starts)
+                    open_ident, open_times = None, None
+            if parts["_t"]:
+                yield collected()
+        if open_times is not None:
+            emit(open_ident, open_times, np.array([0]))
+            yield collected()
 
     return split_all
 

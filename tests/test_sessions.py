@@ -253,3 +253,18 @@ def test_gap_sessions_shuffle_the_rows_once(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     # The summary branch and the row branch share one shuffle of the raw rows.
     assert "ReusedExchange" in plan
+
+
+def test_anchored_sessions_across_small_arrow_batches(spark):
+    # Tiny Arrow batches cut stretches at many places; the open session must carry over.
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        df = random_stream(spark, 6)
+        got = sessions.sessionize_anchored(df.repartition(2)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    expected = brute_anchored(df.collect())
+    assert len(got) == len(expected)
+    for r in got:
+        assert expected[(r.userId, r.category, r.eventTime)] == (r.sessionStart, r.sessionEnd)
