@@ -84,21 +84,22 @@ def activity_ingest_stream(message_stream: DataFrame, sink: str, checkpoint: str
     Each micro-batch writes ``records/batch=<id>`` (whole records, replays included, with
     ``event_time`` from ``unix_time`` in seconds, NULL beyond year 9999) and
     ``quarantine/batch=<id>`` (raw text and reason)."""
-    text = detect.message_text(message_stream, topic, keep=("topic", "partition", "offset"))
-    status = decode_with_status(text)
+    raw = message_stream.filter(F.col("topic") == topic).select("topic", "partition", "offset", "value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        records = batch.filter(F.col("complete")).select(
+        # Decode inside the batch, so a source with few partitions is spread over all cores.
+        text = detect.message_text(batch, None, keep=("topic", "partition", "offset"))
+        status = decode_with_status(text).persist()
+        records = status.filter(F.col("complete")).select(
             "topic", "partition", "offset", "ip", "type", "unix_time", "category_id",
             epoch_to_time("unix_time").alias("event_time"))
-        rejects = batch.filter(~F.col("complete")).select(
+        rejects = status.filter(~F.col("complete")).select(
             "topic", "partition", "offset", F.col("text").alias("raw"), "reason")
         records.write.mode("overwrite").parquet(f"{sink}/records/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
-        batch.unpersist()
+        status.unpersist()
 
-    writer = (status.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    writer = (raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
