@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.operators import products, reports, sessions
 
@@ -268,3 +269,16 @@ def test_anchored_sessions_across_small_arrow_batches(spark):
     assert len(got) == len(expected)
     for r in got:
         assert expected[(r.userId, r.category, r.eventTime)] == (r.sessionStart, r.sessionEnd)
+
+
+def test_last_event_sessions_group_like_session_windows(spark):
+    # Whole-second times: flooring changes nothing, so a gap over 300 s splits in both.
+    df = random_stream(spark, 8).withColumn("eventTime", F.date_trunc("second", "eventTime")).filter(
+        F.col("userId").isNotNull() & F.col("category").isNotNull())
+    ours = sessions.sessionize_by_gap(df, end="last_event").select(
+        "userId", "category", "sessionStartTime", "sessionEndTime").distinct()
+    windows = df.groupBy(F.session_window("eventTime", "5 minutes").alias("s"), "userId", "category").agg(
+        F.max("eventTime").alias("last"))
+    theirs = windows.select("userId", "category", F.col("s.start").alias("sessionStartTime"),
+                            F.col("last").alias("sessionEndTime"))
+    assert sorted(map(tuple, ours.collect()), key=repr) == sorted(map(tuple, theirs.collect()), key=repr)
