@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, hour_start, utc_day
-from clickflow.functions.messages import (ACTIVITY_FIELDS, decode_lenient, decode_rejects,
+from clickflow.functions.messages import (decode_lenient, decode_rejects,
                                           decode_strict, decode_with_status)
 from clickflow.operators import alerts, detect
 from clickflow.sources.tables import read_table
