@@ -7,15 +7,15 @@ that has just consumed everything), so re-running a job gives the same alerts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, hour_start, utc_day
+from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to, hour_start, utc_day
 from clickflow.functions.messages import (decode_lenient, decode_rejects,
                                           decode_strict, decode_with_status)
 from clickflow.operators import alerts, detect
 from clickflow.sources.tables import read_table
-from clickflow.sources.topics import encode_records
+from clickflow.sources.topics import encode_records, lines_to_messages
 
 ID_COLUMNS = ["topic", "partition", "offset"]
 DECODED_COLUMNS = ["topic", "partition", "offset", "ip", "type", "unix_time", "category_id"]
@@ -144,7 +144,6 @@ def alerts_per_ip_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_alerted_ips(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The twenty addresses with the most flagged windows (ties by address, byte order)."""
-    from pyspark.sql import Window
     a = _event_alerts(spark, data_dir).filter(F.col("ip").isNotNull())
     per_ip = a.groupBy("ip").agg(F.count(F.lit(1)).alias("windows"),
                                  F.min("window_start").alias("first_window"),
@@ -237,7 +236,6 @@ def probe_records_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe-topic messages and valid records per five-second arrival interval."""
     text = detect.message_text(messages(spark, data_dir), detect.PROBE_TOPIC, keep=["timestamp"])
     status = decode_with_status(text)
-    from clickflow.functions.columns import floor_to
     return status.groupBy(floor_to("timestamp", 5).alias("interval_start")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("complete")).alias("records"))
 
@@ -246,7 +244,6 @@ def probe_records_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_line_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line as one message with a NULL key and the line's UTF-8 bytes (batch)."""
-    from clickflow.sources.topics import lines_to_messages
     return lines_to_messages(read_table(spark, data_dir, "feed_lines"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to
 from clickflow.functions.messages import decode_lenient, decode_strict, decode_with_status
 from clickflow.operators import detect
-from clickflow.sources.topics import batch_writer
+from clickflow.sources.topics import batch_writer, lines_to_messages
 
 WINDOW = "1 minute"
 
@@ -156,7 +156,6 @@ def lines_to_topic_stream(line_stream: DataFrame, sink: str, checkpoint: str,
                           processing_time: str | None = None) -> StreamingQuery:
     """Publish each new feed line as a message (NULL key, the line's UTF-8 bytes). The
     checkpoint records which lines were published, so a restart resumes after them."""
-    from clickflow.sources.topics import lines_to_messages
     return _start(lines_to_messages(line_stream), sink, checkpoint, "append", processing_time)
 
 
