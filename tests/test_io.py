@@ -52,3 +52,22 @@ def test_column_helpers(spark):
     assert row.t == "2018-03-01 12:00:02"
     assert row.b == "7"
     assert row.e == '{"ms":1519905602123}'
+
+
+def test_text_files_stream_into_messages(spark):
+    from clickflow.sources.topics import read_batches, text_file_lines
+    from clickflow.streaming.runners import lines_to_topic_stream
+    from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+    folder = tempfile.mkdtemp(prefix="feed-files-")
+    source = os.path.join(folder, "in")
+    os.makedirs(source)
+    # Made-up feed file: a record, junk and a line with a trailing comma.
+    lines = ['{"unix_time": 1, "ip": "a"}', "junk", '{"type": "view"},']
+    with open(os.path.join(source, "feed-1.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    sink, checkpoint = os.path.join(folder, "topic"), os.path.join(folder, "checkpoint")
+    lines_to_topic_stream(text_file_lines(spark, source), sink, checkpoint).awaitTermination()
+    schema = StructType([StructField("file", StringType()), StructField("line_no", LongType()),
+                         StructField("key", BinaryType()), StructField("value", BinaryType())])
+    got = sorted(bytes(r.value).decode() for r in read_batches(spark, sink, schema).collect())
+    assert got == sorted(lines)
