@@ -45,6 +45,17 @@ flagged AS (
     ON n.userId IS NOT DISTINCT FROM b.userId AND n.category IS NOT DISTINCT FROM b.category AND n.sid = b.sid
 )"""
 
+# Gap sessions without the session id, whose value is free: every event with its
+# session's start and end (next session's start, or the last session's own last event).
+GAP_SESSION_BOUNDS_SQL = "WITH " + _GAP_SESSIONS + """
+SELECT category, product, userId, eventTime, eventType, st AS sessionStartTime, en AS sessionEndTime
+FROM events"""
+
+# The same with every session ending at its own last event.
+GAP_SESSION_BOUNDS_LAST_EVENT_SQL = "WITH " + _GAP_SESSIONS + """
+SELECT category, product, userId, eventTime, eventType, st AS sessionStartTime, lt AS sessionEndTime
+FROM events"""
+
 EVENT_GAPS_SQL = "WITH " + _CLICK_SCAN + """
 SELECT category, product, userId, eventTime, eventType, prev_t AS prevTime, next_t AS nextTime,
        s - prev_s AS gapSeconds
