@@ -44,33 +44,40 @@ def _window_alerts(counts: DataFrame, now: int | None, ts_unit: str, integer_rat
 def event_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: str,
                             now: int | None = None, delay: str = "1 minute",
                             max_epoch: int = MILLIS_THRESHOLD,
-                            processing_time: str | None = None) -> StreamingQuery:
+                            processing_time: str | None = None, size: str = WINDOW,
+                            slide: str | None = None, distinct: str = "set") -> StreamingQuery:
     """Event-time detector on a stream: lenient decode, watermark ``delay`` on event time,
     one-minute tumbling windows per address, each closed window's alerts appended once.
 
     Times at or above ``max_epoch`` (milliseconds sent as seconds) are left out before the
     watermark: one such value would move the watermark centuries ahead and make every
     later event late. Distinct categories are counted as the size of a set, which
-    streaming state supports and which is bounded by the number of categories."""
+    streaming state supports and which is bounded by the number of categories;
+    ``distinct="approx"`` uses a HyperLogLog sketch instead. ``size`` and ``slide`` set
+    the window (tumbling when ``slide`` is None)."""
     activity = detect.lenient_activity(message_stream)
     activity = activity.filter(F.col("unix_time") < max_epoch).withColumn(
         "event_time", epoch_to_time("unix_time")).filter(F.col("event_time").isNotNull())
+    window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     counts = detect.activity_counts(
-        activity.withWatermark("event_time", delay).withColumn("w", F.window("event_time", WINDOW)),
-        keys=("w", "ip"), distinct="set")
+        activity.withWatermark("event_time", delay).withColumn("w", window),
+        keys=("w", "ip"), distinct=distinct)
     alerts = _window_alerts(counts, now, "s", integer_ratio=False)
     return _start(alerts, sink, checkpoint, "append", processing_time)
 
 
 def arrival_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: str,
                               now_ms: int | None = None,
-                              processing_time: str | None = None) -> StreamingQuery:
+                              processing_time: str | None = None,
+                              arrival_col: str = "timestamp", size: str = WINDOW) -> StreamingQuery:
     """Arrival-time detector on a stream: strict decode, one-minute windows of the arrival
     timestamp with a zero watermark delay (arrival times only grow, so nothing is late),
-    integer ratio, alerts appended once per closed minute."""
-    activity = detect.strict_activity(message_stream)
+    integer ratio, alerts appended once per closed minute. ``arrival_col`` names the
+    arrival time (the topic's log-append time by default)."""
+    keep = ("topic", "partition", "offset", arrival_col)
+    activity = decode_strict(detect.message_text(message_stream, keep=tuple(dict.fromkeys(keep))))
     counts = detect.activity_counts(
-        activity.withWatermark("timestamp", "0 seconds").withColumn("w", F.window("timestamp", WINDOW)),
+        activity.withWatermark(arrival_col, "0 seconds").withColumn("w", F.window(arrival_col, size)),
         keys=("w", "ip"), distinct="set")
     alerts = _window_alerts(counts, now_ms, "ms", integer_ratio=True)
     return _start(alerts, sink, checkpoint, "append", processing_time)
