@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import exact_duplicates, secret_scan, source_mix, url_filter
+from clickflow.llm import (exact_duplicates, length_packing, licence_rules, quality_model, secret_scan, source_mix,
+                           url_filter, vector_search)
+from clickflow.llm import near_duplicates as near
+from clickflow.llm import repeated_passages as repeated
 from clickflow.runtime import run_dir
 from clickflow.sources.tables import table_path
 
@@ -41,3 +44,37 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal but for white space, and the one that stays."""
     return exact_duplicates.group_equal_texts(_table(spark, data_dir, "documents"), run_dir(spark, "equal"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    trusted = _table(spark, data_dir, "labels").filter("quality = 1")
+    return quality_model.judge_quality(_table(spark, data_dir, "documents"), trusted, run_dir(spark, "quality")).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere too."""
+    cut = repeated.remove_repeats(_table(spark, data_dir, "documents"), run_dir(spark, "passages"), width=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vec_id."""
+    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, run_dir(spark, "vectors"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces of power-of-two length, with a checksum of their token ids."""
+    pieces = length_packing.pack_documents(_table(spark, data_dir, "documents"), length_packing.default_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         F.lit(0).cast("long").alias("offset"))
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence sentences in every document and the licences that they make up."""
+    return licence_rules.find_licences(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a similarity of 0.85 or more."""
+    return near.near_duplicates(_table(spark, data_dir, "documents"), run_dir(spark, "near"), width=4, percent=85)
