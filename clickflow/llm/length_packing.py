@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a Python worker remembers with their token ids.
-REMEMBERED = 400_000
+#: Words that a Python worker remembers with their token ids; when full, the later half goes, as
+#: frequent words come early.
+REMEMBERED = 700_000
 #: Bytes of token ids that leave a task together.
 BATCH_BYTES = 8_000_000
 
@@ -24,25 +27,44 @@ _tokenizers: dict[str, WordTokenizer] = {}
 
 
 class WordTokenizer:
-    """Token ids of a text, word by word; right for vocabularies that drop white space."""
+    """Token ids of a text, word by word; right for tokenizers that ignore case and drop white space."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[bytes, bytes] = {}
+        # Where a word of small letters passes unchanged and whole, the model takes it directly.
+        letters = self.tokenizer.normalizer.normalize_str(ascii_lowercase)
+        self.direct = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letters)] == [ascii_lowercase]
+
+    def _learn(self, words: set[bytes]) -> None:
+        letters = {w for w in words if self.direct and w.isalpha() and w.islower()}
+        model, rest = self.tokenizer.model, list(words - letters)
+        for w in letters:
+            self.known[w] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(w.decode())])
+        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
 
     def encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
         """Ids as little-endian 32-bit numbers, for each text's words."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for words in texts for w in words} - self.known.keys())
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        new = {w: plain(w) for w in {w for words in texts for w in words} - self.known.keys()}
+        self._learn({part for parts in new.values() for part in parts} - self.known.keys())
+        self.known.update((w, b"".join(map(self.known.__getitem__, parts))) for w, parts in new.items())
         for words in texts:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+def plain(word: bytes) -> tuple[bytes, ...]:
+    """The word in lower case if it is ASCII, with a last full stop or comma apart: parts that
+    many words share and that give the same ids."""
+    word = word.lower() if word.isascii() else word
+    return (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else (word,)
+
+
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Powers of two, descending, that add up to ``tokens``."""
     rest = tokens % longest
