@@ -8,54 +8,58 @@ and none needs padding. Batches are then read from one bucket of equal lengths a
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import islice
-from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.words import split_words
+
 #: Words that a Python worker remembers with their token ids; when full, the later half goes, as
 #: frequent words come early.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 #: Bytes of token ids that leave a task together.
 BATCH_BYTES = 8_000_000
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
-class WordTokenizer:
-    """Token ids of a text, word by word; right for tokenizers that ignore case and drop white space."""
+class WordTokenizer(dict):
+    """Words with their token ids as little-endian 32-bit numbers, encoded when first asked for;
+    right for tokenizers that ignore case and drop white space."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[bytes, bytes] = {}
-        # Where a word of small letters passes unchanged and whole, the model takes it directly.
-        letters = self.tokenizer.normalizer.normalize_str(ascii_lowercase)
-        self.direct = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letters)] == [ascii_lowercase]
-
-    def _learn(self, words: set[bytes]) -> None:
-        letters = {w for w in words if self.direct and w.isalpha() and w.islower()}
-        model, rest = self.tokenizer.model, list(words - letters)
-        for w in letters:
-            self.known[w] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(w.decode())])
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
-
-    def encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        """Ids as little-endian 32-bit numbers, for each text's words."""
-        if len(self.known) > REMEMBERED:
-            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
-        new = {w: plain(w) for w in {w for words in texts for w in words} - self.known.keys()}
-        self._learn({part for parts in new.values() for part in parts} - self.known.keys())
-        self.known.update((w, b"".join(map(self.known.__getitem__, parts))) for w, parts in new.items())
-        for words in texts:
-            yield b"".join(map(self.known.__getitem__, words))
+        # Latin letters don't combine with each other, so a word of them is one piece for the
+        # model, made letter by letter. Letters that the tokenizer splits or drops stay out.
+        pieces = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(c))
+                  for c in map(chr, range(0x41, 0x250)) if c.isalpha()}
+        self.letters = str.maketrans({c: p[0][0] for c, p in pieces.items() if len(p) == 1})
+        self.word = re.compile("[" + "".join(map(chr, self.letters)) + "]+")
+
+    def __missing__(self, word: bytes) -> bytes:
+        parts = plain(word)
+        if parts != (word,):
+            ids = b"".join(map(self.__getitem__, parts))
+        elif self.word.fullmatch(text := word.decode("utf-8", "replace")):
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(text.translate(self.letters))])
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > REMEMBERED:
+            first = dict(islice(self.items(), REMEMBERED // 2))
+            self.clear()
+            self.update(first)
+        return b"".join(map(self.__getitem__, split_words(text)))
 
 
 def plain(word: bytes) -> tuple[bytes, ...]:
@@ -90,18 +94,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: in
         columns, out, held = ["doc_id", "start", "length", "ids", "doc_tokens"], [], 0
         for batch in batches:
             doc_ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            for first in range(0, len(batch), 500):
-                texts = [(t or "").encode("utf-8", "surrogatepass").split() for t in batch["text"].iloc[first:first + 500]]
-                for doc_id, ids in zip(doc_ids.iloc[first:first + 500], _tokenizers[tokenizer].encode(texts)):
-                    ids += end
-                    start, total = 0, len(ids) // 4
-                    for length in piece_lengths(total, longest):
-                        out.append((doc_id, start, length, ids[4 * start:4 * (start + length)], total))
-                        start += length
-                    held += len(ids)
-                    if held > BATCH_BYTES:
-                        yield pd.DataFrame(out, columns=columns)
-                        out, held = [], 0
+            for doc_id, text in zip(doc_ids, batch["text"]):
+                ids = _tokenizers[tokenizer].encode(text) + end
+                start, total = 0, len(ids) // 4
+                for length in piece_lengths(total, longest):
+                    out.append((doc_id, start, length, ids[4 * start:4 * (start + length)], total))
+                    start += length
+                held += len(ids)
+                if held > BATCH_BYTES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
         yield pd.DataFrame(out, columns=columns)
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
