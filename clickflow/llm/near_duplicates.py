@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import connected_components
-from clickflow.llm.sketch import Sketch, count_all
+from clickflow.llm.sketch import Sketch, count_all, level
 from clickflow.llm.words import mixed, split_words, window_hashes, word_hashes
 
-#: Shingles with a higher estimated count are indexed in pairs.
+#: Shingles are indexed in pairs if their count is this many times that of a usual sketch cell.
 FREQUENT = 64
 SKETCH_BITS = 25
 #: Documents whose results leave a task together.
@@ -38,16 +38,15 @@ def _classes(size: int) -> int:
     return max(1, (1 << size.bit_length()) // 8)
 
 
-def index_keys(tokens: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def index_keys(tokens: np.ndarray, counts: np.ndarray, percent: int, frequent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two sets share one if ``100 * intersection >= percent * union``, and for
     each key how many shingles before it the other set can't have in common."""
     size = len(tokens)
     order = np.lexsort((tokens, counts))
     tokens, counts = tokens[order], counts[order]
     need = size - -(-percent * size // 100) + 1
-    rare = min(int(np.searchsorted(counts, FREQUENT)), need)
-    at = np.flatnonzero(counts[:rare] > 1)  # a count of 1 is this document's own
-    keys, skipped = [tokens[at]], [at]
+    rare = min(int(np.searchsorted(counts, frequent)), need)
+    keys, skipped = [tokens[:rare]], [np.arange(rare)]
     if rare < need:
         for classes in sorted({_classes(size), _classes(size * 100 // percent)}):
             own = tokens[rare:] % np.uint64(classes)
@@ -130,11 +129,11 @@ def near_duplicates(docs: DataFrame, scratch: str, width: int = 5, percent: int
     """
     spark = docs.sparkSession
     counted = count_all(docs.select("text"), lambda b: (shingles(t, width) for t in b["text"]), rows=1, bits=SKETCH_BITS)
-    held = spark.sparkContext.broadcast(counted.counts)
+    held, frequent = spark.sparkContext.broadcast(counted.levels), int(level(FREQUENT * (1 + counted.load)))
 
     def make(doc_id: int | None, text: str | None) -> tuple:
         tokens = shingles(text, width)
-        keys, skipped = index_keys(tokens, Sketch(held.value).estimate(tokens), percent) if len(tokens) else ([], [])
+        keys, skipped = index_keys(tokens, Sketch(held.value).estimate(tokens), percent, frequent) if len(tokens) else ([], [])
         return doc_id, len(tokens), *_identity(tokens), keys, skipped
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
@@ -143,16 +142,18 @@ def near_duplicates(docs: DataFrame, scratch: str, width: int = 5, percent: int
     rows = spark.read.parquet(f"{scratch}/documents")
     classes = rows.filter("size > 0").groupBy("set", "check").agg(F.min("doc_id").alias("first"))
 
-    (rows.select("set", "size", F.explode(F.arrays_zip("keys", "skipped")).alias("k"))
-     .select("set", "size", "k.keys", "k.skipped").distinct().write.parquet(f"{scratch}/index"))
+    index = (rows.select("set", "size", F.explode(F.arrays_zip("keys", "skipped")).alias("k"))
+             .select("set", "size", F.col("k.keys").alias("key"), "k.skipped"))
+    # Most keys belong to one set alone; finding the others first keeps what is shuffled small.
+    (index.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).filter("a != b").select("key")
+     .write.parquet(f"{scratch}/keys"))
+    index.join(spark.read.parquet(f"{scratch}/keys"), "key", "left_semi").distinct().write.parquet(f"{scratch}/index")
     index = spark.read.parquet(f"{scratch}/index")
-    lists = (index.groupBy("keys").agg(F.count("*").alias("n"), F.min("size").alias("least"),
-                                       F.min(F.struct("skipped", "set", "size")).alias("centre"))
-             .filter("n > 1"))
+    lists = index.groupBy("key").agg(F.min("size").alias("least"), F.min(F.struct("skipped", "set", "size")).alias("centre"))
     # A set that can't reach the similarity even with the smallest set of the list leaves it.
     smallest = F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100))
-    (index.join(lists, "keys").filter(_similar(F.col("size"), smallest, F.col("size") - F.col("skipped"), percent))
-     .drop("n", "least").write.parquet(f"{scratch}/shared"))
+    (index.join(lists, "key").filter(_similar(F.col("size"), smallest, F.col("size") - F.col("skipped"), percent))
+     .drop("least").write.parquet(f"{scratch}/shared"))
     shared = spark.read.parquet(f"{scratch}/shared")
 
     def can_link(size: str, skipped: str, other: str, other_skipped: str) -> Column:
@@ -167,13 +168,13 @@ def near_duplicates(docs: DataFrame, scratch: str, width: int = 5, percent: int
 
     named = (shared.join(groups.withColumnsRenamed({"node": "set", "component": "g"}), "set", "left")
              .join(groups.withColumnsRenamed({"node": "c", "component": "centre_group"}), F.col("centre.set") == F.col("c"), "left")
-             .select("keys", "set", "size", "skipped", F.coalesce("g", "set").alias("group"),
+             .select("key", "set", "size", "skipped", F.coalesce("g", "set").alias("group"),
                      F.coalesce("centre_group", "centre.set").alias("centre_group")))
     named.write.parquet(f"{scratch}/named")
     named = spark.read.parquet(f"{scratch}/named")
     outside = named.filter("group != centre_group").select(
-        "keys", F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("skipped").alias("other_skipped"), F.col("group").alias("other_group"))
-    across = (named.join(outside, "keys").filter("group != other_group")
+        "key", F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("skipped").alias("other_skipped"), F.col("group").alias("other_group"))
+    across = (named.join(outside, "key").filter("group != other_group")
               .filter(can_link("size", "skipped", "other_size", "other_skipped")).select(*pair).distinct()
               .join(spark.read.parquet(f"{scratch}/first-pairs"), ["a", "b"], "left_anti"))
     more = _verified(across, docs, classes, width, percent, f"{scratch}/second")

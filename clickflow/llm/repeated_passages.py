@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.sketch import Sketch, count_all
+from clickflow.llm.sketch import Sketch, count_all, level
 from clickflow.llm.words import SECOND_BASE, sliding, split_words, window_hashes, word_hashes
 
 SKETCH_ROWS, SKETCH_BITS = 2, 24
@@ -35,26 +35,25 @@ def phrase_of_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.nd
     return smallest, phrases[(chosen == phrases) & (phrases > 0)]
 
 
-def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
-    """Starts (doc_id, text_key, start) of the windows that occur more than once in ``texts``."""
+def suspect_windows(texts: DataFrame, width: int) -> DataFrame:
+    """Windows of ``texts`` that may occur more than once: doc_id, text_key, start and two hashes."""
     counted = count_all(texts.select("text"), lambda b: (phrase_of_windows(word_hashes(split_words(t)), width)[1] for t in b["text"] if t),
                         SKETCH_ROWS, SKETCH_BITS)
-    held = texts.sparkSession.sparkContext.broadcast(counted.counts)
+    held = texts.sparkSession.sparkContext.broadcast(counted.levels)
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sketch = Sketch(held.value)
         for batch in batches:
             for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
                 hashes = word_hashes(split_words(text))
-                at = np.flatnonzero(sketch.estimate(phrase_of_windows(hashes, width)[0]) > 1)
+                at = np.flatnonzero(sketch.estimate(phrase_of_windows(hashes, width)[0]) >= level(2))
                 if len(at):
                     yield pd.DataFrame({"doc_id": doc_id, "text_key": key, "start": at,
                                         "one": window_hashes(hashes, width)[at].view(np.int64),
                                         "two": window_hashes(hashes, width, SECOND_BASE)[at].view(np.int64)})
 
     doc_type = texts.schema["doc_id"].dataType.simpleString()
-    windows = texts.filter("text is not null").mapInPandas(suspects, f"doc_id {doc_type}, text_key long, start int, one long, two long")
-    return windows
+    return texts.filter("text is not null").mapInPandas(suspects, f"doc_id {doc_type}, text_key long, start int, one long, two long")
 
 
 def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
@@ -67,7 +66,7 @@ def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    repeated_windows(texts, width).write.parquet(f"{scratch}/windows")
+    suspect_windows(texts, width).write.parquet(f"{scratch}/windows")
     windows = spark.read.parquet(f"{scratch}/windows")
     repeats = windows.groupBy("one", "two").count().filter("count > 1").drop("count")
     starts = (windows.join(repeats, ["one", "two"]).groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("starts"))

@@ -1,7 +1,8 @@
 """Count-min sketches of a whole table: each task counts its rows, then the counts are added.
 
-A cell holds the count of all values that fall into it, up to 255, so an estimate is never below
-the true count (or 255). The size is fixed, and so is what goes to the driver and back.
+A cell holds the count of all values that fall into it, so an estimate is never below the true
+count. The result keeps one byte a cell, the count's logarithm: its size is fixed, and so is what
+goes to the driver and back, while counts may grow with the table.
 """
 
 from __future__ import annotations
@@ -18,62 +19,63 @@ SLICE_BITS = 20
 ODD = [0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F]
 
 
+def level(count: np.ndarray | float) -> np.ndarray:
+    """Eight steps for each doubling of a count; 0 for counts of 0 and 1."""
+    return np.floor(8 * np.log2(np.maximum(count, 1))).astype(np.uint8)
+
+
 @dataclass
 class Sketch:
-    counts: np.ndarray
+    """Levels by row and cell, and the mean count of a cell."""
 
-    @staticmethod
-    def empty(rows: int, bits: int) -> Sketch:
-        return Sketch(np.zeros((rows, 1 << bits), np.uint8))
+    levels: np.ndarray
+    load: float = 0.0
 
-    def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
-        shift = 65 - self.counts.shape[1].bit_length()
-        return ((hashes * np.uint64(ODD[row])) >> np.uint64(shift)).astype(np.int64)
+    def estimate(self, hashes: np.ndarray) -> np.ndarray:
+        """Levels that are not below those of the true counts."""
+        return np.min([cells[_cells(hashes, row, len(cells))] for row, cells in enumerate(self.levels)], axis=0)
 
-    def add(self, hashes: np.ndarray) -> None:
-        for row, counts in enumerate(self.counts):
-            cells, more = np.unique(self._cells(hashes, row), return_counts=True)
-            counts[cells] = np.minimum(counts[cells] + more, 255)
 
-    def estimate(self, hashes: np.ndarray) -> np.ndarray:
-        return np.min([counts[self._cells(hashes, row)] for row, counts in enumerate(self.counts)], axis=0)
+def _cells(hashes: np.ndarray, row: int, size: int) -> np.ndarray:
+    return ((hashes * np.uint64(ODD[row])) >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
 def count_all(df: DataFrame, hashes_of: Callable[[pd.DataFrame], Iterator[np.ndarray]], rows: int, bits: int) -> Sketch:
     """Sketch of the 64-bit hashes that ``hashes_of`` gives for the batches of ``df``."""
+    width = 1 << min(bits, SLICE_BITS)
+
+    def add(counts: np.ndarray, hashes: np.ndarray) -> None:
+        for row, own in enumerate(counts):
+            cells, more = np.unique(_cells(hashes, row, len(own)), return_counts=True)
+            own[cells] = np.minimum(own[cells] + more, 0xFFFF)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, held, size = Sketch.empty(rows, bits), [], 0
+        counts, held, size = np.zeros((rows, 1 << bits), np.uint16), [], 0
         for batch in batches:
             for hashes in hashes_of(batch):
                 held.append(hashes)
                 size += len(hashes)
                 if size > 1_000_000:
-                    part.add(np.concatenate(held))
+                    add(counts, np.concatenate(held))
                     held, size = [], 0
         if held:
-            part.add(np.concatenate(held))
-        if part.counts.any():
-            yield from packed(enumerate(part.counts.reshape(-1, 1 << min(bits, SLICE_BITS))))
-
-    def packed(slices: Iterator[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
-        for k, cells in slices:
-            yield pd.DataFrame({"slice": [k], "cells": [zlib.compress(cells.tobytes(), 1)]})
-
-    def unpacked(cells: bytes) -> np.ndarray:
-        return np.frombuffer(zlib.decompress(cells), np.uint8)
+            add(counts, np.concatenate(held))
+        if counts.any():
+            for k, cells in enumerate(counts.reshape(-1, width)):
+                yield pd.DataFrame({"slice": [k], "cells": [zlib.compress(cells.tobytes(), 1)]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, cells in zip(batch["slice"], batch["cells"]):
-                more = unpacked(cells)
-                total[k] = np.minimum(total[k].astype(np.uint16) + more, 255).astype(np.uint8) if k in total else more
-        yield from packed(total.items())
-
-    schema = "slice int, cells binary"
-    merged = df.mapInPandas(count, schema).repartition(max(1, rows << bits >> SLICE_BITS), "slice").mapInPandas(merge, schema)
-    whole = Sketch.empty(rows, bits)
-    flat = whole.counts.reshape(-1, 1 << min(bits, SLICE_BITS))
-    for k, cells in merged.collect():
-        flat[k] = unpacked(cells)
-    return whole
+                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(cells), np.uint16).astype(np.int64)
+        for k, cells in total.items():
+            yield pd.DataFrame({"slice": [k], "cells": [zlib.compress(level(cells).tobytes(), 1)], "total": [int(cells.sum())]})
+
+    merged = (df.mapInPandas(count, "slice int, cells binary").repartition(max(1, (rows << bits) // width), "slice")
+              .mapInPandas(merge, "slice int, cells binary, total long"))
+    levels, total = np.zeros((rows, 1 << bits), np.uint8), 0
+    for r in merged.collect():
+        levels.reshape(-1, width)[r["slice"]] = np.frombuffer(zlib.decompress(r["cells"]), np.uint8)
+        total += r["total"]
+    return Sketch(levels, total / levels.size)
