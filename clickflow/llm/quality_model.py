@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.words import split_words
 
-#: Most frequent words that the model tells apart; all others are one class, "rare words".
-VOCABULARY = 50_000
+#: Most frequent words that the model tells apart; all others are one class, "rare words". Pairs of
+#: frequent words are what the join with the counts moves: about one for every six words of text.
+VOCABULARY = 1_000
 #: Words of average text that each document is mixed with, as short texts say little.
 PRIOR_WORDS = 20
 
@@ -92,7 +93,7 @@ class Model:
         self.gains = spark.read.parquet(f"{scratch}/gains")
 
     def score(self, docs: DataFrame, scratch: str) -> DataFrame:
-        """Words and total negative log probability of every row of ``docs`` (doc_id, text_key, text)."""
+        """Words and total negative log probability of every row of ``docs`` (key, text), by key."""
         spark = docs.sparkSession
         held = spark.sparkContext.broadcast((self.vocabulary, np.log(self.alone), np.log(self.left), self.after_rare, self.before_rare))
         width, rare = self.width, np.log(self.rare_words)
@@ -108,19 +109,17 @@ class Model:
                     cost -= after_rare[word[before == 0]].sum() + before_rare[before[(word == 0) & (before > 0)]].sum()
                     pairs, n = np.unique((before * width + word)[(before > 0) & (word > 0)], return_counts=True)
                     out.append((len(ids), float(cost), pairs, n))
-                yield pd.DataFrame(out, columns=["words", "cost", "pairs", "n"]).assign(doc_id=batch["doc_id"], text_key=batch["text_key"])
+                yield pd.DataFrame(out, columns=["words", "cost", "pairs", "n"]).assign(key=batch["key"])
 
-        doc_type = docs.schema["doc_id"].dataType.simpleString()
-        (docs.select("doc_id", "text_key", "text")
-         .mapInPandas(lower_order, f"doc_id {doc_type}, text_key long, words long, cost double, pairs array<long>, n array<int>")
+        (docs.select("key", "text").mapInPandas(lower_order, "key long, words long, cost double, pairs array<long>, n array<int>")
          .write.parquet(f"{scratch}/documents"))
         rows = spark.read.parquet(f"{scratch}/documents")
-        seen = (rows.select("doc_id", "text_key", F.explode(F.arrays_zip("pairs", "n")).alias("p"))
-                .select("doc_id", "text_key", F.col("p.pairs").alias("pair"), "p.n").distinct()
-                .join(self.gains, "pair").groupBy("doc_id", "text_key").agg(F.sum(F.col("gain") * F.col("n")).alias("gain"))
-                .withColumnsRenamed({"doc_id": "id", "text_key": "key"}))
-        return (rows.join(seen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
-                .select("doc_id", "text_key", "words", (F.col("cost") - F.coalesce("gain", F.lit(0.0))).alias("cost")))
+        seen = (rows.select("key", F.explode(F.arrays_zip("pairs", "n")).alias("p")).select("key", F.col("p.pairs").alias("pair"), "p.n")
+                .join(self.gains, "pair").groupBy("key").agg(F.sum(F.col("gain") * F.col("n")).alias("gain")))
+        # Repeated rows have one key; each of them has brought the same costs and gains.
+        costs = rows.groupBy("key").agg(F.count("*").alias("copies"), F.first("words").alias("words"), F.first("cost").alias("cost"))
+        return costs.join(seen, "key", "left").select(
+            "key", "words", (F.col("cost") - F.coalesce(F.col("gain") / F.col("copies"), F.lit(0.0))).alias("cost"))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: str, quantile: float = 0.995, slack: float = 1.05) -> DataFrame:
@@ -133,13 +132,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: str, quantile: f
     ``scratch`` is a new folder that all executors share.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
+    rows = docs.select("doc_id", "lang", F.xxhash64("doc_id", "text").alias("key"), "text")
     good = trusted.select("doc_id").distinct().withColumn("fits", F.xxhash64(F.lit("fit"), "doc_id") % 2 == 0)
     model = Model(rows.join(good.filter("fits"), "doc_id").filter("text is not null").select("text"), f"{scratch}/model")
     model.score(rows, f"{scratch}/scores").write.parquet(f"{scratch}/costs")
-    langs = rows.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "lang").distinct()
-    scores = (spark.read.parquet(f"{scratch}/costs")
-              .join(langs, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).drop("id", "key"))
+    scores = rows.drop("text").join(spark.read.parquet(f"{scratch}/costs"), "key")
     unseen = scores.join(good.filter("not fits"), "doc_id").filter("words > 0")
     average = unseen.groupBy("lang").agg(F.sum("cost").alias("c"), F.sum("words").alias("w")).collect()
     means = {r.lang: r.c / r.w for r in average}
@@ -155,12 +152,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: str, quantile: f
     limit = unseen.agg(high.alias("limit")).first().limit
     limits = unseen.filter("lang is not null").groupBy("lang").agg(high.alias("limit"))
     judged = settled(scores).join(limits, "lang", "left").withColumn("limit", F.coalesce("limit", F.lit(limit), F.lit(float("inf"))))
-    return judged.select("doc_id", "text_key", "lang", F.exp("log_perplexity").alias("perplexity"), F.exp("limit").alias("threshold"),
+    return judged.select("doc_id", "key", "lang", F.exp("log_perplexity").alias("perplexity"), F.exp("limit").alias("threshold"),
                          (F.col("log_perplexity") <= F.col("limit")).alias("keep"))
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame, scratch: str, **options) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    kept = judge_quality(docs, trusted, scratch, **options).filter("keep").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))).select(*docs.columns)
+    kept = judge_quality(docs, trusted, scratch, **options).filter("keep").select(F.col("key").alias("_key")).distinct()
+    return docs.join(kept, F.xxhash64("doc_id", "text") == F.col("_key")).select(*docs.columns)

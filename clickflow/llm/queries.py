@@ -49,7 +49,7 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
     trusted = _table(spark, data_dir, "labels").filter("quality = 1")
-    return quality_model.judge_quality(_table(spark, data_dir, "documents"), trusted, run_dir(spark, "quality")).drop("text_key")
+    return quality_model.judge_quality(_table(spark, data_dir, "documents"), trusted, run_dir(spark, "quality")).drop("key")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

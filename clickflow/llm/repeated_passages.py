@@ -36,7 +36,9 @@ def phrase_of_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.nd
 
 
 def suspect_windows(texts: DataFrame, width: int) -> DataFrame:
-    """Windows of ``texts`` that may occur more than once: doc_id, text_key, start and two hashes."""
+    """Windows of ``texts`` (key, text) that may occur more than once. A row holds the starts in one
+    text that are ``known`` to repeat and those still ``open``, with two hashes for each open one.
+    Rows without a key stand for windows that occur at least twice."""
     counted = count_all(texts.select("text"), lambda b: (phrase_of_windows(word_hashes(split_words(t)), width)[1] for t in b["text"] if t),
                         SKETCH_ROWS, SKETCH_BITS)
     held = texts.sparkSession.sparkContext.broadcast(counted.levels)
@@ -44,16 +46,28 @@ def suspect_windows(texts: DataFrame, width: int) -> DataFrame:
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sketch = Sketch(held.value)
         for batch in batches:
-            for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
+            found = []
+            for key, text in zip(batch["key"], batch["text"]):
                 hashes = word_hashes(split_words(text))
                 at = np.flatnonzero(sketch.estimate(phrase_of_windows(hashes, width)[0]) >= level(2))
                 if len(at):
-                    yield pd.DataFrame({"doc_id": doc_id, "text_key": key, "start": at,
-                                        "one": window_hashes(hashes, width)[at].view(np.int64),
-                                        "two": window_hashes(hashes, width, SECOND_BASE)[at].view(np.int64)})
-
-    doc_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.filter("text is not null").mapInPandas(suspects, f"doc_id {doc_type}, text_key long, start int, one long, two long")
+                    found.append((key, at, window_hashes(hashes, width)[at], window_hashes(hashes, width, SECOND_BASE)[at].astype(np.uint32)))
+            if not found:
+                continue
+            keys, starts, one, two = zip(*found)
+            whole = np.concatenate(one) ^ (np.concatenate(two).astype(np.uint64) << np.uint64(32))
+            _, first, of, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+            known, ends = count[of] > 1, np.cumsum([len(s) for s in starts])
+            rows = [(k, s[r], s[~r], o[~r], t[~r]) for k, s, o, t, r in zip(keys, starts, one, two, np.split(known, ends[:-1]))]
+            # Windows that this batch repeats are settled here; one of each still tells the others.
+            told = first[count > 1]
+            rows.append((None, [], [-1] * len(told), np.concatenate(one)[told], np.concatenate(two)[told]))
+            keys, known, open_, one, two = zip(*rows)
+            yield pd.DataFrame({"key": pd.array(keys, "Int64"), "known": known, "open": open_,
+                                "one": [o.view(np.int64) for o in one], "two": [t.view(np.int32) for t in two]})
+
+    return texts.filter("text is not null").mapInPandas(
+        suspects, "key long, known array<int>, open array<int>, one array<long>, two array<int>")
 
 
 def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
@@ -65,12 +79,16 @@ def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
     other. ``scratch`` is a new folder that all executors share.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     suspect_windows(texts, width).write.parquet(f"{scratch}/windows")
     windows = spark.read.parquet(f"{scratch}/windows")
-    repeats = windows.groupBy("one", "two").count().filter("count > 1").drop("count")
-    starts = (windows.join(repeats, ["one", "two"]).groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("starts"))
-              .withColumnsRenamed({"doc_id": "id", "text_key": "key"}))
+    each = windows.select("key", F.explode(F.arrays_zip("open", "one", "two")).alias("w")).select("key", "w.*")
+    repeats = (each.groupBy("one", "two").agg(F.count("*").alias("n"), F.min("open").alias("least"))
+               .filter("n > 1 or least < 0").select("one", "two"))
+    found = each.filter("key is not null").join(repeats, ["one", "two"]).groupBy("key").agg(F.collect_list("open").alias("starts"))
+    known = windows.filter("size(known) > 0").select("key", F.col("known").alias("starts"))
+    starts = (found.union(known).groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+              .withColumnRenamed("key", "k"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -88,6 +106,6 @@ def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
             yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"]).assign(doc_id=batch["doc_id"])
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    return (texts.join(starts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
+    return (texts.join(starts, F.col("key") == F.col("k"), "left")
             .select("doc_id", "text", "starts")
             .mapInPandas(cut, f"doc_id {doc_type}, n_words long, n_removed long, kept_text string"))
