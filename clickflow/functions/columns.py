@@ -71,7 +71,7 @@ def epoch_window_start(epoch_seconds: str | Column, size: int = 60) -> Column:
     NULL when the epoch is NULL or outside the timestamp range.
     """
     e = col(epoch_seconds)
-    start = e - F.pmod(e, F.lit(size))
+    start = F.try_subtract(e, F.pmod(e, F.lit(size)))
     lo, hi = TIMESTAMP_SECONDS_RANGE
     return F.when(start.between(lo, hi - size), F.timestamp_seconds(start))
 

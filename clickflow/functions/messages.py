@@ -51,7 +51,10 @@ def with_decoded(df: DataFrame, text_col: str = "text") -> DataFrame:
     is not complete, NULL when it is)."""
     staged = df.withColumn("_t", trimmed_text(text_col)).withColumn("_shaped", F.col("_t").startswith("{")
                                                 & F.rtrim("_t", F.lit(_WHITE)).endswith("}"))
-    staged = staged.withColumn("_v", F.when(F.col("_shaped"), F.try_parse_json("_t"))).drop("_t")
+    # Inside an array and followed by a mark, the text has to be exactly one value.
+    staged = staged.withColumn("_w", F.when(F.col("_shaped"), F.try_parse_json(F.concat(F.lit("["), "_t", F.lit(",0]")))))
+    alone = (F.try_variant_get("_w", "$[1]", "int") == 0) & F.variant_get("_w", "$[2]", "variant").isNull()
+    staged = staged.withColumn("_v", F.when(alone, F.variant_get("_w", "$[0]", "variant"))).drop("_t", "_w")
     for name in ACTIVITY_FIELDS:
         staged = staged.withColumn(f"_jt_{name}", F.schema_of_variant(F.variant_get("_v", f"$.{name}", "variant")))
     valid = {n: F.coalesce(F.col(f"_jt_{n}").isin(*ALLOWED_JSON_TYPES[FIELD_TYPES[n]]), F.lit(True))

@@ -24,7 +24,6 @@ from clickflow.functions.columns import (MILLIS_THRESHOLD, alert_id, click_view_
                                          detection_time, epoch_window_start, floor_seconds,
                                          floor_to, ip_digits)
 from clickflow.functions.messages import decode_lenient, decode_strict, payload_text
-from clickflow.runtime import spread
 
 DETECTOR_TOPIC = "web-activity"
 PROBE_TOPIC = "probe-activity"
@@ -43,7 +42,7 @@ def message_text(messages: DataFrame, topic: str | None = DETECTOR_TOPIC,
     """Messages of one topic (all topics when ``topic`` is None) with their value as text."""
     if topic is not None:
         messages = messages.filter(F.col("topic") == topic)
-    return spread(messages.select(*keep, "value")).select(*keep, payload_text("value").alias("text"))
+    return messages.select(*keep, "value").select(*keep, payload_text("value").alias("text"))
 
 
 def lenient_activity(messages: DataFrame, topic: str | None = DETECTOR_TOPIC) -> DataFrame:

@@ -80,55 +80,21 @@ def sessionize_by_gap(df: DataFrame, gap: int = GAP_SECONDS, end: str = "next_st
     if end not in ("next_start", "last_event"):
         raise ValueError("end must be 'next_start' or 'last_event'")
     cols = df.columns
-    t = F.col(time_col)
-    rows = tl.with_timeline(timed_events(df, time_col), keys, time_col, bucket_seconds)
-    w = tl.local_window(scan_order(time_col, tiebreak))
-    rows = (rows.withColumn(RN, F.row_number().over(w))
-                .withColumn("_prev", F.lag(time_col).over(w)))
-    local_start = F.col("_prev").isNotNull() & ((floor_seconds(t) - floor_seconds("_prev")) > gap)
-    rows = rows.withColumn("_local_start", local_start)
-
-    # One summary row per (key, bucket): first/last time and the starts found inside.
-    bw = tl.bucket_window()
-    summary = rows.groupBy(KEY, BUCKET).agg(
-        F.min(time_col).alias("_first"),
-        F.max(time_col).alias("_last"),
-        F.min(F.when(F.col("_local_start"), t)).alias("_first_local_start"),
-        F.max(F.when(F.col("_local_start"), t)).alias("_last_local_start"),
-        F.min(F.when(F.col("_local_start"), F.col("_prev"))).alias("_first_local_start_prev"),
-    )
-    prev_last = F.lag("_last").over(bw)
-    summary = summary.withColumn("_in_prev", prev_last)
-    first_starts = F.col("_in_prev").isNull() | (
-        (floor_seconds("_first") - floor_seconds("_in_prev")) > gap)
-    summary = summary.withColumn("_first_starts", first_starts)
-    last_start = F.coalesce(F.col("_last_local_start"), F.when(F.col("_first_starts"), F.col("_first")))
-    first_start = F.when(F.col("_first_starts"), F.col("_first")).otherwise(F.col("_first_local_start"))
-    first_start_prev = F.when(F.col("_first_starts"), F.col("_in_prev")).otherwise(
-        F.col("_first_local_start_prev"))
+    # No bucket is longer than the gap, so all its rows lie in one session, and sessions follow
+    # from one summary row per bucket.
+    rows = tl.with_timeline(timed_events(df, time_col), keys, time_col, max(1, min(bucket_seconds, gap)))
+    forward, backward = tl.bucket_window(), tl.bucket_window(latest_first=True)
+    summary = (rows.groupBy(KEY, BUCKET).agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
+               .withColumn("_prev", F.lag("_last").over(forward)))
+    starts = F.col("_prev").isNull() | ((floor_seconds("_first") - floor_seconds("_prev")) > gap)
+    summary = summary.withColumn("_start", F.when(starts, F.col("_first")))
+    closing = F.when(F.col("_start").isNotNull(), F.col("_first" if end == "next_start" else "_prev"))
     summary = summary.select(
-        KEY, BUCKET, "_first_starts", "_in_prev",
-        F.last(last_start, ignorenulls=True).over(tl.before(bw)).alias("_in_start"),
-        F.first(first_start, ignorenulls=True).over(tl.after(bw)).alias("_in_next_start"),
-        F.first(first_start_prev, ignorenulls=True).over(tl.after(bw)).alias("_in_next_start_prev"),
-        F.max("_last").over(tl.whole_key()).alias("_key_last"),
-    )
-
+        KEY, BUCKET,
+        F.last("_start", ignorenulls=True).over(tl.upto(forward)).alias("sessionStartTime"),
+        F.coalesce(F.last(closing, ignorenulls=True).over(tl.before(backward)),
+                   F.max("_last").over(tl.upto(backward))).alias("sessionEndTime"))
     out = tl.attach(rows, summary)
-    is_start = F.col("_local_start") | ((F.col(RN) == 1) & F.col("_first_starts"))
-    out = out.withColumn("_is_start", is_start)
-    prev_any = F.coalesce(F.col("_prev"), F.col("_in_prev"))
-    out = out.withColumn("_prev_any", prev_any)
-    # Second pass in the order the first pass numbered, so tied rows keep their places.
-    w2 = tl.local_window([F.col(RN)])
-    start = F.coalesce(F.max(F.when(F.col("_is_start"), t)).over(tl.upto(w2)), F.col("_in_start"))
-    if end == "next_start":
-        nxt = F.min(F.when(F.col("_is_start"), t)).over(tl.after(w2))
-        stop = F.coalesce(nxt, F.col("_in_next_start"), F.col("_key_last"))
-    else:
-        nxt = F.min(F.when(F.col("_is_start"), F.col("_prev_any"))).over(tl.after(w2))
-        stop = F.coalesce(nxt, F.col("_in_next_start_prev"), F.col("_key_last"))
-    out = out.withColumn("sessionStartTime", start).withColumn("sessionEndTime", stop)
     session_id = stable_id(*[F.col(KEY)[k] for k in keys], F.unix_micros("sessionStartTime"))
     return out.select(*tl.restore(cols, keys), session_id.alias("sessionId"), "sessionStartTime",
                       "sessionEndTime")

@@ -57,9 +57,9 @@ def local_window(order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(KEY, BUCKET).orderBy(*order)
 
 
-def bucket_window() -> WindowSpec:
-    """Bucket summaries of one key in time order."""
-    return Window.partitionBy(KEY).orderBy(BUCKET)
+def bucket_window(latest_first: bool = False) -> WindowSpec:
+    """Bucket summaries of one key in time order, or from the latest back."""
+    return Window.partitionBy(KEY).orderBy(F.desc(BUCKET) if latest_first else F.asc(BUCKET))
 
 
 def whole_key() -> WindowSpec:

@@ -42,16 +42,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that has fewer partitions than the application has cores.
-
-    Used before CPU-heavy per-row work (JSON and CSV parsing) on inputs stored in a few
-    large files; inputs that already have a split per core (any large table) pass through
-    untouched, so no shuffle is added where the scan is already parallel."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

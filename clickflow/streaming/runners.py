@@ -119,7 +119,7 @@ def category_minute_traffic_stream(message_stream: DataFrame, sink: str, checkpo
     activity = detect.lenient_activity(message_stream).filter(
         F.col("unix_time").isNotNull() & F.col("category_id").isNotNull()
         & (F.col("unix_time") < MILLIS_THRESHOLD))
-    activity = activity.withColumn("window_start", epoch_to_time(F.col("unix_time") - F.pmod("unix_time", F.lit(60))))
+    activity = activity.withColumn("window_start", epoch_to_time(F.try_subtract("unix_time", F.pmod("unix_time", F.lit(60)))))
     counts = activity.groupBy("category_id", "window_start").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("type") == "click").alias("clicks"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from clickflow.functions.columns import epoch_window_start
 from clickflow.functions.messages import decode_lenient, decode_rejects, decode_strict, with_decoded
 
 GOOD = '{"unix_time": 1741000000, "category_id": 1003, "ip": "10.0.0.1", "type": "click"}'
@@ -31,6 +32,19 @@ def frame(spark):
     return spark.createDataFrame(MESSAGES, "id int, text string")
 
 
+def test_text_after_the_object_is_no_record(spark):
+    # Made-up messages: a whole record with something behind it.
+    texts = [GOOD + GOOD, GOOD + "," + GOOD, GOOD + " junk}", GOOD + ",0," + GOOD, GOOD + "],[" + GOOD]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    assert decode_strict(df).count() == 0
+    assert decode_rejects(df).count() == len(texts)
+
+
+def test_extreme_epoch_has_no_window(spark):
+    df = spark.createDataFrame([(-2**63,), (2**63 - 1,)], "e long")
+    assert [r[0] for r in df.select(epoch_window_start("e")).collect()] == [None, None]
+
+
 def test_lenient_keeps_every_message(spark):
     out = {r.id: r for r in decode_lenient(frame(spark)).collect()}
     assert len(out) == len(MESSAGES)

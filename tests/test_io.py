@@ -15,12 +15,12 @@ def test_csv_scan_reads_quoted_fields_as_utc(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
         f.write("category,product,userId,eventTime,eventType\n")
-        f.write('kitchen,"Mug, ""large""",u-1,2018-03-01 12:00:02,view\n')
-        f.write("kitchen,Pan,u-2,2018-03-01 12:01:40,like\n")
+        f.write('kitchen,"Mug, ""large""",u-1,2025-05-06 09:14:07,view\n')
+        f.write("kitchen,Pan,u-2,2025-05-06 10:30:00,like\n")
     rows = {r.userId: r for r in csv_scan(spark, folder).select(
         "*", F.unix_seconds("eventTime").alias("e")).collect()}
     assert rows["u-1"].product == 'Mug, "large"'
-    assert rows["u-1"].e == 1519905602
+    assert rows["u-1"].e == 1746522847
     assert rows["u-2"].eventType == "like"
 
 
@@ -46,12 +46,12 @@ def test_lines_become_messages_unchanged(spark):
 
 
 def test_column_helpers(spark):
-    df = spark.createDataFrame([(1519905602123, '{"a": {"b": 7}}')], "ms long, j string")
+    df = spark.createDataFrame([(1746522847123, '{"a": {"b": 7}}')], "ms long, j string")
     row = df.select(format_epoch_millis("ms").alias("t"), json_field("j", "$.a.b").alias("b"),
                     json_encode("ms").alias("e")).first()
-    assert row.t == "2018-03-01 12:00:02"
+    assert row.t == "2025-05-06 09:14:07"
     assert row.b == "7"
-    assert row.e == '{"ms":1519905602123}'
+    assert row.e == '{"ms":1746522847123}'
 
 
 def test_text_files_stream_into_messages(spark):

@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import products, reports, sessions
 
-BASE = dt.datetime(2018, 3, 1, 12, 0, 0)
+BASE = dt.datetime(2025, 5, 6, 9, 0, 0)
 SCHEMA = "category string, product string, userId string, eventTime timestamp, eventType string"
 
 # The worked session example: (category, user, product, seconds after BASE).
 WORKED = [
-    ("c1", "u1", "A", [2, 100, 110, 270, 375]),
-    ("c1", "u1", "B", [134, 165, 170]),
-    ("c1", "u2", "C, large", [685, 735, 795]),
-    ("c1", "u2", "D", [910, 910, 910]),
-    ("c2", "u3", "E", [303, 320]),
-    ("c2", "u1", "F", [409, 434]),
-    ("c2", "u1", "G", [481, 790]),
-    ("c3", "u1", "H", [908, 970]),
-    ("c3", "u2", "I", [933, 1045, 1076]),
-    ("c3", "u3", "J", [898, 1210, 1318, 1319, 1630, 1738, 1739]),
+    ("tea", "ann", "Kettle", [0, 40]),
+    ("tea", "ann", "Cup", [90, 500, 620]),
+    ("tea", "bo", "Tray", [1000, 1300, 1601]),
+    ("tools", "ann", "Nail, small", [20, 35]),
+    ("tools", "ann", "Saw", [20]),
+    ("tools", "bo", "Saw", [700, 1100, 1220, 1620, 1740]),
 ]
 
 
@@ -45,45 +41,41 @@ def session_bounds(df):
 
 def test_worked_example_gap_sessions(spark):
     out = sessions.sessionize_by_gap(worked(spark))
-    assert out.count() == 32
+    assert out.count() == 16
     assert session_bounds(out) == [
-        ("c1", "u1", 2, 375), ("c1", "u2", 685, 910),
-        ("c2", "u1", 409, 790), ("c2", "u1", 790, 790), ("c2", "u3", 303, 320),
-        ("c3", "u1", 908, 970), ("c3", "u2", 933, 1076),
-        ("c3", "u3", 898, 1210), ("c3", "u3", 1210, 1630), ("c3", "u3", 1630, 1739)]
-    assert out.select("sessionId").distinct().count() == 10
+        ("tea", "ann", 0, 500), ("tea", "ann", 500, 620), ("tea", "bo", 1000, 1601), ("tea", "bo", 1601, 1601),
+        ("tools", "ann", 20, 35), ("tools", "bo", 700, 1100), ("tools", "bo", 1100, 1620), ("tools", "bo", 1620, 1740)]
+    assert out.select("sessionId").distinct().count() == 8
 
 
 def test_worked_example_last_event_end(spark):
     out = sessions.sessionize_by_gap(worked(spark), end="last_event")
     durations = sorted(secs(r.sessionEndTime) - secs(r.sessionStartTime)
                        for r in out.select("sessionStartTime", "sessionEndTime").distinct().collect())
-    assert durations == sorted([373, 225, 72, 0, 17, 62, 143, 0, 109, 109])
+    assert durations == [0, 0, 15, 90, 120, 120, 120, 300]
 
 
 def test_worked_example_reports(spark):
     durations = sessions.with_duration(sessions.sessionize_by_gap(worked(spark)))
     avg = {r.category: round(r.avgDuration, 4) for r in reports.avg_session_duration(durations).collect()}
-    assert avg == {"c1": 299.0, "c2": 132.6667, "c3": 209.2}
+    assert avg == {"tea": 305.25, "tools": 263.75}
     pivot = {r.category: (r["<1"], r["1 to 5"], r[">5"])
              for r in reports.users_by_duration(reports.user_time_in_category(durations)).collect()}
-    assert pivot == {"c1": (None, 1, 1), "c2": (1, None, 1), "c3": (None, 2, 1)}
+    assert pivot == {"tea": (None, None, 2), "tools": (1, None, 1)}
     dwell = products.product_dwell_time(products.product_runs(worked(spark)))
     ranked = products.top_products(dwell, max_rank=9)
     order = {}
     for r in ranked.orderBy("category", "rank").collect():
         order.setdefault(r.category, []).append((r.product, r.totalSeconds))
-    assert order == {"c1": [("D", 0), ("B", 136), ("C, large", 225), ("A", 237)],
-                     "c2": [("E", 17), ("F", 72), ("G", 309)],
-                     "c3": [("H", 62), ("I", 143), ("J", 841)]}
+    assert order == {"tea": [("Kettle", 90), ("Cup", 530), ("Tray", 601)], "tools": [("Nail, small", 0), ("Saw", 1055)]}
 
 
 def test_last_event_mean_counts_equal_durations_once(spark):
     durations = sessions.with_duration(sessions.sessionize_by_gap(worked(spark), end="last_event"))
     by_value = {r.category: r.avgDuration for r in reports.avg_session_duration(durations).collect()}
     by_session = {r.category: r.avgDuration for r in reports.avg_session_duration(durations, by="session").collect()}
-    assert round(by_value["c3"], 4) == 78.5
-    assert round(by_session["c3"], 4) == 84.6
+    assert round(by_value["tools"], 4) == 45.0
+    assert round(by_session["tools"], 4) == 63.75
 
 
 def one_key(spark, seconds, product="A"):
@@ -100,6 +92,11 @@ def test_gap_boundaries(spark, times, starts):
     assert [secs(r.sessionStartTime) for r in out] == starts
 
 
+def test_no_gap_session_frame_looks_ahead(spark):
+    plan = sessions.sessionize_by_gap(one_key(spark, [0, 400]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedfollowing" not in plan.lower()
+
+
 @pytest.mark.parametrize("times, starts", [
     ([0, 300], [0, 300]),
     ([0, 200, 400, 600], [0, 0, 400, 400]),
@@ -252,8 +249,8 @@ def test_gap_sessions_shuffle_the_rows_once(spark):
     out = sessions.sessionize_by_gap(df)
     out.collect()
     plan = out._jdf.queryExecution().executedPlan().toString()
-    # The summary branch and the row branch share one shuffle of the raw rows.
-    assert "ReusedExchange" in plan
+    # Only the join shuffles rows; the summary branch combines them to buckets in each task first.
+    assert "partial_min" in plan
 
 
 def test_anchored_sessions_across_small_arrow_batches(spark):
