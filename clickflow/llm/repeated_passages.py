@@ -1,9 +1,11 @@
 """Remove passages that occur more than once in a corpus, word by word.
 
-A passage is a window of consecutive words. A first pass counts, in a count-min sketch, the
-rarest-looking short phrase of every window (the one with the smallest hash). Equal windows hold
-the same phrase, so the estimate is never below the window's true count. A second pass groups
-exactly those windows whose estimate is two or more, and removes the words that they cover.
+A passage is a window of consecutive words. Every window is known by its rarest-looking short
+phrase (the one with the smallest hash), and neighbouring windows that share a phrase form a run.
+A first pass counts the phrases in a count-min sketch. Equal windows hold the same phrase, so the
+estimate is never below the window's true count. A second pass groups exactly those runs whose
+estimate is two or more: equal runs repeat as a whole, and only where one phrase has different
+runs are their windows compared one by one.
 """
 
 from __future__ import annotations
@@ -16,58 +18,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.sketch import Sketch, count_all, level
-from clickflow.llm.words import SECOND_BASE, sliding, split_words, window_hashes, word_hashes
+from clickflow.llm.words import BASE, mixed, sliding, split_words, window_hashes, word_hashes
 
 SKETCH_ROWS, SKETCH_BITS = 2, 24
+#: Phrases are compared by the upper half of their hash; the lower half holds their place.
+PLACE = np.uint64(0xFFFFFFFF)
 
 
-def phrase_of_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest phrase hash of each window, and the phrases that some window has chosen, once
-    for every place in the text."""
+def runs_of_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First window of each run of windows that share a phrase, and the hash of that phrase."""
     phrase = max(1, width // 4)
     phrases = window_hashes(hashes, phrase)
     inside = width - phrase + 1
     if len(phrases) < inside:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    smallest = sliding(np.minimum, phrases, inside)
-    none = np.zeros(inside - 1, np.uint64)
-    chosen = sliding(np.maximum, np.concatenate([none, smallest, none]), inside)
-    return smallest, phrases[(chosen == phrases) & (phrases > 0)]
-
-
-def suspect_windows(texts: DataFrame, width: int) -> DataFrame:
-    """Windows of ``texts`` (key, text) that may occur more than once. A row holds the starts in one
-    text that are ``known`` to repeat and those still ``open``, with two hashes for each open one.
-    Rows without a key stand for windows that occur at least twice."""
-    counted = count_all(texts.select("text"), lambda b: (phrase_of_windows(word_hashes(split_words(t)), width)[1] for t in b["text"] if t),
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    placed = (phrases & ~PLACE) | np.arange(len(phrases), dtype=np.uint64)
+    chosen = (sliding(np.minimum, placed, inside) & PLACE).astype(np.int64)
+    starts = np.flatnonzero(np.diff(chosen, prepend=-1))
+    return starts, phrases[chosen[starts]]
+
+
+def suspect_runs(texts: DataFrame, width: int) -> DataFrame:
+    """Runs of windows of ``texts`` (key, text) whose phrase may occur more than once: the first
+    window's ``start``, the ``size``, and hashes of the phrase and of the ``whole`` run. One of the
+    equal runs in a batch also holds the hashes of its ``windows``."""
+    counted = count_all(texts.select("text"), lambda b: (runs_of_windows(word_hashes(split_words(t)), width)[1] for t in b["text"] if t),
                         SKETCH_ROWS, SKETCH_BITS)
     held = texts.sparkSession.sparkContext.broadcast(counted.levels)
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sketch = Sketch(held.value)
         for batch in batches:
-            found = []
+            met, out = set(), []
             for key, text in zip(batch["key"], batch["text"]):
                 hashes = word_hashes(split_words(text))
-                at = np.flatnonzero(sketch.estimate(phrase_of_windows(hashes, width)[0]) >= level(2))
-                if len(at):
-                    found.append((key, at, window_hashes(hashes, width)[at], window_hashes(hashes, width, SECOND_BASE)[at].astype(np.uint32)))
-            if not found:
-                continue
-            keys, starts, one, two = zip(*found)
-            whole = np.concatenate(one) ^ (np.concatenate(two).astype(np.uint64) << np.uint64(32))
-            _, first, of, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-            known, ends = count[of] > 1, np.cumsum([len(s) for s in starts])
-            rows = [(k, s[r], s[~r], o[~r], t[~r]) for k, s, o, t, r in zip(keys, starts, one, two, np.split(known, ends[:-1]))]
-            # Windows that this batch repeats are settled here; one of each still tells the others.
-            told = first[count > 1]
-            rows.append((None, [], [-1] * len(told), np.concatenate(one)[told], np.concatenate(two)[told]))
-            keys, known, open_, one, two = zip(*rows)
-            yield pd.DataFrame({"key": pd.array(keys, "Int64"), "known": known, "open": open_,
-                                "one": [o.view(np.int64) for o in one], "two": [t.view(np.int32) for t in two]})
+                starts, phrases = runs_of_windows(hashes, width)
+                if not len(starts):
+                    continue
+                windows = window_hashes(hashes, width)
+                ends = np.append(starts[1:], len(windows))
+                # The first and the last window of a run overlap, so they hold all of its words.
+                whole = mixed(windows[starts] * np.uint64(BASE) + windows[ends - 1] + (ends - starts).astype(np.uint64))
+                for i in np.flatnonzero(sketch.estimate(phrases) >= level(2)):
+                    new = whole[i] not in met
+                    met.add(whole[i])
+                    out.append((key, starts[i], ends[i] - starts[i], phrases[i].astype(np.int64), whole[i].astype(np.int64),
+                                windows[starts[i]:ends[i]].view(np.int64) if new else None))
+            yield pd.DataFrame(out, columns=["key", "start", "size", "phrase", "whole", "windows"])
 
     return texts.filter("text is not null").mapInPandas(
-        suspects, "key long, known array<int>, open array<int>, one array<long>, two array<int>")
+        suspects, "key long, start int, size int, phrase long, whole long, windows array<long>")
 
 
 def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
@@ -80,32 +80,35 @@ def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    suspect_windows(texts, width).write.parquet(f"{scratch}/windows")
-    windows = spark.read.parquet(f"{scratch}/windows")
-    each = windows.select("key", F.explode(F.arrays_zip("open", "one", "two")).alias("w")).select("key", "w.*")
-    repeats = (each.groupBy("one", "two").agg(F.count("*").alias("n"), F.min("open").alias("least"))
-               .filter("n > 1 or least < 0").select("one", "two"))
-    found = each.filter("key is not null").join(repeats, ["one", "two"]).groupBy("key").agg(F.collect_list("open").alias("starts"))
-    known = windows.filter("size(known) > 0").select("key", F.col("known").alias("starts"))
-    starts = (found.union(known).groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-              .withColumnRenamed("key", "k"))
+    suspect_runs(texts, width).write.parquet(f"{scratch}/runs")
+    runs = spark.read.parquet(f"{scratch}/runs")
+    kinds = runs.groupBy("phrase", "whole").agg(F.count("*").alias("n"))
+    equal = runs.select("key", "start", "size", "phrase", "whole").join(kinds.filter("n > 1"), ["phrase", "whole"])
+    unlike = kinds.groupBy("phrase").agg(F.count("*").alias("n")).filter("n > 1")
+    each = (runs.filter("windows is not null").join(unlike, "phrase", "left_semi")
+            .select("key", "start", "phrase", F.posexplode("windows").alias("place", "window"))
+            .select("key", (F.col("start") + F.col("place")).alias("start"), "phrase", "window"))
+    repeats = each.groupBy("phrase", "window").agg(F.count("*").alias("n")).filter("n > 1")
+    single = each.join(repeats, ["phrase", "window"]).select("key", "start", F.lit(1).alias("size"))
+    spans = (equal.select("key", "start", "size").union(single).groupBy("key")
+             .agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+             .select(F.col("key").alias("k"), F.col("spans.start").alias("starts"), F.col("spans.size").alias("sizes")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for text, starts in zip(batch["text"], batch["starts"]):
+            for text, starts, sizes in zip(batch["text"], batch["starts"], batch["sizes"]):
                 words = split_words(text)
                 gone = np.zeros(len(words) + 1, np.int64)
                 if starts is not None:
-                    first = np.unique(starts)
-                    gone[first] += 1
-                    gone[first + width] -= 1
+                    np.add.at(gone, starts, 1)
+                    np.add.at(gone, starts + sizes + (width - 1), -1)
                 gone = np.cumsum(gone)[:-1] > 0
                 kept = words if starts is None else [w for w, g in zip(words, gone) if not g]
                 out.append((len(words), int(gone.sum()), b" ".join(kept).decode("utf-8", "surrogatepass")))
             yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"]).assign(doc_id=batch["doc_id"])
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    return (texts.join(starts, F.col("key") == F.col("k"), "left")
-            .select("doc_id", "text", "starts")
+    return (texts.join(spans, F.col("key") == F.col("k"), "left")
+            .select("doc_id", "text", "starts", "sizes")
             .mapInPandas(cut, f"doc_id {doc_type}, n_words long, n_removed long, kept_text string"))

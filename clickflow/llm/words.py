@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 
 BASE = 0x9E3779B97F4A7C15
-SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
 
 def split_words(text: str | None) -> list[bytes]:
