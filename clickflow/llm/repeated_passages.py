@@ -4,8 +4,8 @@ A passage is a window of consecutive words. Every window is known by its rarest-
 phrase (the one with the smallest hash), and neighbouring windows that share a phrase form a run.
 A first pass counts the phrases in a count-min sketch. Equal windows hold the same phrase, so the
 estimate is never below the window's true count. A second pass groups exactly those runs whose
-estimate is two or more: equal runs repeat as a whole, and only where one phrase has different
-runs are their windows compared one by one.
+estimate is two or more: equal runs repeat as a whole. Where one phrase has different runs, a third
+pass compares the windows of one run of each kind.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ PLACE = np.uint64(0xFFFFFFFF)
 
 def runs_of_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """First window of each run of windows that share a phrase, and the hash of that phrase."""
-    phrase = max(1, width // 4)
+    phrase = max(1, width // 2)
     phrases = window_hashes(hashes, phrase)
     inside = width - phrase + 1
     if len(phrases) < inside:
@@ -38,10 +38,17 @@ def runs_of_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return starts, phrases[chosen[starts]]
 
 
+def _places(key: int | np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return (np.int64(key) ^ (starts.astype(np.int64) << 32)).view(np.uint64)
+
+
+def _frame(parts: list[tuple[np.ndarray, ...]], columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({c: np.concatenate(p) for c, p in zip(columns, zip(*parts))}, columns=columns)
+
+
 def suspect_runs(texts: DataFrame, width: int) -> DataFrame:
     """Runs of windows of ``texts`` (key, text) whose phrase may occur more than once: the first
-    window's ``start``, the ``size``, and hashes of the phrase and of the ``whole`` run. One of the
-    equal runs in a batch also holds the hashes of its ``windows``."""
+    window's ``start``, the ``size``, and hashes of the phrase and of the ``whole`` run."""
     counted = count_all(texts.select("text"), lambda b: (runs_of_windows(word_hashes(split_words(t)), width)[1] for t in b["text"] if t),
                         SKETCH_ROWS, SKETCH_BITS)
     held = texts.sparkSession.sparkContext.broadcast(counted.levels)
@@ -49,25 +56,44 @@ def suspect_runs(texts: DataFrame, width: int) -> DataFrame:
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sketch = Sketch(held.value)
         for batch in batches:
-            met, out = set(), []
+            out = []
+            for key, text in zip(batch["key"], batch["text"]):
+                hashes = word_hashes(split_words(text))
+                starts, phrases = runs_of_windows(hashes, width)
+                at = np.flatnonzero(sketch.estimate(phrases) >= level(2))
+                if len(at):
+                    windows = window_hashes(hashes, width)
+                    sizes = np.diff(starts, append=len(windows))
+                    # The first and the last window of a run overlap, so they hold all of its words.
+                    whole = mixed(windows[starts] * np.uint64(BASE) + windows[starts + sizes - 1] + sizes.astype(np.uint64))
+                    out.append((np.full(len(at), key), starts[at], sizes[at], phrases[at].view(np.int64), whole[at].view(np.int64)))
+            yield _frame(out, ["key", "start", "size", "phrase", "whole"])
+
+    return texts.filter("text is not null").mapInPandas(suspects, "key long, start int, size int, phrase long, whole long")
+
+
+def windows_of_runs(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """Each window (key, start, phrase, window) of the runs at ``places``. The places go into a
+    sketch, so windows of a few other runs come too; they are further true places of their words."""
+    counted = count_all(places, lambda b: [np.tile(b["place"].to_numpy(np.int64).view(np.uint64), 2)], SKETCH_ROWS, SKETCH_BITS)
+    held = texts.sparkSession.sparkContext.broadcast(counted.levels)
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sketch = Sketch(held.value)
+        for batch in batches:
+            out = []
             for key, text in zip(batch["key"], batch["text"]):
                 hashes = word_hashes(split_words(text))
                 starts, phrases = runs_of_windows(hashes, width)
-                if not len(starts):
-                    continue
-                windows = window_hashes(hashes, width)
-                ends = np.append(starts[1:], len(windows))
-                # The first and the last window of a run overlap, so they hold all of its words.
-                whole = mixed(windows[starts] * np.uint64(BASE) + windows[ends - 1] + (ends - starts).astype(np.uint64))
-                for i in np.flatnonzero(sketch.estimate(phrases) >= level(2)):
-                    new = whole[i] not in met
-                    met.add(whole[i])
-                    out.append((key, starts[i], ends[i] - starts[i], phrases[i].astype(np.int64), whole[i].astype(np.int64),
-                                windows[starts[i]:ends[i]].view(np.int64) if new else None))
-            yield pd.DataFrame(out, columns=["key", "start", "size", "phrase", "whole", "windows"])
-
-    return texts.filter("text is not null").mapInPandas(
-        suspects, "key long, start int, size int, phrase long, whole long, windows array<long>")
+                wanted = sketch.estimate(_places(key, starts)) >= level(2)
+                if wanted.any():
+                    windows = window_hashes(hashes, width)
+                    sizes = np.diff(starts, append=len(windows))
+                    at = np.flatnonzero(np.repeat(wanted, sizes))
+                    out.append((np.full(len(at), key), at, np.repeat(phrases, sizes)[at].view(np.int64), windows[at].view(np.int64)))
+            yield _frame(out, ["key", "start", "phrase", "window"])
+
+    return texts.filter("text is not null").mapInPandas(expand, "key long, start int, phrase long, window long")
 
 
 def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
@@ -82,12 +108,15 @@ def remove_repeats(docs: DataFrame, scratch: str, width: int = 50) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     suspect_runs(texts, width).write.parquet(f"{scratch}/runs")
     runs = spark.read.parquet(f"{scratch}/runs")
-    kinds = runs.groupBy("phrase", "whole").agg(F.count("*").alias("n"))
-    equal = runs.select("key", "start", "size", "phrase", "whole").join(kinds.filter("n > 1"), ["phrase", "whole"])
-    unlike = kinds.groupBy("phrase").agg(F.count("*").alias("n")).filter("n > 1")
-    each = (runs.filter("windows is not null").join(unlike, "phrase", "left_semi")
-            .select("key", "start", "phrase", F.posexplode("windows").alias("place", "window"))
-            .select("key", (F.col("start") + F.col("place")).alias("start"), "phrase", "window"))
+    place = F.col("key").bitwiseXOR(F.shiftleft(F.col("start").cast("long"), 32))
+    (runs.groupBy("phrase", "whole").agg(F.count("*").alias("n"), F.min(place).alias("place"))
+     .write.parquet(f"{scratch}/kinds"))
+    kinds = spark.read.parquet(f"{scratch}/kinds")
+    equal = runs.join(kinds.filter("n > 1").select("phrase", "whole"), ["phrase", "whole"])
+    unlike = kinds.groupBy("phrase").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    (windows_of_runs(texts, kinds.join(unlike, "phrase", "left_semi").select("place"), width)
+     .write.parquet(f"{scratch}/windows"))
+    each = spark.read.parquet(f"{scratch}/windows")
     repeats = each.groupBy("phrase", "window").agg(F.count("*").alias("n")).filter("n > 1")
     single = each.join(repeats, ["phrase", "window"]).select("key", "start", F.lit(1).alias("size"))
     spans = (equal.select("key", "start", "size").union(single).groupBy("key")
