@@ -81,7 +81,9 @@ def session_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("sessionId").alias("anchoredSessions"))
     ranked = read["least_time_products"].groupBy("category").agg(
         F.sort_array(F.collect_list(F.struct("rank", "product", "totalSeconds"))).alias("leastTimeProducts"))
-    return (read["avg_duration"]
-            .join(read["user_buckets"], "category", "full")
-            .join(anchored_counts, "category", "full")
-            .join(ranked, "category", "full"))
+    # Grouping, unlike a join, also brings the parts of the NULL category together.
+    parts = read["avg_duration"]
+    for part in (read["user_buckets"], anchored_counts, ranked):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    return parts.groupBy("category").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in parts.columns if c != "category"])

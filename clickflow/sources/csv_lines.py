@@ -11,7 +11,7 @@ runs on every task; no file has to be read by one reader. Rules:
 * a line is rejected when it has other than five fields or a non-empty time that is not
   a real time in exactly that form.
 
-:func:`csv_scan` reads the same exports straight from files with Spark's CSV reader.
+:func:`csv_scan` reads the same exports straight from files.
 """
 
 from __future__ import annotations
@@ -19,13 +19,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.schemas import CLICK_COLUMNS, CLICK_EVENTS
+from clickflow.schemas import CLICK_COLUMNS
+from clickflow.sources.topics import text_file_lines
 
 HEADER = "category,product,userId,eventTime,eventType"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A comma is a separator when an even number of quotes follows it on the line.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma, then a field: text without quotes and commas, and quoted parts, of which the last may
+# be open to the end of the line. Possessive, so that time and stack do not grow with the quotes.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 _TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 REASON_FIELDS = "expected 5 fields, found "
@@ -35,7 +37,7 @@ REASON_TIME = "eventTime is not a valid yyyy-MM-dd HH:mm:ss time"
 def clean_line(line: str | Column) -> Column:
     """The line without a trailing carriage return and a leading byte-order mark."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, "\r$", ""), "^\ufeff", "")
+    return F.regexp_replace(F.regexp_replace(c, r"\r\z", ""), "^\ufeff", "")
 
 
 def unquote(field: Column) -> Column:
@@ -59,7 +61,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = clean_line("line")
     staged = lines.select("file", "line_no", "line", text.alias("_text"))
     staged = staged.filter((F.col("_text") != "") & (F.col("_text") != HEADER))
-    staged = staged.withColumn("_fields", F.split(F.col("_text"), _SPLIT, -1))
+    staged = staged.withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(_FIELD), F.lit(1)))
     n = F.size("_fields")
     values = [unquote(F.get(F.col("_fields"), i)) for i in range(5)]
     raw_time = values[3]
@@ -87,15 +89,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV export files with the fixed schema and Spark's CSV reader.
-
-    Quoted fields may hold commas; a doubled quote inside quotes is one quote; times are
-    read as UTC in ``yyyy-MM-dd HH:mm:ss``; malformed lines are dropped."""
-    return (spark.read.schema(CLICK_EVENTS)
-                 .option("header", True)
-                 .option("quote", '"')
-                 .option("escape", '"')
-                 .option("timestampFormat", TIME_FORMAT)
-                 .option("timeZone", "UTC")
-                 .option("mode", "DROPMALFORMED")
-                 .csv(path))
+    """Lines of the headed CSV export files under ``path``, parsed as by :func:`parse_lines`.
+
+    Every line but blank ones and headers is there: :func:`accepted_events` and
+    :func:`rejected_lines` tell them apart. ``line_no`` is NULL, as files are read in parts."""
+    return parse_lines(text_file_lines(spark, path, stream=False).withColumnRenamed("value", "line"))

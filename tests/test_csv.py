@@ -51,3 +51,26 @@ def test_time_is_read_as_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.e == int(dt.datetime(2025, 2, 18, 18, 36, 52, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_quotes_count_from_the_left_and_may_be_many(spark):
+    # Deliberately odd lines, made up for the test.
+    time = "2025-02-18 18:36:52"
+    many = '""' * 50_000
+    lines = [f'cat,pot,u,{time},5" shelf', f'x"y,b,c,{time},e', f'a,"{many}",u,{time},e', f",,,{time},e\r\r", f'a,"b,c"d,u,{time},']
+    rows = parse_lines(spark.createDataFrame([("f", i, l) for i, l in enumerate(lines)], "file string, line_no long, line string"))
+    got = {r.line_no: r for r in rows.collect()}
+    assert got[0].reason is None and got[0].eventType == '5" shelf'
+    assert got[1].reason == "expected 5 fields, found 1"
+    assert got[2].reason is None and got[2].product == '"' * 50_000
+    assert got[3].reason is None and got[3].category is None and got[3].eventType == "e\r"
+    assert got[4].reason is None and got[4].product == '"b,c"d'
+
+
+def test_report_has_one_row_for_every_category(spark, odd_dir):
+    from clickflow.plans import exports
+    rows = exports.session_report_batch(spark, odd_dir).collect()
+    events = exports.clickstream_csv_ingest(spark, odd_dir)
+    assert sorted(str(r.category) for r in rows) == sorted(str(r.category) for r in events.select("category").distinct().collect())
+    missing = [r for r in rows if r.category is None]
+    assert not missing or missing[0].leastTimeProducts
