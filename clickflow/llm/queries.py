@@ -60,7 +60,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vec_id."""
-    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, run_dir(spark, "vectors"))
+    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,28 @@
 """Approximate nearest neighbours by several shifted Hilbert curves.
 
-Vectors are centred, projected and shifted at random for each curve, and sorted by their place on
-it. A query is compared with the vectors that lie near it on any curve, and the best of all
-curves are its answer. Equal vectors are one point that carries their smallest ids.
+Vectors are centred, projected and shifted at random for each curve, and cut into slices of about
+equal size by their place on it. A query is compared with the vectors in the slices around its own
+on every curve, and the best of all curves are its answer. Equal vectors are one point that carries
+their smallest ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Points of a curve that are compared in one group.
-BLOCK = 1024
-AXES, AXIS_BITS = 9, 7
+#: Slices of each curve, and the points of a slice that are compared in one group.
+SLICES, BLOCK = 32, 8192
+AXES, AXIS_BITS = 9, 6
+#: Bits of a hash that spread the points of one cell of the curve over the slices.
+TIE_BITS = 9
+
+
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -49,85 +55,101 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _curves(sample: np.ndarray, curves: int, seed: int) -> list[tuple[np.ndarray, ...]]:
-    """For each curve a projection, the range of the sample on it and a shift."""
+def _tie(mixed: Column) -> Column:
+    return F.pmod(mixed, F.lit(1 << TIE_BITS))
+
+
+class Curve(NamedTuple):
+    """A random projection, the range of the sample on it, a shift, and where the slices end."""
+
+    axes: np.ndarray
+    low: np.ndarray
+    span: np.ndarray
+    shift: np.ndarray
+    ends: np.ndarray
+
+    def places(self, matrix: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        cells = (np.clip((matrix @ self.axes - self.low) / self.span, 0, 0.999) * 0.75 + self.shift) * (1 << AXIS_BITS)
+        return hilbert_keys(cells, AXIS_BITS) << TIE_BITS | ties
+
+
+def _curves(sample: np.ndarray, ties: np.ndarray, curves: int, seed: int) -> list[Curve]:
     random, out = np.random.default_rng(seed), []
     size = sample.shape[1]
     for _ in range(curves):
         axes = np.linalg.qr(random.normal(size=(size, size)))[0][:, :AXES]
         low, high = np.percentile(sample @ axes, [0.5, 99.5], axis=0)
-        out.append((axes, low, np.maximum(high - low, 1e-9), random.uniform(0, 0.25, axes.shape[1])))
+        curve = Curve(axes, low, np.maximum(high - low, 1e-9), random.uniform(0, 0.25, axes.shape[1]), np.empty(0))
+        places = np.sort(curve.places(sample, ties))
+        out.append(curve._replace(ends=places[np.arange(1, SLICES) * len(places) // SLICES]))
     return out
 
 
-def nearest_vectors(vectors: DataFrame, queries: Column, scratch: str, k: int = 10, curves: int = 12,
-                    reach: float = 0.05, sample_rows: int = 20_000, seed: int = 5) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: int = 3, side: int = 10,
+                    sample_rows: int = 20_000, seed: int = 5) -> DataFrame:
     """The ``k`` nearest vectors found for each row of ``vectors`` (vec_id, embedding) that
     ``queries`` selects: query_id, ``rank`` from 1, vec_id and ``score``, the Euclidean distance in
     double precision; ties go to the smaller vec_id.
 
-    A query sees the share ``reach`` of all points on either side of it on each curve, in blocks of
-    bounded size. Only the projections' ranges come from a sample of ``sample_rows`` vectors; all
+    On each curve a query sees its own slice and ``side`` slices on either side of it. Only the
+    projections and the ends of the slices come from a sample of about ``sample_rows`` vectors; all
     are indexed. Vectors that are null, zero or not finite take no part, nor does a query match
-    its own id. All vectors must have one length. ``scratch`` is a new shared folder.
+    its own id. All vectors must have one length.
     """
     spark = vectors.sparkSession
+    mixed = F.xxhash64("vector")
     rows = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("vector"), queries.alias("asks"))
-    # k + 1 ids per point are enough for every query, also for one that is among them.
-    first = Window.partitionBy("vector").orderBy("vec_id")
-    (rows.select("vec_id", "vector").distinct().withColumn("n", F.row_number().over(first)).filter(F.col("n") <= k + 1)
-     .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).write.parquet(f"{scratch}/points"))
-    points = spark.read.parquet(f"{scratch}/points")
-    total = points.count()
-    sample = points.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").collect()
+        "vec_id", F.col("embedding").alias("vector"), queries.alias("asks"))
+    total = rows.count()
+    every = max(1, total // sample_rows)
+    sample = rows.filter(F.pmod(mixed, F.lit(every)) == 0).select("vector").distinct().withColumn("tie", _tie(mixed)).orderBy(
+        mixed).limit(2 * sample_rows).collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    lines = _curves(np.array([r[0] for r in sample]), curves, seed)
+    lines = _curves(np.array([r.vector for r in sample], float), np.array([r.tie for r in sample]), curves, seed)
+    parts = -(-total // (SLICES * BLOCK))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            matrix = np.stack(batch["vector"])
-            for curve, (axes, low, span, shift) in enumerate(lines):
-                cells = (np.clip((matrix @ axes - low) / span, 0, 0.999) * 0.75 + shift) * (1 << AXIS_BITS)
-                yield batch.assign(curve=curve, key=hilbert_keys(cells, AXIS_BITS))
+            if len(batch):
+                matrix, ties = np.stack(batch["vector"]).astype(float), batch["tie"].to_numpy()
+                for number, curve in enumerate(lines):
+                    yield batch.assign(curve=number, slice=np.searchsorted(curve.ends, curve.places(matrix, ties), "right"))
 
     def placed(df: DataFrame) -> DataFrame:
-        return df.mapInPandas(place, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema) + ", curve int, key long")
-
-    # Number the points along each curve: places within a sorted partition, then the partitions' offsets.
-    tie = F.xxhash64("vector")
-    (placed(points).withColumn("tie", tie).repartitionByRange("curve", "key", "tie").sortWithinPartitions("curve", "key", "tie")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{scratch}/curves"))
-    sorted_points = spark.read.parquet(f"{scratch}/curves").withColumn("part", F.shiftright("row", 33))
-    parts = sorted_points.groupBy("curve", "part").agg(F.count("*").alias("n"), F.min("row").alias("least"))
-    before = Window.partitionBy("curve").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("least")).drop("n", "least")
-    block = ((F.col("row") + F.col("offset")) / BLOCK).cast("int")
-    (sorted_points.join(parts, ["curve", "part"]).select("curve", block.alias("block"), "vector", "ids")
-     .write.parquet(f"{scratch}/blocks"))
-    blocks = spark.read.parquet(f"{scratch}/blocks")
-
-    asked = rows.filter("asks").select("vec_id", "vector").distinct().withColumnRenamed("vec_id", "query_id")
-    side = int(np.ceil(reach * total / BLOCK))
-    seen = (spark.read.parquet(f"{scratch}/blocks").select("curve", "block", "vector").join(asked, "vector")
-            .withColumn("block", F.explode(F.sequence(F.col("block") - side, F.col("block") + side)))
-            .select("curve", "block", "vector", "query_id"))
+        df = df.withColumn("tie", _tie(mixed))
+        return df.mapInPandas(place, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema) + ", curve int, slice int")
+
+    # k + 1 ids per point are enough for every query, also for one that is among them.
+    first = Window.partitionBy("vector").orderBy("vec_id")
+    points = (rows.select("vec_id", "vector").withColumn("n", F.dense_rank().over(first)).filter(F.col("n") <= k + 1)
+              .groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")))
+    blocks = placed(points).withColumn("part", F.pmod(F.shiftright(mixed, 20), F.lit(parts)))
+    # Near an end of the curve, the slices on its inner side make up for those that are missing.
+    middle = F.greatest(F.lit(side), F.least(F.col("slice"), F.lit(SLICES - 1 - side)))
+    asked = (placed(rows.filter("asks").select(F.col("vec_id").alias("query_id"), "vector"))
+             .withColumn("slice", F.explode(F.sequence(middle - side, middle + side)))
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
 
     def compare(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(points) and len(asked):
-            matrix = np.stack(points["vector"])
-            for query, vector in zip(asked["query_id"], asked["vector"]):
-                distance = np.sqrt(((matrix - vector) ** 2).sum(axis=1))
-                # Enough points for k ids besides the query's own, and all that tie with the last.
-                worst = np.partition(distance, min(k, len(distance) - 1))[min(k, len(distance) - 1)]
-                found = [(query, i, distance[p]) for p in np.flatnonzero(distance <= worst) for i in points["ids"].iloc[p] if i != query]
+            matrix, wanted = np.stack(points["vector"]).astype(float), np.stack(asked["vector"]).astype(float)
+            ids, last = points["ids"].to_numpy(), min(k, len(points) - 1)
+            norms = (matrix ** 2).sum(axis=1)
+            for query, vector in zip(asked["query_id"], wanted):
+                # The quick distance finds the few that may be near enough, with room for its rounding.
+                quick = norms - 2 * (matrix @ vector)
+                room = 1e-9 * (norms.max() + vector @ vector)
+                close = np.flatnonzero(~(quick > np.partition(quick, last)[last] + room))
+                distance = np.sqrt(((matrix[close] - vector) ** 2).sum(axis=1))
+                found = [(query, i, d) for p, d in zip(close, distance) for i in ids[p] if i != query]
                 out += sorted(found, key=lambda f: (f[2], f[1]))[:k]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (blocks.groupBy("curve", "block").cogroup(seen.groupBy("curve", "block"))
+    group = ["curve", "slice", "part"]
+    return (blocks.groupBy(*group).cogroup(asked.groupBy(*group))
             .applyInPandas(compare, "query_id long, vec_id long, score double")
             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
