@@ -72,6 +72,21 @@ def with_arrival_window(activity: DataFrame, size: int = WINDOW_SECONDS,
     return activity.withColumn("window_start", floor_to(arrival_col, size))
 
 
+def category_counts(activity: DataFrame, keys: Sequence[str] = ("ip", "window_start")) -> DataFrame:
+    """Rows, rows with an ip, clicks and views per group and category: partial counts that add up."""
+    return activity.groupBy(*keys, "category_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("ip").alias("events"),
+        F.count_if(F.col("type") == "click").alias("clicks"),
+        F.count_if(F.col("type") == "view").alias("views"))
+
+
+def merge_category_counts(per_category: DataFrame, keys: Sequence[str] = ("ip", "window_start")) -> DataFrame:
+    """Counts per group from one row per group and category."""
+    sums = [F.sum(n).alias(n) for n in ("rows", "events", "clicks", "views")]
+    return per_category.groupBy(*keys).agg(*sums, F.count("category_id").alias("categories"))
+
+
 def activity_counts(activity: DataFrame, keys: Sequence[str] = ("ip", "window_start"),
                     distinct: str = "exact", rsd: float = 0.05) -> DataFrame:
     """Per group: ``rows``, ``events`` (rows with an ip), ``clicks``, ``views`` (type exactly 'click',
@@ -84,17 +99,7 @@ def activity_counts(activity: DataFrame, keys: Sequence[str] = ("ip", "window_st
         # Count per (group, category) first, then per group: two plain aggregations that
         # both combine per task, instead of the row-doubling plan of a mixed distinct
         # aggregate. A hot address adds one row per category to the second shuffle.
-        per_cat = activity.groupBy(*keys, "category_id").agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.count("ip").alias("_events"),
-            F.count_if(F.col("type") == "click").alias("_clicks"),
-            F.count_if(F.col("type") == "view").alias("_views"))
-        return per_cat.groupBy(*keys).agg(
-            F.sum("_rows").alias("rows"),
-            F.sum("_events").alias("events"),
-            F.sum("_clicks").alias("clicks"),
-            F.sum("_views").alias("views"),
-            F.count("category_id").alias("categories"))
+        return merge_category_counts(category_counts(activity, keys), keys)
     if distinct == "approx":
         cats = F.approx_count_distinct("category_id", rsd)
     elif distinct == "set":
@@ -154,23 +159,6 @@ def minute_summary(activity: DataFrame, distinct: str = "exact", integer_ratio:
         "ip", "window_start", "events", "clicks", "views", "categories", "problem")
 
 
-def detect_event_time(messages: DataFrame, now: int | None = None, distinct: str = "exact",
-                      id_mode: str = "stable", max_epoch: int | None = None, **rules) -> DataFrame:
-    """Event-time detector over topic messages: lenient decode, one-minute windows of
-    ``unix_time``, real ratio, alerts with ``ts`` in epoch seconds."""
-    activity = with_event_window(lenient_activity(messages), max_epoch=max_epoch)
-    summary = minute_summary(activity, distinct=distinct, **rules)
-    return alert_rows(keep_flagged(summary), now, "s", id_mode)
-
-
-def detect_arrival_time(messages: DataFrame, now_ms: int | None = None, **rules) -> DataFrame:
-    """Arrival-time detector: strict decode, one-minute windows of arrival time, exact
-    distinct categories, integer ratio, alerts with ``ts`` in epoch milliseconds."""
-    activity = with_arrival_window(strict_activity(messages))
-    summary = minute_summary(activity, integer_ratio=True, **rules)
-    return alert_rows(keep_flagged(summary), now_ms, "ms", "stable")
-
-
 def event_lists(activity: DataFrame) -> DataFrame:
     """Per (ip, window_start): every event as ``(unix_time, type, category_id)`` in one
     sorted list, duplicates kept. The list is the result, so each group's events travel

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to, hour_start, utc_day
-from clickflow.functions.messages import (decode_lenient, decode_rejects,
-                                          decode_strict, decode_with_status)
+from clickflow.functions.messages import (decode_lenient, decode_rejects, decode_strict,
+                                          decode_with_status, payload_text)
 from clickflow.operators import alerts, detect
 from clickflow.sources.tables import read_table
-from clickflow.sources.topics import encode_records, lines_to_messages
+from clickflow.sources.topics import deliver, encode_records, lines_to_messages
 
 ID_COLUMNS = ["topic", "partition", "offset"]
 DECODED_COLUMNS = ["topic", "partition", "offset", "ip", "type", "unix_time", "category_id"]
@@ -59,10 +59,11 @@ def activity_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_rejects(_text(spark, data_dir, None)).select(*ID_COLUMNS, "raw", "reason")
 
 
-def activity_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole records of the detector topic re-serialised as JSON message values."""
+def activity_to_topic(spark: SparkSession, data_dir: str, publish=None) -> DataFrame:
+    """Whole records of the detector topic re-serialised as JSON message values, stored as a
+    table of messages and sent on by ``publish`` (see ``topic_writer``)."""
     records = decode_strict(_text(spark, data_dir, detect.DETECTOR_TOPIC))
-    return encode_records(records).select(*ID_COLUMNS, "key", "value")
+    return deliver(encode_records(records).select(*ID_COLUMNS, "key", "value"), "activity-topic", publish)
 
 
 def activity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +110,10 @@ def _event_alerts(spark: SparkSession, data_dir: str, distinct: str = "exact",
     return with_now.select("ip", "problem", "ts", ident.alias("id"), "window_start")
 
 
-def bot_alerts_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time alerts: one row per flagged (address, one-minute window)."""
-    return _event_alerts(spark, data_dir)
+def bot_alerts_event_time(spark: SparkSession, data_dir: str, append=None) -> DataFrame:
+    """Event-time alerts: one row per flagged (address, one-minute window), written to an alert
+    table and by ``append`` to a keyed store (see ``cassandra_writer``)."""
+    return deliver(_event_alerts(spark, data_dir), "event-alerts", append)
 
 
 def bot_alerts_approx_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,13 +225,14 @@ def arrival_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.minute_summary(_arrival_windows(spark, data_dir), integer_ratio=True)
 
 
-def bot_alerts_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrival-time alerts; ``ts`` is the detection time in epoch milliseconds."""
+def bot_alerts_arrival_time(spark: SparkSession, data_dir: str, append=None) -> DataFrame:
+    """Arrival-time alerts, written to an alert table and by ``append`` to a keyed store; ``ts`` is
+    the detection time in epoch milliseconds."""
     msgs = messages(spark, data_dir)
     activity = detect.with_arrival_window(detect.strict_activity(msgs))
     flagged = detect.keep_flagged(detect.minute_summary(activity, integer_ratio=True))
-    return _with_now(detect.alert_rows(flagged, 0, "ms"), msgs, "ms").select(
-        "ip", "problem", "ts", "id", "window_start")
+    found = _with_now(detect.alert_rows(flagged, 0, "ms"), msgs, "ms")
+    return deliver(found.select("ip", "problem", "ts", "id", "window_start"), "arrival-alerts", append)
 
 
 def probe_records_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,21 +245,17 @@ def probe_records_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- feed files ---------------------------------------------------------------------------
 
-def feed_line_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed line as one message with a NULL key and the line's UTF-8 bytes (batch)."""
-    return lines_to_messages(read_table(spark, data_dir, "feed_lines"))
-
-
-def feed_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time alerts from tailed feed lines taken as topic messages."""
-    lines = read_table(spark, data_dir, "feed_lines")
-    text = lines.select(F.col("value").alias("text"))
+def feed_file_alerts(spark: SparkSession, data_dir: str, publish=None, append=None) -> DataFrame:
+    """Publish tailed feed lines as topic messages, in line order, and write the event-time alerts
+    that these messages raise."""
+    lines = lines_to_messages(read_table(spark, data_dir, "feed_lines"))
+    text = deliver(lines.orderBy("file", "line_no"), "feed-topic", publish).select(payload_text("value").alias("text"))
     activity = detect.with_event_window(decode_lenient(text))
     flagged = detect.keep_flagged(detect.minute_summary(activity))
     # The feed has no arrival time; its newest plausible event time stands in for now.
     now = decode_lenient(text).agg(F.max(F.when(F.col("unix_time") < MILLIS_THRESHOLD, F.col("unix_time")))).scalar()
-    return detect.alert_rows(flagged, 0, "s").withColumn("ts", now).select(
-        "ip", "problem", "ts", "id", "window_start")
+    found = detect.alert_rows(flagged, 0, "s").withColumn("ts", now)
+    return deliver(found.select("ip", "problem", "ts", "id", "window_start"), "feed-alerts", append)
 
 
 # --- alert table --------------------------------------------------------------------------
@@ -266,9 +265,10 @@ def alert_store_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.normalize_store(read_table(spark, data_dir, "alert_store"))
 
 
-def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert table after merging new event-time alerts by id."""
-    return alerts.upsert_alerts(read_table(spark, data_dir, "alert_store"), _event_alerts(spark, data_dir))
+def alert_upsert(spark: SparkSession, data_dir: str, write=None) -> DataFrame:
+    """Merge new event-time alerts into the alert table by id, and write the merged table."""
+    merged = alerts.upsert_alerts(read_table(spark, data_dir, "alert_store"), _event_alerts(spark, data_dir))
+    return deliver(merged, "alert-table", write)
 
 
 def alert_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time
-from clickflow.operators import detect
 from clickflow.runtime import run_dir
 from clickflow.sources.tables import read_table, read_table_stream
 from clickflow.sources.topics import read_batches
@@ -45,7 +43,9 @@ def run_arrival_alerts(spark: SparkSession, source_dir: str, sink: str, checkpoi
     stream = read_table_stream(spark, source_dir, "activity_messages")
     query = runners.arrival_time_alert_stream(stream, sink, checkpoint, now_ms=now_ms)
     query.awaitTermination()
-    return _read_sink(spark, sink, ALERT_SCHEMA)
+    if not _exists(spark, sink):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return runners.arrival_alerts(spark, sink, now_ms)
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
@@ -173,36 +173,3 @@ def feed_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     query = runners.lines_to_topic_stream(read_table_stream(spark, data_dir, "feed_lines"), sink, checkpoint)
     query.awaitTermination()
     return _read_sink(spark, sink, FEED_MESSAGE_SCHEMA)
-
-
-def late_event_drops(spark: SparkSession, data_dir: str, delay: int = 60, trigger: int = 5,
-                     window: int = 60) -> DataFrame:
-    """Activity events that a one-minute event-time watermark discards when the topic is
-    read as a stream in arrival order.
-
-    Micro-batches are the ``trigger``-second spans of arrival time. The watermark in force
-    for a batch is the latest event time of all earlier batches minus ``delay``; an event
-    is dropped when its window ends at or before it. Millisecond epochs are left out
-    first, as the event-time stream does. The running maximum is taken over one row per
-    micro-batch, in hour blocks, so only one row per hour of arrivals meets in one task."""
-    activity = detect.lenient_activity(read_table(spark, data_dir, "activity_messages"))
-    activity = activity.filter(F.col("unix_time") < MILLIS_THRESHOLD).withColumn(
-        "event_time", epoch_to_time("unix_time")).filter(F.col("event_time").isNotNull())
-    batch = F.floor(F.unix_micros("timestamp") / F.lit(trigger * 1_000_000))
-    activity = activity.withColumn("batch", batch)
-    # Running maximum of event time over earlier batches, in two levels: within an hour
-    # of batches (a window per hour), and over earlier hours (one row per hour).
-    per_batch = activity.groupBy("batch").agg(F.max("event_time").alias("_max_event")) \
-        .withColumn("_hour", F.floor(F.col("batch") * trigger / F.lit(3600)))
-    in_hour = Window.partitionBy("_hour").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    per_hour = per_batch.groupBy("_hour").agg(F.max("_max_event").alias("_hour_max"))
-    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = per_hour.select("_hour", F.max("_hour_max").over(earlier_hours).alias("_before_hour"))
-    marks = per_batch.join(hours, "_hour").select(
-        "batch", (F.greatest(F.max("_max_event").over(in_hour), F.col("_before_hour"))
-                  - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark"))
-    window_end = epoch_to_time(F.col("unix_time") - F.pmod("unix_time", F.lit(window)) + window)
-    joined = activity.join(marks, "batch")
-    return joined.filter(window_end <= F.col("watermark")).select(
-        "topic", "partition", "offset", "timestamp", "ip", "type", "unix_time", "category_id",
-        (window_end - F.expr(f"INTERVAL {window} SECONDS")).alias("window_start"), "watermark")

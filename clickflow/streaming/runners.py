@@ -10,12 +10,12 @@ default to ``availableNow`` (drain what is there, then stop); pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to
-from clickflow.functions.messages import decode_lenient, decode_strict, decode_with_status
+from clickflow.functions.messages import decode_with_status
 from clickflow.operators import detect
 from clickflow.sources.topics import batch_writer, lines_to_messages
 
@@ -23,11 +23,9 @@ WINDOW = "1 minute"
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append",
-           processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(batch_writer(sink))
+           processing_time: str | None = None, write=None) -> StreamingQuery:
+    writer = (df.writeStream.outputMode(mode).foreachBatch(write or batch_writer(sink))
                 .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     else:
@@ -43,44 +41,60 @@ def _window_alerts(counts: DataFrame, now: int | None, ts_unit: str, integer_rat
 
 def event_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: str,
                             now: int | None = None, delay: str = "1 minute",
-                            max_epoch: int = MILLIS_THRESHOLD,
+                            max_lead: int = 60, append=None,
                             processing_time: str | None = None, size: str = WINDOW,
                             slide: str | None = None, distinct: str = "set") -> StreamingQuery:
     """Event-time detector on a stream: lenient decode, watermark ``delay`` on event time,
     one-minute tumbling windows per address, each closed window's alerts appended once.
 
-    Times at or above ``max_epoch`` (milliseconds sent as seconds) are left out before the
-    watermark: one such value would move the watermark centuries ahead and make every
-    later event late. Distinct categories are counted as the size of a set, which
+    Events dated more than ``max_lead`` seconds after their arrival are left out before the
+    watermark: one such value would move the watermark ahead and make every later event late.
+    The observed metric ``event_times`` counts them. ``append``, a ``foreachBatch`` function such
+    as ``cassandra_writer``, replaces the table in ``sink``. Distinct categories are counted as the size of a set, which
     streaming state supports and which is bounded by the number of categories;
     ``distinct="approx"`` uses a HyperLogLog sketch instead. ``size`` and ``slide`` set
     the window (tumbling when ``slide`` is None)."""
     activity = detect.lenient_activity(message_stream)
-    activity = activity.filter(F.col("unix_time") < max_epoch).withColumn(
+    ahead = F.col("unix_time") > F.unix_seconds("timestamp") + max_lead
+    activity = activity.observe("event_times", F.count_if(ahead).alias("ahead")).filter(~ahead).withColumn(
         "event_time", epoch_to_time("unix_time")).filter(F.col("event_time").isNotNull())
     window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     counts = detect.activity_counts(
         activity.withWatermark("event_time", delay).withColumn("w", window),
         keys=("w", "ip"), distinct=distinct)
     alerts = _window_alerts(counts, now, "s", integer_ratio=False)
-    return _start(alerts, sink, checkpoint, "append", processing_time)
-
-
-def arrival_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: str,
-                              now_ms: int | None = None,
-                              processing_time: str | None = None,
-                              arrival_col: str = "timestamp", size: str = WINDOW) -> StreamingQuery:
-    """Arrival-time detector on a stream: strict decode, one-minute windows of the arrival
-    timestamp with a zero watermark delay (arrival times only grow, so nothing is late),
-    integer ratio, alerts appended once per closed minute. ``arrival_col`` names the
-    arrival time (the topic's log-append time by default)."""
-    keep = ("topic", "partition", "offset", arrival_col)
-    activity = decode_strict(detect.message_text(message_stream, keep=tuple(dict.fromkeys(keep))))
-    counts = detect.activity_counts(
-        activity.withWatermark(arrival_col, "0 seconds").withColumn("w", F.window(arrival_col, size)),
-        keys=("w", "ip"), distinct="set")
-    alerts = _window_alerts(counts, now_ms, "ms", integer_ratio=True)
-    return _start(alerts, sink, checkpoint, "append", processing_time)
+    return _start(alerts, sink, checkpoint, "append", processing_time, append)
+
+
+def arrival_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: str, now_ms: int | None = None,
+                              append=None, processing_time: str | None = None) -> StreamingQuery:
+    """Arrival-time detector on a stream: strict decode, one-minute windows of the arrival time and
+    integer ratio.
+
+    Each micro-batch writes its counts to ``sink``, and :func:`arrival_alerts` judges their sums.
+    So a minute that comes in several batches, as from a slow topic partition, still counts whole.
+    ``append``, a ``foreachBatch`` function such as ``cassandra_writer``, gets the current alerts
+    after each batch; a keyed store overwrites those it has."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        activity = detect.with_arrival_window(detect.strict_activity(batch))
+        detect.category_counts(activity).write.mode("overwrite").parquet(f"{sink}/counts/batch={batch_id}")
+        batch.agg(F.max("timestamp").alias("latest")).write.mode("overwrite").parquet(f"{sink}/arrivals/batch={batch_id}")
+        if append:
+            append(arrival_alerts(batch.sparkSession, sink, now_ms), batch_id)
+
+    writer = message_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def arrival_alerts(spark: SparkSession, sink: str, now_ms: int | None = None) -> DataFrame:
+    """Alerts of all minutes that ended by the latest arrival, from the counts in ``sink``."""
+    latest = spark.read.parquet(f"{sink}/arrivals").agg(F.max("latest")).scalar()
+    counts = spark.read.parquet(f"{sink}/counts").filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= latest)
+    per_category = counts.groupBy("ip", "window_start", "category_id").agg(
+        *[F.sum(n).alias(n) for n in ("rows", "events", "clicks", "views")])
+    judged = detect.classify_activity(detect.merge_category_counts(per_category), integer_ratio=True)
+    return detect.alert_rows(detect.keep_flagged(judged), now_ms, "ms", "stable")
 
 
 def activity_ingest_stream(message_stream: DataFrame, sink: str, checkpoint: str,
@@ -159,18 +173,10 @@ def probe_counter_stream(message_stream: DataFrame, sink: str, checkpoint: str,
     return _start(counts, sink, checkpoint, "complete", processing_time)
 
 
-def lines_to_topic_stream(line_stream: DataFrame, sink: str, checkpoint: str,
+def lines_to_topic_stream(line_stream: DataFrame, sink: str, checkpoint: str, publish=None,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Publish each new feed line as a message (NULL key, the line's UTF-8 bytes). The
+    """Publish each new feed line as a message (NULL key, the line's bytes), in
+    line order, to a table of messages in ``sink`` or by ``publish`` (see ``topic_writer``). The
     checkpoint records which lines were published, so a restart resumes after them."""
-    return _start(lines_to_messages(line_stream), sink, checkpoint, "append", processing_time)
-
-
-def strict_records(message_stream: DataFrame) -> DataFrame:
-    """Whole records of a message stream (for custom sinks)."""
-    return decode_strict(detect.message_text(message_stream))
-
-
-def lenient_records(message_stream: DataFrame) -> DataFrame:
-    """Leniently decoded records of a message stream."""
-    return decode_lenient(detect.message_text(message_stream))
+    return _start(lines_to_messages(line_stream), sink, checkpoint, "append", processing_time,
+                  publish or batch_writer(sink, order=("file", "line_no")))

@@ -60,7 +60,7 @@ def test_event_time_stream_emits_closed_windows_once(spark, small_dir):
     assert alert_rows(got) == alert_rows(closed)
 
 
-def _write_batch(folder, name, rows, mtime):
+def _write_batch(folder, name, rows, mtime, arrival):
     """One parquet file of topic messages (made-up clicks) with a chosen modification time."""
     import datetime as dt
 
@@ -75,7 +75,7 @@ def _write_batch(folder, name, rows, mtime):
         "topic": ["web-activity"] * n,
         "partition": pa.array([0] * n, pa.int32()),
         "offset": pa.array(list(range(n)), pa.int64()),
-        "timestamp": pa.array([dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)] * n, pa.timestamp("us", tz="UTC")),
+        "timestamp": pa.array([dt.datetime.fromtimestamp(arrival, dt.timezone.utc)] * n, pa.timestamp("us", tz="UTC")),
         "timestampType": pa.array([0] * n, pa.int32()),
     })
     path = os.path.join(folder, name)
@@ -83,22 +83,48 @@ def _write_batch(folder, name, rows, mtime):
     os.utime(path, (mtime, mtime))
 
 
-def test_watermark_drops_lag_one_batch(spark):
+def _drain(spark, batches, start, arrivals=None):
+    """Run a detector with one micro-batch for each list of (epoch second, category)."""
     from clickflow.schemas import ACTIVITY_MESSAGES
-    base = tempfile.mkdtemp(prefix="watermark-")
-    source = os.path.join(base, "source")
+    base = tempfile.mkdtemp(prefix="batches-")
+    source, sink = os.path.join(base, "source"), os.path.join(base, "alerts")
     os.makedirs(source)
-    # Window [600, 660) gets five categories by the third batch; the sixth (at 630)
-    # arrives after the watermark has passed the window and is dropped.
-    batches = [[(600, 1), (601, 2), (602, 3), (610, 4)], [(900, 1)], [(620, 5)], [(630, 6)], [(905, 1)]]
     for i, rows in enumerate(batches):
-        _write_batch(source, f"b{i}.parquet", rows, 1_700_000_000 + 10 * i)
+        _write_batch(source, f"b{i}.parquet", rows, 1_700_000_000 + 10 * i, arrivals[i] if arrivals else 1_735_689_600)
     stream = spark.readStream.schema(ACTIVITY_MESSAGES).option("maxFilesPerTrigger", 1).parquet(source)
-    sink, checkpoint = os.path.join(base, "alerts"), os.path.join(base, "checkpoint")
-    runners.event_time_alert_stream(stream, sink, checkpoint, now=1).awaitTermination()
+    start(stream, sink, os.path.join(base, "checkpoint")).awaitTermination()
+    return sink
+
+
+def test_event_from_the_future_does_not_silence_the_detector(spark):
+    attack = [(1000 + c, c) for c in range(8)]
+    sink = _drain(spark, [[(60_000_000_000, 1), (900, 1)], [(901, 1)], attack, [(5000, 1)], [(5001, 1)]],
+                  lambda *a: runners.event_time_alert_stream(*a, now=1))
     got = {(r.s, r.problem) for r in spark.read.parquet(sink).select(
         F.unix_seconds("window_start").alias("s"), "problem").collect()}
-    assert got == {(600, "Suspiciuos view/clicks ratio")}
+    assert (960, "Frequent category switch") in got
+
+
+def test_minute_from_a_slow_partition_counts_whole(spark):
+    sent = []
+    sink = _drain(spark, [[(1, 1), (1, 2), (1, 3)], [(1, 1)], [(1, 4), (1, 5), (1, 6)]],
+                  lambda *a: runners.arrival_time_alert_stream(*a, now_ms=1, append=lambda b, i: sent.append(b.count())),
+                  arrivals=[600, 900, 610])
+    got = {(r.s, r.problem) for r in runners.arrival_alerts(spark, sink, 1).select(
+        F.unix_seconds("window_start").alias("s"), "problem").collect()}
+    assert got == {(600, "Frequent category switch")}
+    assert sent == [0, 0, 1]
+
+
+def test_jobs_write_what_they_return(spark, small_dir):
+    for job in (activity.activity_to_topic, activity.bot_alerts_event_time, activity.bot_alerts_arrival_time,
+                activity.alert_upsert):
+        sent = []
+        got = job(spark, small_dir, lambda batch, _: sent.append(batch.count()))
+        assert got.inputFiles() and sent == [got.count()] and sent[0] > 0
+    sent = []
+    activity.feed_file_alerts(spark, small_dir, lambda batch, _: sent.append(batch.count()))
+    assert sent == [read_table(spark, small_dir, "feed_lines").count()]
 
 
 def test_feed_publishing_resumes_without_repeats(spark, small_dir):
@@ -114,20 +140,3 @@ def test_feed_publishing_resumes_without_repeats(spark, small_dir):
     assert published.count() == lines.count()
     expected = lines.select("file", "line_no", F.encode("value", "UTF-8").alias("value"))
     assert published.exceptAll(expected).count() == 0 and expected.exceptAll(published).count() == 0
-
-
-def test_watermark_drops_match_a_single_running_maximum(spark, small_dir):
-    from pyspark.sql import Window
-
-    from clickflow.functions.columns import epoch_to_time
-    got = streams.late_event_drops(spark, small_dir).select("topic", "partition", "offset")
-    a = detect.lenient_activity(read_table(spark, small_dir, "activity_messages"))
-    a = a.filter(F.col("unix_time") < 10**11).withColumn("event_time", epoch_to_time("unix_time"))
-    a = a.filter(F.col("event_time").isNotNull()).withColumn(
-        "batch", F.floor(F.unix_micros("timestamp") / F.lit(5_000_000)))
-    per_batch = a.groupBy("batch").agg(F.max("event_time").alias("m"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", (F.max("m").over(earlier) - F.expr("INTERVAL 60 SECONDS")).alias("wm"))
-    window_end = epoch_to_time(F.col("unix_time") - F.pmod("unix_time", F.lit(60)) + 60)
-    expected = a.join(marks, "batch").filter(window_end <= F.col("wm")).select("topic", "partition", "offset")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
