@@ -3,24 +3,30 @@
 The model is an interpolated Kneser-Ney bigram model with the modified discounts (one each for
 counts of one, two, and three or more). Half of the trusted documents give the counts. The other
 half, which the model has not seen, gives each language its threshold: a high quantile of their
-perplexity. Counts of word pairs stay in a table, sharded by pair; the pairs of all documents
-are joined with it. Only the vocabulary, of a fixed size, is held by every task.
+perplexity. All words and pairs of words stay in tables, sharded by hash, that the documents are
+joined with. Tasks hold a fixed number of the most frequent ones, and a filter of fixed size that
+knows most of what the model has not seen, so that only the rest is moved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import split_words
+from clickflow.llm.sketch import cells_of, count_all, level
+from clickflow.llm.words import split_words, word_hashes
 
-#: Most frequent words that the model tells apart; all others are one class, "rare words". Pairs of
-#: frequent words are what the join with the counts moves: about one for every six words of text.
-VOCABULARY = 1_000
+#: Most frequent words or terms that every task holds; all others are joined.
+HELD = 300_000
+#: Cells of the filter, as a power of two.
+FILTER_BITS = 25
+#: Texts whose words a task holds at once.
+TEXTS = 1_000
 #: Words of average text that each document is mixed with, as short texts say little.
 PRIOR_WORDS = 20
 
@@ -36,90 +42,117 @@ def _by_count(count: str, values: list[float]):
     return F.when(F.col(count) == 0, 0.0).when(F.col(count) == 1, values[0]).when(F.col(count) == 2, values[1]).otherwise(values[2])
 
 
-def _ids(text: str | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter((vocabulary.get(w, 0) for w in split_words(text)), np.int64)
+def _words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, the text of each, and whether the next word follows in it."""
+    words = [split_words(t) for t in texts]
+    row = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    hashes = word_hashes(list(chain.from_iterable(words))).view(np.int64) if len(row) else np.empty(0, np.int64)
+    return hashes, row, np.append(row[1:] == row[:-1], False)[:len(row)]
+
+
+def _least_held(table: DataFrame, held: int) -> int:
+    """The least count ``n`` that at most ``held`` rows of the table reach."""
+    counts = table.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    fits = [r.n for r, rows in zip(counts, np.cumsum([r["count"] for r in counts])) if rows <= held]
+    return fits[-1] if fits else 1 << 62
+
+
+def _joined(rows: DataFrame, table: DataFrame, key: str, least: int) -> DataFrame:
+    """Inner join that moves only rows whose key has a count below ``least`` in the table."""
+    common = F.broadcast(table.filter(F.col("n") >= least).drop("n"))
+    rest = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(table.filter(F.col("n") < least).drop("n"), key)
+    return rows.join(common, key).unionByName(rest)
 
 
 class Model:
-    """The fitted model: a vocabulary, three numbers a word, and the table of pair counts."""
+    """The fitted model: ``terms``, a table of what each known word and pair adds to the log
+    probability of a text over that of unknown words, and ``unknown``, the cost of one of those."""
 
-    def __init__(self, texts: DataFrame, scratch: str, size: int = VOCABULARY):
+    def __init__(self, texts: DataFrame, scratch: str, held: int = HELD):
         spark = texts.sparkSession
-        word = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
-        counts = texts.select(word).filter("word != ''").groupBy("word").count()
-        counts.write.parquet(f"{scratch}/words")
-        counts = spark.read.parquet(f"{scratch}/words")
-        common = counts.orderBy(F.desc("count"), "word").limit(size).collect()
-        self.vocabulary = {r.word.encode("utf-8", "surrogatepass"): i for i, r in enumerate(common, 1)}
-        self.rare_words = max(1, counts.count() - len(common))
-        self.width = len(common) + 1
-        held, width = spark.sparkContext.broadcast(self.vocabulary), self.width
 
         def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                ids = [_ids(t, held.value) for t in batch["text"]]
-                found, n = np.unique(np.concatenate([i[:-1] * width + i[1:] for i in ids]), return_counts=True)
-                yield pd.DataFrame({"pair": found, "n": n})
-
-        (texts.select("text").mapInPandas(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-         .withColumns({"before": F.expr(f"pair div {width}"), "word": F.col("pair") % width}).write.parquet(f"{scratch}/pairs"))
+                found = []
+                for start in range(0, len(batch), TEXTS):
+                    word, _, follows = _words(batch["text"][start:start + TEXTS])
+                    found.append(np.stack([word[:-1], word[1:]])[:, follows[:-1]])
+                before, word = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+                _, first, n = np.unique(before << 1 ^ word, return_index=True, return_counts=True)
+                yield pd.DataFrame({"before": before[first], "word": word[first], "n": n})
+
+        (texts.select("text").mapInPandas(pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+         .write.parquet(f"{scratch}/pairs"))
         table = spark.read.parquet(f"{scratch}/pairs")
         cut = discounts(dict(table.filter("n < 5").groupBy("n").count().collect()))
-        after = table.groupBy("before").agg(F.sum("n").alias("total"), F.sum(_by_count("n", cut)).alias("cut"))
-        preceded = table.groupBy("word").agg(F.count("*").alias("n"))
-        low_cut = discounts(dict(preceded.filter("n < 5").groupBy("n").count().collect()))
-        preceded = preceded.withColumn("cut", _by_count("n", low_cut))
-
-        # Arrays over the vocabulary: the lower order, and the weight that each context leaves to it.
-        n, low = np.zeros(width), np.zeros(width)
-        for r in preceded.collect():
-            n[r.word], low[r.word] = r.n, r.cut
-        kinds = max(n.sum(), 1)
-        self.alone = np.maximum(n - low, 0) / kinds + max(low.sum(), 1) / kinds / width
-        self.left = np.ones(width)
-        for r in after.collect():
-            self.left[r.before] = r.cut / r.total
-        # What a pair that was seen gains over the lower order; pairs with rare words are held as arrays.
-        lower = spark.createDataFrame(pd.DataFrame({"word": range(width), "alone": self.alone}))
+        after = table.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("n"), F.sum(_by_count("n", cut)).alias("cut"))
+        preceded = table.groupBy("word").agg(F.count("*").alias("kinds"))
+        after.join(preceded, "word", "full").fillna(0, ["n", "kinds"]).write.parquet(f"{scratch}/words")
+        words = spark.read.parquet(f"{scratch}/words")
+        low_cut = discounts(dict(words.filter("kinds between 1 and 4").groupBy("kinds").count().collect()))
+        low = _by_count("kinds", low_cut)
+        total = words.agg(F.count("*").alias("words"), F.sum("kinds").alias("kinds"), F.sum(low).alias("cut")).first()
+        kinds = max(total.kinds or 0, 1)
+        # The lower order: what its discounts leave is shared by all words, unknown ones as one more.
+        unknown = max(total.cut or 0, 1) / kinds / (total.words + 1)
+        self.unknown = -float(np.log(unknown))
+        alone = F.greatest(F.col("kinds") - low, F.lit(0.0)) / kinds + unknown
+        words = words.select("word", "n", "cut", alone.alias("alone"), F.coalesce(F.try_divide("cut", "n"), F.lit(1.0)).alias("left"))
+
+        # What a pair that was seen gains over the lower order.
+        least = _least_held(words, held)
+        gains = _joined(table, words.select(F.col("word").alias("before"), "n", "cut"), "before", least)
+        gains = _joined(gains, words.select("word", "n", "alone"), "word", least)
         gain = F.log1p((F.col("n") - _by_count("n", cut)) / (F.col("cut") * F.col("alone")))
-        gains = table.join(after, "before").join(lower, "word").select("pair", "before", "word", gain.alias("gain"))
-        self.after_rare, self.before_rare = np.zeros(width), np.zeros(width)
-        for r in gains.filter("before = 0 or word = 0").collect():
-            if r.before == 0:
-                self.after_rare[r.word] = r.gain
-            else:
-                self.before_rare[r.before] = r.gain
-        gains.filter("before > 0 and word > 0").select("pair", "gain").write.parquet(f"{scratch}/gains")
-        self.gains = spark.read.parquet(f"{scratch}/gains")
-
-    def score(self, docs: DataFrame, scratch: str) -> DataFrame:
-        """Words and total negative log probability of every row of ``docs`` (key, text), by key."""
-        spark = docs.sparkSession
-        held = spark.sparkContext.broadcast((self.vocabulary, np.log(self.alone), np.log(self.left), self.after_rare, self.before_rare))
-        width, rare = self.width, np.log(self.rare_words)
+        single = F.log(F.col("alone") / unknown)
+
+        def term(key: Column, value: Column) -> list[Column]:
+            return [key.alias("term"), value.cast("float").alias("value"), "n"]
 
-        def lower_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            vocabulary, alone, left, after_rare, before_rare = held.value
+        # A word that another one follows also brings the weight that it leaves to the lower order.
+        (gains.select(*term(F.shiftleft("before", 1).bitwiseXOR(F.col("word")), gain))
+         .unionByName(words.select(*term(F.col("word"), single + F.log("left"))))
+         .unionByName(words.select(*term(F.bitwise_not("word"), single))).write.parquet(f"{scratch}/terms"))
+        self.terms = spark.read.parquet(f"{scratch}/terms")
+        self.least = _least_held(self.terms, held)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Words and total negative log probability of every row of ``docs`` (key, text), by key."""
+        spark, unknown = docs.sparkSession, self.unknown
+        common = self.terms.filter(F.col("n") >= self.least).select("term", "value").toPandas().sort_values("term")
+        rare = self.terms.filter(F.col("n") < self.least).select("term", "value")
+        # Each term counts twice, as a sketch does not tell one from none.
+        sketch = count_all(rare.select("term"), lambda b: iter([np.repeat(b["term"].to_numpy().view(np.uint64), 2)]), 1, FILTER_BITS)
+        seen = np.packbits(sketch.levels[0] >= level(2))
+        held = spark.sparkContext.broadcast((common["term"].to_numpy(), common["value"].to_numpy(), seen))
+
+        def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            terms, values, seen = held.value
             for batch in batches:
-                out = []
-                for text in batch["text"]:
-                    ids = _ids(text, vocabulary)
-                    before, word = ids[:-1], ids[1:]
-                    cost = rare * (ids == 0).sum() - alone[ids].sum() - left[before].sum()
-                    cost -= after_rare[word[before == 0]].sum() + before_rare[before[(word == 0) & (before > 0)]].sum()
-                    pairs, n = np.unique((before * width + word)[(before > 0) & (word > 0)], return_counts=True)
-                    out.append((len(ids), float(cost), pairs, n))
-                yield pd.DataFrame(out, columns=["words", "cost", "pairs", "n"]).assign(key=batch["key"])
-
-        (docs.select("key", "text").mapInPandas(lower_order, "key long, words long, cost double, pairs array<long>, n array<int>")
-         .write.parquet(f"{scratch}/documents"))
-        rows = spark.read.parquet(f"{scratch}/documents")
-        seen = (rows.select("key", F.explode(F.arrays_zip("pairs", "n")).alias("p")).select("key", F.col("p.pairs").alias("pair"), "p.n")
-                .join(self.gains, "pair").groupBy("key").agg(F.sum(F.col("gain") * F.col("n")).alias("gain")))
+                for start in range(0, len(batch), TEXTS):
+                    part = batch[start:start + TEXTS]
+                    word, row, follows = _words(part["text"])
+                    term = np.concatenate([np.where(follows, word, ~word), (word[:-1] << 1 ^ word[1:])[follows[:-1]]])
+                    at = np.concatenate([row, row[follows]])
+                    place = np.searchsorted(terms, term)
+                    known = np.append(terms, 0)[place] == term
+                    known &= place < len(terms)
+                    gain = np.bincount(at[known], values[place[known]], len(part))
+                    words, key = np.bincount(row, minlength=len(part)), part["key"].to_numpy()
+                    # One row for the text, whose term is any that spreads, and one for each term to be joined.
+                    yield pd.DataFrame({"key": key, "term": key, "n": words, "cost": words * unknown - gain})
+                    cell = cells_of(term.view(np.uint64), 0, 1 << FILTER_BITS)
+                    asked = ~known & (seen[cell >> 3] >> (7 - (cell & 7)) & 1 == 1)
+                    rest = pd.DataFrame({"key": key[at[asked]], "term": term[asked]})
+                    yield rest.groupby(["key", "term"], sort=False).size().rename("n").reset_index().assign(cost=None)
+
+        asked = docs.select("key", "text").mapInPandas(look_up, "key long, term long, n int, cost double")
+        own = F.col("cost").isNotNull()
         # Repeated rows have one key; each of them has brought the same costs and gains.
-        costs = rows.groupBy("key").agg(F.count("*").alias("copies"), F.first("words").alias("words"), F.first("cost").alias("cost"))
-        return costs.join(seen, "key", "left").select(
-            "key", "words", (F.col("cost") - F.coalesce(F.col("gain") / F.col("copies"), F.lit(0.0))).alias("cost"))
+        copies = F.count("cost")
+        return (asked.join(rare, "term", "left").groupBy("key")
+                .agg((F.sum(F.when(own, F.col("n")).otherwise(0)) / copies).cast("long").alias("words"),
+                     (F.sum(F.when(own, F.col("cost")).otherwise(-F.col("n") * F.coalesce("value", F.lit(0.0)))) / copies).alias("cost")))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: str, quantile: float = 0.995, slack: float = 1.05) -> DataFrame:
@@ -135,7 +168,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: str, quantile: f
     rows = docs.select("doc_id", "lang", F.xxhash64("doc_id", "text").alias("key"), "text")
     good = trusted.select("doc_id").distinct().withColumn("fits", F.xxhash64(F.lit("fit"), "doc_id") % 2 == 0)
     model = Model(rows.join(good.filter("fits"), "doc_id").filter("text is not null").select("text"), f"{scratch}/model")
-    model.score(rows, f"{scratch}/scores").write.parquet(f"{scratch}/costs")
+    model.score(rows).write.parquet(f"{scratch}/costs")
     scores = rows.drop("text").join(spark.read.parquet(f"{scratch}/costs"), "key")
     unseen = scores.join(good.filter("not fits"), "doc_id").filter("words > 0")
     average = unseen.groupBy("lang").agg(F.sum("cost").alias("c"), F.sum("words").alias("w")).collect()

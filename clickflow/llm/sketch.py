@@ -33,10 +33,11 @@ class Sketch:
 
     def estimate(self, hashes: np.ndarray) -> np.ndarray:
         """Levels that are not below those of the true counts."""
-        return np.min([cells[_cells(hashes, row, len(cells))] for row, cells in enumerate(self.levels)], axis=0)
+        return np.min([cells[cells_of(hashes, row, len(cells))] for row, cells in enumerate(self.levels)], axis=0)
 
 
-def _cells(hashes: np.ndarray, row: int, size: int) -> np.ndarray:
+def cells_of(hashes: np.ndarray, row: int, size: int) -> np.ndarray:
+    """The cell of each hash in a row of ``size`` cells."""
     return ((hashes * np.uint64(ODD[row])) >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
@@ -46,7 +47,7 @@ def count_all(df: DataFrame, hashes_of: Callable[[pd.DataFrame], Iterator[np.nda
 
     def add(counts: np.ndarray, hashes: np.ndarray) -> None:
         for row, own in enumerate(counts):
-            cells, more = np.unique(_cells(hashes, row, len(own)), return_counts=True)
+            cells, more = np.unique(cells_of(hashes, row, len(own)), return_counts=True)
             own[cells] = np.minimum(own[cells] + more, 0xFFFF)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
