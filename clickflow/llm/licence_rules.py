@@ -1,8 +1,9 @@
 """Recognise licences by their sentences.
 
-Each sentence of a text is normalised to lower-case words and looked up among known licence
-sentences. What is left of a text is a short sequence of sentence identifiers, and a licence rule
-is an ordered list of identifiers that has to occur in it, with other sentences between or not.
+Wherever a sentence may begin in a text, its words are compared with those of known licence
+sentences, whatever case, marks and line breaks are between them. What is left of a text is a short
+sequence of sentence identifiers, and a licence rule is an ordered list of identifiers that has to
+occur in it, with other sentences between or not.
 """
 
 from __future__ import annotations
@@ -57,24 +58,32 @@ RULES = [
 #: Rules that a match of the first leaves out, as their sentences are part of it.
 CONTAINS = {"BSD-3-Clause": {"BSD-2-Clause"}}
 
-#: A sentence ends at a mark before white space, an empty line, or a line before a new capital.
+#: A sentence may end at a mark before white space, an empty line, or a line before a new capital.
+#: Wrapped lines can begin with a capital too, so known sentences go on over such places.
 SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n|\n[^\w\n]*(?=[A-Z][a-z])")
-OTHER = re.compile(r"[^a-z0-9]+")
+WORD = re.compile("[A-Za-z0-9]+")
 
 
-def normalised(sentence: str) -> str:
-    return OTHER.sub(" ", sentence.lower()).strip()
+def _known(sentences: dict[str, str]) -> dict[str, list[tuple[str, re.Pattern]]]:
+    """Identifiers and patterns of the sentences by their first word, the longest first."""
+    known: dict[str, list[tuple[str, re.Pattern]]] = {}
+    for name, text in sorted(sentences.items(), key=lambda s: -len(s[1])):
+        words = WORD.findall(text.lower())
+        pattern = re.compile(f"(?i:{'[^a-z0-9]+'.join(words)})(?=[^A-Za-z0-9]*?(?:{SENTENCE_END.pattern}|\\Z))")
+        known.setdefault(words[0], []).append((name, pattern))
+    return known
 
 
-def _known(sentences: dict[str, str]) -> dict[str, str]:
-    return {normalised(text): name for name, text in sentences.items()}
-
-
-def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
+def sentence_ids(text: str | None, known: dict[str, list[tuple[str, re.Pattern]]]) -> list[str]:
     """Identifiers of the known sentences of a text, in order."""
-    least, most = min(map(len, known)), 2 * max(map(len, known))
-    found = (known.get(normalised(s)) for s in SENTENCE_END.split(text or "") if least <= len(s) <= most)
-    return [name for name in found if name]
+    text, start, found = text or "", 0, []
+    ends = [(m.start(), m.end()) for m in SENTENCE_END.finditer(text)]
+    for end, following in [*ends, (len(text), 0)]:
+        word = WORD.search(text, start, end)
+        if word:
+            found += [name for name, pattern in known.get(word[0].lower(), ()) if pattern.match(text, word.start())][:1]
+        start = following
+    return found
 
 
 def matches(ids: list[str], rule: list[str]) -> bool:
