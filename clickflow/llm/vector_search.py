@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slices of each curve, and the points of a slice that are compared in one group.
+#: Slices of each curve, and about how many points and queries of a slice are compared in one group.
 SLICES, BLOCK = 32, 8192
 AXES, AXIS_BITS = 9, 6
 #: Bits of a hash that spread the points of one cell of the curve over the slices.
@@ -85,6 +85,14 @@ def _curves(sample: np.ndarray, ties: np.ndarray, curves: int, seed: int) -> lis
     return out
 
 
+def _dealt(points: DataFrame, asked: DataFrame, parts: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Points (vector) in ``parts`` and queries (query_id) in ``blocks`` of every slice, each copied
+    to all of the other side, so that a point and a query meet in one group."""
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    return (points.withColumn("part", F.pmod(F.shiftright(F.xxhash64("vector"), 20), F.lit(parts).cast("long"))).withColumn("block", every(blocks)),
+            asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks).cast("long"))).withColumn("part", every(parts)))
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: int = 3, side: int = 10,
                     sample_rows: int = 20_000, seed: int = 5) -> DataFrame:
     """The ``k`` nearest vectors found for each row of ``vectors`` (vec_id, embedding) that
@@ -100,7 +108,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: in
     mixed = F.xxhash64("vector")
     rows = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").alias("vector"), queries.alias("asks"))
-    total = rows.count()
+    total, wanted = rows.agg(F.count("*"), F.count_if("asks")).first()
     every = max(1, total // sample_rows)
     sample = rows.filter(F.pmod(mixed, F.lit(every)) == 0).select("vector").distinct().withColumn("tie", _tie(mixed)).orderBy(
         mixed).limit(2 * sample_rows).collect()
@@ -108,6 +116,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: in
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lines = _curves(np.array([r.vector for r in sample], float), np.array([r.tie for r in sample]), curves, seed)
     parts = -(-total // (SLICES * BLOCK))
+    query_blocks = max(1, -(-wanted * min(SLICES, 2 * side + 1) // (SLICES * BLOCK)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,12 +133,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: in
     first = Window.partitionBy("vector").orderBy("vec_id")
     points = (rows.select("vec_id", "vector").withColumn("n", F.dense_rank().over(first)).filter(F.col("n") <= k + 1)
               .groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")))
-    blocks = placed(points).withColumn("part", F.pmod(F.shiftright(mixed, 20), F.lit(parts)))
     # Near an end of the curve, the slices on its inner side make up for those that are missing.
     middle = F.greatest(F.lit(side), F.least(F.col("slice"), F.lit(SLICES - 1 - side)))
     asked = (placed(rows.filter("asks").select(F.col("vec_id").alias("query_id"), "vector"))
-             .withColumn("slice", F.explode(F.sequence(middle - side, middle + side)))
-             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
+             .withColumn("slice", F.explode(F.sequence(middle - side, middle + side))))
+    blocks, asked = _dealt(placed(points), asked, parts, query_blocks)
 
     def compare(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -148,7 +156,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: in
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    group = ["curve", "slice", "part"]
+    group = ["curve", "slice", "part", "block"]
     return (blocks.groupBy(*group).cogroup(asked.groupBy(*group))
             .applyInPandas(compare, "query_id long, vec_id long, score double")
             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
