@@ -39,8 +39,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of power-of-two length."""
-    return pack_documents(docs, default_tokenizer())
+    """Token sequences of power-of-two length; equal lengths lie together in every file, so that
+    batches of one length are read without the others."""
+    return pack_documents(docs, default_tokenizer()).sortWithinPartitions("length")
 
 
 STAGES = [
