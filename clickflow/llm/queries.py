@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickflow.llm import (exact_duplicates, length_packing, licence_rules, quality_model, secret_scan, source_mix,
                            url_filter, vector_search)
 from clickflow.llm import near_duplicates as near
+from clickflow.llm import pair_encoding
 from clickflow.llm import repeated_passages as repeated
 from clickflow.runtime import run_dir
 from clickflow.sources.tables import table_path
@@ -78,3 +79,12 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles have a similarity of 0.85 or more."""
     return near.near_duplicates(_table(spark, data_dir, "documents"), run_dir(spark, "near"), width=4, percent=85)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document, and digests of its token ids and of the text decoded from them."""
+    tokenizer = length_packing.default_tokenizer()
+    encoded = pair_encoding.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), "ids")
+    return pair_encoding.decode_ids(digests, tokenizer).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
