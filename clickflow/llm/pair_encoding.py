@@ -12,16 +12,18 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from clickflow.llm.words import split_words
 
-#: Words that a Python worker remembers with their token ids.
-REMEMBERED = 1_000_000
+#: Words that a Python worker remembers with their token ids, and bytes of text that it splits at once.
+REMEMBERED, SPLIT_BYTES = 500_000, 4_000_000
 
 _encoders: dict[str, PairEncoder] = {}
 
@@ -162,10 +164,14 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
         for batch in batches:
             if definition.value not in _encoders:
                 _encoders[definition.value] = PairEncoder(definition.value)
-            found = _encoders[definition.value].encode(batch.column(len(rest)).to_pylist())
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], names=[*rest, ids])
+            sizes = pc.fill_null(pc.binary_length(batch.column(len(rest))), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SPLIT_BYTES)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
+                part = batch.slice(start, end - start)
+                found = _encoders[definition.value].encode(part.column(len(rest)).to_pylist())
+                ends = np.cumsum([0, *map(len, found)]) // 4
+                column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], column], names=[*rest, ids])
 
     source = docs.select(*rest, text)
     return source.mapInArrow(encode, source.drop(text).schema.add(ids, ArrayType(IntegerType())))
@@ -186,7 +192,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = table.value.__getitem__
         for batch in batches:
-            texts = [" ".join(map(token, row or ())) for row in batch.column(len(rest)).to_pylist()]
+            lists = batch.column(len(rest))
+            flat, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy()).tolist()
+            texts = [" ".join(map(token, flat[start:end].tolist())) for start, end in pairwise([0, *ends])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*rest, text])
 
     source = encoded.select(*rest, ids)
