@@ -14,6 +14,9 @@ from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_t
 from clickflow.functions.messages import (decode_lenient, decode_rejects, decode_strict,
                                           decode_with_status, payload_text)
 from clickflow.operators import alerts, detect
+from clickflow.runtime import shared_dir
+from clickflow.schemas import ALERTS
+from clickflow.sources.change_log import KeyedTable
 from clickflow.sources.tables import read_table
 from clickflow.sources.topics import deliver, encode_records, lines_to_messages
 
@@ -110,10 +113,23 @@ def _event_alerts(spark: SparkSession, data_dir: str, distinct: str = "exact",
     return with_now.select("ip", "problem", "ts", ident.alias("id"), "window_start")
 
 
-def bot_alerts_event_time(spark: SparkSession, data_dir: str, append=None) -> DataFrame:
-    """Event-time alerts: one row per flagged (address, one-minute window), written to an alert
-    table and by ``append`` to a keyed store (see ``cassandra_writer``)."""
-    return deliver(_event_alerts(spark, data_dir), "event-alerts", append)
+def alert_table(spark: SparkSession, path: str | None = None) -> KeyedTable:
+    """The alert table that detector runs share, keyed by alert id."""
+    return KeyedTable(spark, path or f"{shared_dir(spark)}/tables/alerts", ALERTS)
+
+
+def _store_alerts(found: DataFrame, path: str | None, append) -> DataFrame:
+    """Add alerts to the keyed alert table and return them; ``append`` also sends them on."""
+    stored = alert_table(found.sparkSession, path).upsert(found)
+    if append:
+        append(stored, 0)
+    return stored
+
+
+def bot_alerts_event_time(spark: SparkSession, data_dir: str, append=None, table: str | None = None) -> DataFrame:
+    """Event-time alerts: one row per flagged (address, one-minute window), added to the keyed alert
+    table at ``table`` and by ``append`` to another keyed store (see ``cassandra_writer``)."""
+    return _store_alerts(_event_alerts(spark, data_dir), table, append)
 
 
 def bot_alerts_approx_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,14 +241,14 @@ def arrival_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.minute_summary(_arrival_windows(spark, data_dir), integer_ratio=True)
 
 
-def bot_alerts_arrival_time(spark: SparkSession, data_dir: str, append=None) -> DataFrame:
-    """Arrival-time alerts, written to an alert table and by ``append`` to a keyed store; ``ts`` is
-    the detection time in epoch milliseconds."""
+def bot_alerts_arrival_time(spark: SparkSession, data_dir: str, append=None, table: str | None = None) -> DataFrame:
+    """Arrival-time alerts, stored as those by event time; ``ts`` is the detection time in epoch
+    milliseconds."""
     msgs = messages(spark, data_dir)
     activity = detect.with_arrival_window(detect.strict_activity(msgs))
     flagged = detect.keep_flagged(detect.minute_summary(activity, integer_ratio=True))
     found = _with_now(detect.alert_rows(flagged, 0, "ms"), msgs, "ms")
-    return deliver(found.select("ip", "problem", "ts", "id", "window_start"), "arrival-alerts", append)
+    return _store_alerts(found, table, append)
 
 
 def probe_records_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +261,8 @@ def probe_records_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- feed files ---------------------------------------------------------------------------
 
-def feed_file_alerts(spark: SparkSession, data_dir: str, publish=None, append=None) -> DataFrame:
-    """Publish tailed feed lines as topic messages, in line order, and write the event-time alerts
+def feed_file_alerts(spark: SparkSession, data_dir: str, publish=None, append=None, table: str | None = None) -> DataFrame:
+    """Publish tailed feed lines as topic messages, in line order, and store the event-time alerts
     that these messages raise."""
     lines = lines_to_messages(read_table(spark, data_dir, "feed_lines"))
     text = deliver(lines.orderBy("file", "line_no"), "feed-topic", publish).select(payload_text("value").alias("text"))
@@ -255,7 +271,7 @@ def feed_file_alerts(spark: SparkSession, data_dir: str, publish=None, append=No
     # The feed has no arrival time; its newest plausible event time stands in for now.
     now = decode_lenient(text).agg(F.max(F.when(F.col("unix_time") < MILLIS_THRESHOLD, F.col("unix_time")))).scalar()
     found = detect.alert_rows(flagged, 0, "s").withColumn("ts", now)
-    return deliver(found.select("ip", "problem", "ts", "id", "window_start"), "feed-alerts", append)
+    return _store_alerts(found, table, append)
 
 
 # --- alert table --------------------------------------------------------------------------

@@ -17,17 +17,11 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
                                StructType, TimestampType)
 
 from clickflow.runtime import run_dir
+from clickflow.schemas import ALERTS
 from clickflow.sources.tables import read_table, read_table_stream
 from clickflow.sources.topics import read_batches
 from clickflow.streaming import runners
 
-ALERT_SCHEMA = StructType([
-    StructField("ip", StringType()), StructField("problem", StringType()),
-    StructField("ts", LongType()), StructField("id", LongType()),
-    StructField("window_start", TimestampType()),
-])
-
-
 def _latest_arrival(spark: SparkSession, data_dir: str, unit: str) -> int:
     """Detection time for a replayed topic: the newest arrival (one aggregate row)."""
     ts = F.max("timestamp")
@@ -43,8 +37,6 @@ def run_arrival_alerts(spark: SparkSession, source_dir: str, sink: str, checkpoi
     stream = read_table_stream(spark, source_dir, "activity_messages")
     query = runners.arrival_time_alert_stream(stream, sink, checkpoint, now_ms=now_ms)
     query.awaitTermination()
-    if not _exists(spark, sink):
-        return spark.createDataFrame([], ALERT_SCHEMA)
     return runners.arrival_alerts(spark, sink, now_ms)
 
 
@@ -79,7 +71,7 @@ def bot_alerts_event_time_stream(spark: SparkSession, data_dir: str) -> DataFram
     query = runners.event_time_alert_stream(read_table_stream(spark, data_dir, "activity_messages"),
                                             sink, checkpoint, now=now)
     query.awaitTermination()
-    return _read_sink(spark, sink, ALERT_SCHEMA)
+    return _read_sink(spark, sink, ALERTS)
 
 
 INGEST_SCHEMA = StructType([

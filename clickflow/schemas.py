@@ -52,6 +52,7 @@ ACTIVITY = StructType([
 ])
 
 ALERT_COLUMNS = ["ip", "problem", "ts", "id", "window_start"]
+ALERTS = StructType([ALERT_STORE[name] for name in ALERT_COLUMNS])
 
 TABLES = {
     "click_events": CLICK_EVENTS,

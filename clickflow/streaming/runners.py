@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to
 from clickflow.functions.messages import decode_with_status
 from clickflow.operators import detect
+from clickflow.schemas import ACTIVITY, ACTIVITY_MESSAGES, ALERTS
+from clickflow.sources.change_log import ChangeLog, KeyedTable
 from clickflow.sources.topics import batch_writer, lines_to_messages
 
 WINDOW = "1 minute"
@@ -66,35 +69,80 @@ def event_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: st
     return _start(alerts, sink, checkpoint, "append", processing_time, append)
 
 
+class ArrivalMinutes:
+    """State of the arrival-time detector under ``folder``, one entry per micro-batch: counts of the
+    minutes that may still change, how far each topic partition has come, and the alert table.
+
+    A minute is closed when every partition has arrived past its end, so one that lags still counts.
+    Counts stay for ``grace`` seconds after that, in case a message comes out of order, and are then
+    left behind. ``append``, a ``foreachBatch`` function such as ``cassandra_writer``, also gets the
+    alerts that each entry adds."""
+
+    COUNTS = StructType([ALERTS["ip"], ALERTS["window_start"], ACTIVITY["category_id"],
+                         *[StructField(n, LongType()) for n in ("rows", "events", "clicks", "views")]])
+    MARKS = StructType([ACTIVITY_MESSAGES[n] for n in ("topic", "partition", "timestamp")])
+
+    def __init__(self, spark: SparkSession, folder: str, now_ms: int | None = None, grace: int = 600, append=None):
+        self.spark, self.now_ms, self.grace, self.append = spark, now_ms, grace, append
+        self.counts = ChangeLog(spark, f"{folder}/counts", self.COUNTS)
+        self.marks = ChangeLog(spark, f"{folder}/marks", self.MARKS)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS)
+
+    def _closed(self, marks: DataFrame, drained: bool) -> int:
+        """The second up to which all minutes are complete."""
+        latest = F.unix_seconds(F.max("timestamp") if drained else F.min("timestamp"))
+        return marks.agg(latest).first()[0] or 0
+
+    def _judged(self, counts: DataFrame, closed: int) -> DataFrame:
+        ended = counts.filter(F.unix_seconds("window_start") + detect.WINDOW_SECONDS <= closed)
+        flagged = detect.keep_flagged(detect.classify_activity(detect.merge_category_counts(ended), integer_ratio=True))
+        return detect.alert_rows(flagged, self.now_ms, "ms", "stable")
+
+    def advance(self, messages: DataFrame, batch_id: int, drained: bool = False) -> None:
+        """Count the messages of a micro-batch, and add alerts that are new or have changed.
+
+        After the last batch of a topic that was read to its end, ``drained`` closes every minute up
+        to the latest arrival. Numbers are even for batches and odd for such ends between them, so a
+        batch that runs again starts from the same state."""
+        number = 2 * batch_id + drained
+        earlier = max((n for n in self.counts.folders() if n < number), default=-1)
+        marks, closed = self.marks.read([earlier]), 0
+        before = self.counts.read([earlier])
+        if earlier >= 0:
+            closed = self._closed(marks, earlier % 2 == 1)
+            before = before.filter(F.unix_seconds("window_start") + detect.WINDOW_SECONDS + self.grace > closed)
+        new = detect.category_counts(detect.with_arrival_window(detect.strict_activity(messages)))
+        sums = [F.sum(n).alias(n) for n in ("rows", "events", "clicks", "views")]
+        marks = self.marks.append(marks.union(messages.select(*self.MARKS.names)).groupBy("topic", "partition")
+                                  .agg(F.max("timestamp").alias("timestamp")), number)
+        after = self.counts.append(before.unionByName(new).groupBy("ip", "window_start", "category_id").agg(*sums), number)
+        known = self._judged(before, closed).select("id", "problem")
+        added = self.alerts.upsert(self._judged(after, self._closed(marks, drained)).join(known, ["id", "problem"], "left_anti"))
+        if self.append:
+            self.append(added, batch_id)
+
+
 def arrival_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: str, now_ms: int | None = None,
                               append=None, processing_time: str | None = None) -> StreamingQuery:
     """Arrival-time detector on a stream: strict decode, one-minute windows of the arrival time and
-    integer ratio.
-
-    Each micro-batch writes its counts to ``sink``, and :func:`arrival_alerts` judges their sums.
-    So a minute that comes in several batches, as from a slow topic partition, still counts whole.
-    ``append``, a ``foreachBatch`` function such as ``cassandra_writer``, gets the current alerts
-    after each batch; a keyed store overwrites those it has."""
+    integer ratio. Each alert is added to the keyed table of :class:`ArrivalMinutes` once, when its
+    minute is closed, and passed to ``append`` then."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        activity = detect.with_arrival_window(detect.strict_activity(batch))
-        detect.category_counts(activity).write.mode("overwrite").parquet(f"{sink}/counts/batch={batch_id}")
-        batch.agg(F.max("timestamp").alias("latest")).write.mode("overwrite").parquet(f"{sink}/arrivals/batch={batch_id}")
-        if append:
-            append(arrival_alerts(batch.sparkSession, sink, now_ms), batch_id)
+        ArrivalMinutes(batch.sparkSession, sink, now_ms, append=append).advance(batch, batch_id)
 
     writer = message_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def arrival_alerts(spark: SparkSession, sink: str, now_ms: int | None = None) -> DataFrame:
-    """Alerts of all minutes that ended by the latest arrival, from the counts in ``sink``."""
-    latest = spark.read.parquet(f"{sink}/arrivals").agg(F.max("latest")).scalar()
-    counts = spark.read.parquet(f"{sink}/counts").filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= latest)
-    per_category = counts.groupBy("ip", "window_start", "category_id").agg(
-        *[F.sum(n).alias(n) for n in ("rows", "events", "clicks", "views")])
-    judged = detect.classify_activity(detect.merge_category_counts(per_category), integer_ratio=True)
-    return detect.alert_rows(detect.keep_flagged(judged), now_ms, "ms", "stable")
+def arrival_alerts(spark: SparkSession, sink: str, now_ms: int | None = None, append=None) -> DataFrame:
+    """All alerts in ``sink`` after a stream has read its topic to the end and stopped, those of
+    minutes that ended by the latest arrival included."""
+    minutes = ArrivalMinutes(spark, sink, now_ms, append=append)
+    last = max(minutes.counts.folders(), default=-1)
+    if last >= 0 and last % 2 == 0:
+        minutes.advance(spark.createDataFrame([], ACTIVITY_MESSAGES), last // 2, drained=True)
+    return minutes.alerts.read()
 
 
 def activity_ingest_stream(message_stream: DataFrame, sink: str, checkpoint: str,
