@@ -17,15 +17,18 @@ key is spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from clickflow.functions.columns import floor_seconds, stable_id
 from clickflow.operators import timeline as tl
-from clickflow.operators.timeline import BUCKET, KEY, RN
+from clickflow.operators.timeline import BUCKET, KEY
 
 KEYS = ("userId", "category")
 GAP_SECONDS = 300
@@ -133,152 +136,157 @@ def session_table(sessions: DataFrame, keys: Sequence[str] = KEYS,
 
 # --- anchored sessions -------------------------------------------------------------------
 
-ANCHORED_SCHEMA = StructType([
-    StructField("userId", StringType()),
-    StructField("category", StringType()),
-    StructField("_t", LongType()),
-    StructField("_start", LongType()),
-    StructField("_end", LongType()),
-])
-
-
-def anchored_splitter(max_length_us: int, keys: Sequence[str] = KEYS):
-    """The sequential split, as a self-contained ``mapInPandas`` function.
-
-    Its input is sorted by key, stretch and time, so each stretch is a contiguous run of
-    rows, possibly cut by Arrow batch borders. The split walks the rows once: from each
-    session start it jumps with a binary search to the first time at or after
-    ``start + max_length``, so the Python loop runs once per session. Only the open
-    session (less than ``max_length`` of one key's times) is carried from one batch to
-    the next, so memory does not grow with the length of a stretch. Times travel as
-    epoch microseconds, so the session time zone cannot shift them. Everything it uses
-    is imported inside, so executors need nothing but numpy and pandas to run it.
-    """
-    key_cols = list(keys) + ["_stretch"]
-
-    def split_all(batches):
-        import numpy as np
-        import pandas as pd
-
-        parts = {"userId": [], "category": [], "_t": [], "_start": [], "_end": []}
-
-        def emit(ident, times, starts_at):
-            """Rows of closed sessions; ``starts_at`` are the indexes where sessions begin."""
-            bounds = np.append(starts_at, len(times))
-            lengths = np.diff(bounds)
-            n = len(times)
-            parts["userId"].append(np.full(n, ident[0], dtype=object))
-            parts["category"].append(np.full(n, ident[1], dtype=object))
-            parts["_t"].append(times)
-            parts["_start"].append(np.repeat(times[bounds[:-1]], lengths))
-            parts["_end"].append(np.repeat(times[bounds[1:] - 1], lengths))
-
-        def collected():
-            frame = pd.DataFrame({k: np.concatenate(v) for k, v in parts.items()})
-            for v in parts.values():
-                v.clear()
-            return frame
-
-        def session_starts(times):
-            starts, i, n = [0], 0, len(times)
-            while True:
-                i = int(np.searchsorted(times, times[i] + max_length_us, side="left"))
-                if i >= n:
-                    return np.array(starts, dtype=np.int64)
-                starts.append(i)
-
-        open_ident, open_times = None, None
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            times = pdf["_t"].to_numpy(dtype=np.int64)
-            change = np.zeros(n, dtype=bool)
-            change[0] = True
-            for c in key_cols:
-                col = pdf[c]
-                prev = col.shift()
-                same = (col == prev) | (col.isna() & prev.isna())
-                change |= ~same.to_numpy(dtype=bool)
-            bounds = list(np.flatnonzero(change)) + [n]
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                ident = tuple(None if pd.isna(v) else v for v in (pdf[c].iat[a] for c in key_cols))
-                seg = times[a:b]
-                if open_times is not None and ident == open_ident:
-                    # The open session of the previous batch continues here.
-                    seg = np.concatenate([open_times, seg])
-                elif open_times is not None:
-                    emit(open_ident, open_times, np.array([0]))
-                starts = session_starts(seg)
-                if b == n:
-                    # The last stretch may go on in the next batch: keep its open session.
-                    if len(starts) > 1:
-                        emit(ident, seg[:starts[-1]], starts[:-1])
-                    open_ident, open_times = ident, seg[starts[-1]:]
-                else:
-                    emit(ident, seg, starts)
-                    open_ident, open_times = None, None
-            if parts["_t"]:
-                yield collected()
-        if open_times is not None:
-            emit(open_ident, open_times, np.array([0]))
-            yield collected()
-
-    return split_all
+#: Length of a chunk in session lengths.
+CHUNK_LENGTHS = 12
+
+
+def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by chunk as tables of whole chunks, each with the places where chunks begin; Arrow
+    batches may cut a chunk, but ``_first`` marks its first row."""
+    kept = []
+    for batch in batches:
+        table = pa.Table.from_batches([*kept, batch]).combine_chunks()
+        begins = np.flatnonzero(table["_first"].to_numpy())
+        if len(begins) > 1:
+            yield table.slice(0, begins[-1]), begins[:-1]
+        kept = table.slice(begins[-1]).to_batches() if len(begins) else []
+    if kept:
+        yield pa.Table.from_batches(kept), np.zeros(1, int)
+
+
+class _Hops:
+    """Which event starts the next session, for every event that might start one, within chunks that
+    lie one after another."""
+
+    def __init__(self, table: pa.Table, begins: np.ndarray, length: int, size: int):
+        self.times, self.length, self.size = table["_t"].to_numpy(), length, size
+        self.begins, self.rows = begins, np.arange(len(self.times))
+        self.chunk = np.searchsorted(begins, self.rows, "right") - 1
+        self.offsets = table[BUCKET].to_numpy()[begins] * self.size
+        # Places in chunks, spread so far that a hop never reaches into the next chunk.
+        self.spread = size + length
+        self.line = self.chunk * self.spread + self.times - self.offsets[self.chunk]
+        self.next = self.within(self.chunk, np.searchsorted(self.line, self.line + length))
+
+    def within(self, chunk: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """``row``, or the number of rows where it lies past the end of ``chunk``."""
+        return np.where(row < np.append(self.begins[1:], len(self.times))[chunk], row, len(self.times))
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """Rows that may start a chunk's first session, and the start of its last session then.
+
+        The session before began ahead of the chunk, so one of the events in the chunk's first
+        ``length``, or the first event after it, starts the next."""
+        late = self.line - self.chunk * self.spread >= self.length
+        rows = np.flatnonzero(~late | np.append(True, (self.chunk[1:] > self.chunk[:-1]) | ~late[:-1]))
+        last = rows
+        while (further := self.next[last] < len(self.times)).any():
+            last = np.where(further, self.next[last], last)
+        return rows, self.times[last]
+
+    def starts(self, opened: np.ndarray) -> np.ndarray:
+        """Whether each row starts a session, if ``opened`` are the starts of the sessions before the
+        chunks (the smallest number: none)."""
+        past = np.clip(np.maximum(opened, self.offsets - self.length) + self.length - self.offsets, 0, self.size)
+        chunks = np.arange(len(self.begins))
+        row = self.within(chunks, np.searchsorted(self.line, chunks * self.spread + past))
+        marks = np.zeros(len(self.times) + 1, bool)
+        while (row := row[row < len(self.times)]).size:
+            marks[row], row = True, self.next[row]
+        return marks[:-1]
+
+
+NO_TIME = -1 << 62
+
+
+def _chunk_maps(length: int, size: int):
+    """Per chunk: the events that may start its first session, and the start of its last one then."""
+    def maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, begins in _whole_chunks(batches):
+            hops = _Hops(table, begins, length, size)
+            rows, exits = hops.entries()
+            ends = pa.array(np.append(np.searchsorted(rows, begins), len(rows)), pa.int32())
+            keys = table.select([KEY, BUCKET]).take(begins).combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [*(c.combine_chunks() for c in keys.columns), pa.ListArray.from_arrays(ends, pa.array(hops.times[rows])),
+                 pa.ListArray.from_arrays(ends, pa.array(exits))], names=[KEY, BUCKET, "_entries", "_exits"])
+    return maps
+
+
+def _compose(length: int):
+    """Go through each key's chunks in order: the session that is open before a chunk, its last event
+    in the chunk, and whether another session starts there."""
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = NO_TIME
+        for batch in batches:
+            found = []
+            for first, entries, exits in zip(*(batch.column(c).to_pylist() for c in ("_first", "_entries", "_exits"))):
+                before = NO_TIME if first else opened
+                at = bisect_left(entries, before + length)
+                opened = exits[at] if at < len(entries) else before
+                found.append((before, entries[at - 1] if at else None, at < len(entries)))
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(KEY), batch.column(BUCKET), *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.bool_())))],
+                    names=[KEY, BUCKET, "_opened", "_covered", "_starts"])
+    return walk
+
+
+def _split(length: int, size: int):
+    """Start and end of every event's session, from what :func:`_compose` found about its chunk."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, begins in _whole_chunks(batches):
+            hops = _Hops(table, begins, length, size)
+            opened, carried_end, next_end = (table[c].to_numpy()[begins] for c in ("_opened", "_carried_end", "_next_end"))
+            marks = hops.starts(opened)
+            parts = np.flatnonzero(marks | np.isin(hops.rows, begins))
+            lasts = np.append(parts[1:], len(marks)) - 1
+            chunk, own = hops.chunk[parts], marks[parts]
+            closing = np.append(chunk[1:] != chunk[:-1], True)
+            start = np.where(own, hops.times[parts], opened[chunk])
+            end = np.where(own, np.where(closing, np.maximum(next_end[chunk], hops.times[lasts]), hops.times[lasts]), carried_end[chunk])
+            sizes = lasts - parts + 1
+            keys = table.select([KEY, "_t"]).combine_chunks()
+            yield from pa.Table.from_arrays([*keys.columns, pa.array(np.repeat(start, sizes)), pa.array(np.repeat(end, sizes))],
+                                            names=[KEY, "_t", "_start", "_end"]).to_batches()
+    return split
 
 
 def sessionize_anchored(df: DataFrame, max_length: int = GAP_SECONDS, keys: Sequence[str] = KEYS,
-                        time_col: str = "eventTime",
-                        bucket_seconds: int = tl.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Anchored sessions: one row per distinct ``(userId, category, eventTime)``.
+                        time_col: str = "eventTime", bucket_seconds: int | None = None) -> DataFrame:
+    """Anchored sessions: one row per distinct key and time.
 
     Per key, distinct times in order; the first starts a session and a later time ``t``
     starts a new one when ``t - start >= max_length`` seconds (exact microseconds), where
-    ``start`` is the current session's first time. Columns: ``sessionId``,
+    ``start`` is the current session's first time. Columns: the keys, ``eventTime``, ``sessionId``,
     ``sessionStart``, ``runningEnd`` (the row's own time: the latest time seen so far)
     and ``sessionEnd`` (the session's last time). Input order does not matter.
 
-    Each boundary depends on the previous one, so the split itself is sequential. It is
-    done per *stretch*: a run of times with no pause of ``max_length`` or more, because
-    such a pause always starts a new session. Stretches are found with the balanced
-    two-level scan, hash partitioned, sorted within partitions, and split in one pass
-    over pandas batches that hold many stretches each; one stretch is walked by one task,
-    which keeps only the open session in memory.
+    Each boundary depends on the one before, yet no key is walked by one task. Times are cut
+    into chunks of ``bucket_seconds`` (default: twelve session lengths). For each chunk, a map says where its last session starts,
+    for every event that may start its first; only these maps, about a twelfth of a busy key's
+    events, are composed in order. Then every chunk is split on its own.
     """
-    assert tuple(keys) == KEYS, "anchored sessions are keyed by (userId, category)"
-    distinct_times = timed_events(df, time_col).select(*keys, time_col).distinct()
-    rows = tl.with_timeline(distinct_times, keys, time_col, bucket_seconds)
-    w = tl.local_window([F.col(time_col).asc()])
-    t = F.col(time_col)
-    micros = F.unix_micros(t)
-    limit = max_length * 1_000_000
-    rows = (rows.withColumn(RN, F.row_number().over(w))
-                .withColumn("_prev", F.lag(time_col).over(w)))
-    rows = rows.withColumn(
-        "_local_break", F.col("_prev").isNotNull() & ((micros - F.unix_micros("_prev")) >= limit))
-    bw = tl.bucket_window()
-    summary = rows.groupBy(KEY, BUCKET).agg(
-        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"),
-        F.count_if(F.col("_local_break")).alias("_local_breaks"))
-    in_prev = F.lag("_last").over(bw)
-    summary = summary.withColumn("_in_prev", in_prev)
-    first_breaks = F.col("_in_prev").isNull() | (
-        (F.unix_micros("_first") - F.unix_micros("_in_prev")) >= limit)
-    summary = summary.withColumn("_first_breaks", first_breaks)
-    breaks_here = F.col("_local_breaks") + F.col("_first_breaks").cast("long")
-    summary = summary.select(
-        KEY, BUCKET, "_first_breaks",
-        F.coalesce(F.sum(breaks_here).over(tl.before(bw)), F.lit(0)).alias("_breaks_before"))
-    out = tl.attach(rows, summary)
-    is_break = F.col("_local_break") | ((F.col(RN) == 1) & F.col("_first_breaks"))
-    w2 = tl.local_window([F.col(RN)])
-    stretch = F.col("_breaks_before") + F.sum(is_break.cast("long")).over(tl.upto(w2))
-    stretches = out.select(*tl.restore(keys, keys), F.unix_micros(time_col).alias("_t"), stretch.alias("_stretch"))
-
-    ordered = stretches.repartition(*keys, "_stretch").sortWithinPartitions(*keys, "_stretch", "_t")
-    result = ordered.mapInPandas(anchored_splitter(limit, keys), ANCHORED_SCHEMA)
-    session_id = stable_id(*[F.col(k) for k in keys], F.col("_start"))
-    return result.select(*keys, F.timestamp_micros("_t").alias(time_col), session_id.alias("sessionId"),
-                         F.timestamp_micros("_start").alias("sessionStart"),
-                         F.timestamp_micros("_t").alias("runningEnd"),
-                         F.timestamp_micros("_end").alias("sessionEnd"))
+    seconds = bucket_seconds or max_length * CHUNK_LENGTHS
+    length, size = max_length * 1_000_000, seconds * 1_000_000
+    timed = timed_events(df, time_col).select(*keys, time_col)
+    rows = (tl.with_timeline(timed, keys, time_col, seconds)
+            .select(KEY, BUCKET, F.unix_micros(time_col).alias("_t")).repartition(KEY, BUCKET).distinct()
+            .withColumn("_first", F.row_number().over(tl.local_window([F.col("_t")])) == 1))
+    key_type, long = rows.schema[KEY], LongType()
+    by_chunk = StructType([key_type, StructField(BUCKET, long)])
+    maps = rows.sortWithinPartitions(KEY, BUCKET, "_t").mapInArrow(
+        _chunk_maps(length, size), StructType([*by_chunk, StructField("_entries", ArrayType(long)), StructField("_exits", ArrayType(long))]))
+    in_order = tl.bucket_window()
+    walked = maps.withColumn("_first", F.row_number().over(in_order) == 1).mapInArrow(
+        _compose(length), StructType([*by_chunk, StructField("_opened", long), StructField("_covered", long), StructField("_starts", BooleanType())]))
+    # A session that is open before a chunk ends in the first chunk where another starts.
+    walked = walked.withColumn("_number", F.coalesce(F.count_if("_starts").over(tl.before(in_order)), F.lit(0)))
+    walked = walked.withColumn("_carried_end", F.coalesce(F.max("_covered").over(Window.partitionBy(KEY, "_number")), F.lit(NO_TIME)))
+    chunks = walked.select(KEY, BUCKET, "_opened", "_carried_end", F.lead("_carried_end", 1, NO_TIME).over(in_order).alias("_next_end"))
+    split = tl.attach(rows, chunks).sortWithinPartitions(KEY, BUCKET, "_t").mapInArrow(
+        _split(length, size), StructType([key_type, *[StructField(n, long) for n in ("_t", "_start", "_end")]]))
+    session_id = stable_id(*[F.col(KEY)[k] for k in keys], F.col("_start"))
+    return split.select(*tl.restore(keys, keys), F.timestamp_micros("_t").alias(time_col), session_id.alias("sessionId"),
+                        F.timestamp_micros("_start").alias("sessionStart"), F.timestamp_micros("_t").alias("runningEnd"),
+                        F.timestamp_micros("_end").alias("sessionEnd"))

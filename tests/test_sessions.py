@@ -279,3 +279,12 @@ def test_last_event_sessions_group_like_session_windows(spark):
     theirs = windows.select("userId", "category", F.col("s.start").alias("sessionStartTime"),
                             F.col("last").alias("sessionEndTime"))
     assert sorted(map(tuple, ours.collect()), key=repr) == sorted(map(tuple, theirs.collect()), key=repr)
+
+
+def test_one_user_without_a_pause_is_split_by_several_tasks(spark):
+    rows = [("tea", "Kettle", "ann", BASE + dt.timedelta(seconds=7 * i + i % 3), "view") for i in range(9000)]
+    out = sessions.sessionize_anchored(events(spark, rows))
+    assert [tuple(r) for r in out.select("eventTime", "sessionStart", "sessionEnd").orderBy("eventTime").collect()] == [
+        (t, start, end) for (_, _, t), (start, end) in sorted(brute_anchored(events(spark, rows).collect()).items(), key=lambda x: x[0][2])]
+    sizes = [r.n for r in out.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert max(sizes) < 6000
