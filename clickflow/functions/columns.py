@@ -78,9 +78,11 @@ def epoch_window_start(epoch_seconds: str | Column, size: int = 60) -> Column:
 
 def format_epoch_millis(c: str | Column) -> Column:
     """Milliseconds since the epoch rendered as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    ts = F.timestamp_seconds(F.floor(col(c) / F.lit(1000)))
-    # date_format renders in the session zone; shift so the UTC wall clock is shown.
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    seconds = F.floor(col(c) / F.lit(1000))
+    day, second = F.floor(seconds / F.lit(86400)), F.pmod(seconds, F.lit(86400))
+    # Put together from numbers: formatting a timestamp would go by the session's time zone.
+    return F.concat_ws(" ", F.date_from_unix_date(day.cast("int")).cast("string"),
+                       F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60))
 
 
 def json_field(c: str | Column, path: str) -> Column:

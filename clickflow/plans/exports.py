@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickflow.operators import products, reports, sessions
 from clickflow.runtime import run_dir
 from clickflow.schemas import CLICK_COLUMNS
-from clickflow.sources.csv_lines import accepted_events, parse_lines, rejected_lines
+from clickflow.sources.csv_lines import accepted_events, csv_scan, parse_lines, rejected_lines, write_csv
 from clickflow.sources.tables import read_table
 
 
@@ -44,6 +44,13 @@ def clickstream_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(parse_lines(read_table(spark, data_dir, "click_csv_lines")))
 
 
+def clickstream_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clickstream as it comes back from headed CSV files that were written for exchange."""
+    path = os.path.join(run_dir(spark, "csv-export"), "files")
+    write_csv(read_table(spark, data_dir, "click_events"), path)
+    return accepted_events(csv_scan(spark, path, exchange=True)).select(*CLICK_COLUMNS)
+
+
 def csv_export_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap sessions on every accepted export line with a time; writes the sessionised table."""
     out = run_dir(spark, "csv-sessions")

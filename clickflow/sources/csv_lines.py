@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.functions.columns import format_epoch_millis
 from clickflow.schemas import CLICK_COLUMNS
-from clickflow.sources.topics import text_file_lines
+from clickflow.sources.text_files import number_lines, quoted_records, text_file_lines
 
 HEADER = "category,product,userId,eventTime,eventType"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -40,12 +41,13 @@ def clean_line(line: str | Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"\r\z", ""), "^\ufeff", "")
 
 
-def unquote(field: Column) -> Column:
-    """Remove enclosing quotes and undouble the quotes inside them; '' becomes NULL."""
+def unquote(field: Column, keep_empty: bool = False) -> Column:
+    """Remove enclosing quotes and undouble the quotes inside them. An empty field is NULL; so is
+    an empty pair of quotes, unless ``keep_empty`` makes it an empty text."""
     quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
     inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
     value = F.when(quoted, inner).otherwise(field)
-    return F.when(value != "", value)
+    return F.when(quoted | (value != ""), value) if keep_empty else F.when(value != "", value)
 
 
 def parse_time_utc(text: Column) -> Column:
@@ -55,15 +57,16 @@ def parse_time_utc(text: Column) -> Column:
     return F.when(text.rlike(_TIME_SHAPE), parsed)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Every non-skipped line with its fields, ``eventTime`` and ``reason`` (NULL when
-    accepted). Columns: file, line_no, line, the five fields, reason."""
+    accepted). Columns: file, line_no, line, the five fields, reason. ``keep_empty`` as for
+    :func:`unquote`."""
     text = clean_line("line")
     staged = lines.select("file", "line_no", "line", text.alias("_text"))
     staged = staged.filter((F.col("_text") != "") & (F.col("_text") != HEADER))
     staged = staged.withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(_FIELD), F.lit(1)))
     n = F.size("_fields")
-    values = [unquote(F.get(F.col("_fields"), i)) for i in range(5)]
+    values = [unquote(F.get(F.col("_fields"), i), keep_empty) for i in range(5)]
     raw_time = values[3]
     time = parse_time_utc(raw_time)
     reason = (F.when(n != 5, F.concat(F.lit(REASON_FIELDS), n.cast("string")))
@@ -88,9 +91,31 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, exchange: bool = False) -> DataFrame:
     """Lines of the headed CSV export files under ``path``, parsed as by :func:`parse_lines`.
 
     Every line but blank ones and headers is there: :func:`accepted_events` and
-    :func:`rejected_lines` tell them apart. ``line_no`` is NULL, as files are read in parts."""
-    return parse_lines(text_file_lines(spark, path, stream=False).withColumnRenamed("value", "line"))
+    :func:`rejected_lines` tell them apart. Large files are read in parts.
+
+    ``exchange=True`` reads files of :func:`write_csv`, whose quoted fields may hold line breaks and
+    whose empty texts are no NULLs. Raw exports are read line by line, as a stray quote must not
+    spoil the lines after it."""
+    lines = number_lines(text_file_lines(spark, path, stream=False))
+    records = quoted_records(lines) if exchange else lines
+    return parse_lines(records.withColumnRenamed("value", "line"), keep_empty=exchange)
+
+
+def write_csv(events: DataFrame, path: str) -> None:
+    """Write a typed clickstream as headed CSV files in the new folder ``path``.
+
+    Fields are quoted where needed, with inner quotes doubled; NULL is an empty field and an empty
+    text a pair of quotes. ``eventTime`` is written in UTC and whole seconds."""
+    def field(c: Column) -> Column:
+        plain = F.coalesce(F.length(c) > 0, F.lit(True)) & ~F.coalesce(c.rlike(r'[",\r\n\x{FEFF}]|^\s|\s\z'), F.lit(False))
+        return F.when(plain, F.coalesce(c, F.lit(""))).otherwise(F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')))
+
+    time = F.when(F.col("eventTime").isNotNull(), format_epoch_millis(F.unix_millis("eventTime")))
+    line = F.concat_ws(",", *[field(time if name == "eventTime" else F.col(name)) for name in CLICK_COLUMNS])
+    # The lower 33 bits number the rows of a partition, which becomes a file: the first brings the header.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    events.select(F.when(first, F.concat(F.lit(HEADER + "\n"), line)).otherwise(line).alias("value")).write.text(path)

@@ -20,6 +20,7 @@ from clickflow.functions.messages import decode_with_status
 from clickflow.operators import detect
 from clickflow.schemas import ACTIVITY, ACTIVITY_MESSAGES, ALERTS
 from clickflow.sources.change_log import ChangeLog, KeyedTable
+from clickflow.sources.text_files import number_lines
 from clickflow.sources.topics import batch_writer, lines_to_messages
 
 WINDOW = "1 minute"
@@ -223,8 +224,15 @@ def probe_counter_stream(message_stream: DataFrame, sink: str, checkpoint: str,
 
 def lines_to_topic_stream(line_stream: DataFrame, sink: str, checkpoint: str, publish=None,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Publish each new feed line as a message (NULL key, the line's bytes), in
-    line order, to a table of messages in ``sink`` or by ``publish`` (see ``topic_writer``). The
+    """Publish each new feed line as a message (NULL key, the line's bytes) to a table of messages in
+    ``sink`` or by ``publish`` (see ``topic_writer``). Lines come numbered, or from
+    :func:`text_file_lines`, and are numbered here.
+
+    Either writer gets every file's lines in one task and in their order. The
     checkpoint records which lines were published, so a restart resumes after them."""
-    return _start(lines_to_messages(line_stream), sink, checkpoint, "append", processing_time,
-                  publish or batch_writer(sink, order=("file", "line_no")))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        (publish or batch_writer(sink))(
+            lines_to_messages(lines).repartition("file").sortWithinPartitions("file", "line_no"), batch_id)
+
+    return _start(line_stream, sink, checkpoint, "append", processing_time, write)

@@ -74,3 +74,29 @@ def test_report_has_one_row_for_every_category(spark, odd_dir):
     assert sorted(str(r.category) for r in rows) == sorted(str(r.category) for r in events.select("category").distinct().collect())
     missing = [r for r in rows if r.category is None]
     assert not missing or missing[0].leastTimeProducts
+
+
+def test_clickstream_comes_back_from_csv_files(spark):
+    import os
+    import tempfile
+
+    from clickflow.schemas import CLICK_EVENTS
+    from clickflow.sources.csv_lines import csv_scan, write_csv
+    # Deliberately odd texts, made up for the test.
+    texts = ["", None, " ", " a ", "a,b", '"', '""', 'say "hi"', "two\nlines", "\n", '\n"\n', "end\r", "\r\n", "\\", '\\"', "\ufeffx", "é\u2028", HEADER, "\t"]
+    times = [None, dt.datetime(2025, 3, 9, 2, 30, 5, 999999), dt.datetime(1969, 12, 31, 23, 59, 59, 500000), dt.datetime(2100, 1, 1)]
+    rows = [(a, b, texts[(i + j) % 5], times[(i + j) % 4], texts[(i * j) % len(texts)]) for i, a in enumerate(texts) for j, b in enumerate(texts)]
+    rows += [(None,) * 5] * 3
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    df = spark.createDataFrame(rows, CLICK_EVENTS).repartition(3)
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+        write_csv(df, path)
+        got = accepted_events(csv_scan(spark, path, exchange=True)).drop("file", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    key = lambda r: tuple((v is not None, str(v)) for v in r)
+    want = [(*r[:3], r[3] and r[3].replace(microsecond=0), r[4]) for r in rows]
+    assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
+    files = [f for f in os.listdir(path) if f.startswith("part")]
+    assert len(files) == 3 and all(open(os.path.join(path, f), encoding="utf-8").readline() == HEADER + "\n" for f in files)

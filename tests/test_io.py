@@ -55,7 +55,8 @@ def test_column_helpers(spark):
 
 
 def test_text_files_stream_into_messages(spark):
-    from clickflow.sources.topics import read_batches, text_file_lines
+    from clickflow.sources.text_files import text_file_lines
+    from clickflow.sources.topics import read_batches
     from clickflow.streaming.runners import lines_to_topic_stream
     from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
     folder = tempfile.mkdtemp(prefix="feed-files-")
@@ -71,3 +72,32 @@ def test_text_files_stream_into_messages(spark):
                          StructField("key", BinaryType()), StructField("value", BinaryType())])
     got = sorted(bytes(r.value).decode() for r in read_batches(spark, sink, schema).collect())
     assert got == sorted(lines)
+
+
+def test_publisher_sees_every_file_in_line_order(spark):
+    from clickflow.sources.text_files import text_file_lines
+    from clickflow.streaming.runners import lines_to_topic_stream
+    folder = tempfile.mkdtemp(prefix="feed-order-")
+    source = os.path.join(folder, "in")
+    os.makedirs(source)
+    # Made-up feed files of several parts each, blank lines included.
+    files = {f"feed-{n}.txt": [f"{n} line {i}" if i % 9 else "" for i in range(3000 + n)] for n in range(3)}
+    for name, lines in files.items():
+        with open(os.path.join(source, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    parts = []
+
+    def publish(batch, batch_id):
+        parts.extend(batch.select("file", "line_no", "value").rdd.glom().collect())
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines_to_topic_stream(text_file_lines(spark, source), folder, os.path.join(folder, "checkpoint"), publish).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    seen = {}
+    for part in parts:
+        for name in {os.path.basename(r.file) for r in part}:
+            assert name not in seen
+            seen[name] = [(r.line_no, bytes(r.value).decode()) for r in part if os.path.basename(r.file) == name]
+    assert seen == {name: list(enumerate(lines, 1)) for name, lines in files.items()}

@@ -283,8 +283,12 @@ def test_last_event_sessions_group_like_session_windows(spark):
 
 def test_one_user_without_a_pause_is_split_by_several_tasks(spark):
     rows = [("tea", "Kettle", "ann", BASE + dt.timedelta(seconds=7 * i + i % 3), "view") for i in range(9000)]
-    out = sessions.sessionize_anchored(events(spark, rows))
+    # Spark would join partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    out = sessions.sessionize_anchored(events(spark, rows)).withColumn("part", F.spark_partition_id()).cache()
+    assert out.count() == 9000
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [tuple(r) for r in out.select("eventTime", "sessionStart", "sessionEnd").orderBy("eventTime").collect()] == [
         (t, start, end) for (_, _, t), (start, end) in sorted(brute_anchored(events(spark, rows).collect()).items(), key=lambda x: x[0][2])]
-    sizes = [r.n for r in out.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    sizes = [r.n for r in out.groupBy("part").agg(F.count("*").alias("n")).collect()]
     assert max(sizes) < 6000
