@@ -45,10 +45,21 @@ def trimmed_text(text: str | Column) -> Column:
     return F.when(stripped.endswith(","), F.left(stripped, F.length(stripped) - 1)).otherwise(stripped)
 
 
-def with_decoded(df: DataFrame, text_col: str = "text") -> DataFrame:
+def unquoted_text(text: str | Column) -> Column:
+    """The content of a text that is one JSON string, as some producers send a whole object; any
+    other text stays as it is."""
+    t = trimmed_text(text)
+    # Inside an array and followed by a mark, the text has to be exactly one value.
+    parsed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    alone = (F.try_variant_get(parsed, "$[1]", "int") == 0) & F.variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(t.startswith('"'), F.coalesce(F.when(alone, F.try_variant_get(parsed, "$[0]", "string")), col(text))).otherwise(col(text))
+
+
+def with_decoded(df: DataFrame, text_col: str = "text", quoted_numbers: bool = False) -> DataFrame:
     """Add the four fields (NULL when absent, JSON null or not a record), ``is_record``,
     ``complete`` (a record with all four fields non-NULL) and ``reason`` (why a message
-    is not complete, NULL when it is)."""
+    is not complete, NULL when it is). With ``quoted_numbers``, a string of digits also
+    counts as an integer."""
     staged = df.withColumn("_t", trimmed_text(text_col)).withColumn("_shaped", F.col("_t").startswith("{")
                                                 & F.rtrim("_t", F.lit(_WHITE)).endswith("}"))
     # Inside an array and followed by a mark, the text has to be exactly one value.
@@ -59,11 +70,17 @@ def with_decoded(df: DataFrame, text_col: str = "text") -> DataFrame:
         staged = staged.withColumn(f"_jt_{name}", F.schema_of_variant(F.variant_get("_v", f"$.{name}", "variant")))
     valid = {n: F.coalesce(F.col(f"_jt_{n}").isin(*ALLOWED_JSON_TYPES[FIELD_TYPES[n]]), F.lit(True))
              for n in ACTIVITY_FIELDS}
+    values = {n: F.try_variant_get("_v", f"$.{n}", FIELD_TYPES[n]) for n in ACTIVITY_FIELDS}
+    if quoted_numbers:
+        for n in ("unix_time", "category_id"):
+            written = F.try_variant_get("_v", f"$.{n}", "string")
+            quoted = (F.col(f"_jt_{n}") == "STRING") & written.rlike(r"^-?[0-9]+\z")
+            values[n] = F.when(quoted, written.try_cast("bigint")).otherwise(values[n])
+            valid[n] = valid[n] | F.coalesce(quoted & values[n].isNotNull(), F.lit(False))
     is_record = F.col("_v").isNotNull() & valid["ip"] & valid["type"] & valid["unix_time"] & valid["category_id"]
     staged = staged.withColumn("is_record", is_record)
     for name in ACTIVITY_FIELDS:
-        value = F.try_variant_get("_v", f"$.{name}", FIELD_TYPES[name])
-        staged = staged.withColumn(name, F.when(F.col("is_record"), value))
+        staged = staged.withColumn(name, F.when(F.col("is_record"), values[name]))
     complete = F.col("is_record")
     for name in ACTIVITY_FIELDS:
         complete = complete & F.col(name).isNotNull()
@@ -107,6 +124,14 @@ def decode_rejects(df: DataFrame, text_col: str = "text", keep: list[str] | None
         *cols, F.col(text_col).alias("raw"), "reason")
 
 
+def decode_repaired(df: DataFrame, text_col: str = "raw", keep: list[str] | None = None) -> DataFrame:
+    """Rejected messages that hold a whole record after all, once quotes around the whole text or
+    around its numbers are taken off."""
+    cols = _keep(df, text_col, keep)
+    return with_decoded(df.withColumn(text_col, unquoted_text(text_col)), text_col, quoted_numbers=True).filter("complete").select(
+        *cols, *ACTIVITY_FIELDS)
+
+
 def decode_with_status(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Lenient fields plus ``is_record``, ``complete`` and ``reason`` in one pass."""
     cols = _keep(df, text_col, keep)

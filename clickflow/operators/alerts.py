@@ -54,3 +54,18 @@ def classify_changes(store: DataFrame, new_alerts: DataFrame) -> DataFrame:
             & F.col("window_start").eqNullSafe(F.col("_s_ws")))
     change = F.when(F.col("_found").isNull(), F.lit("new")).when(same, F.lit("unchanged")).otherwise(F.lit("changed"))
     return joined.select("id", "ip", "problem", "window_start", change.alias("change"), "stored_problem")
+
+
+def incidents(alert_rows: DataFrame, gap: int = 60) -> DataFrame:
+    """One row per incident of an address: alerts whose windows start at most ``gap`` seconds apart.
+
+    ``incident_end`` is the end of its last one-minute window, and ``problems`` are its distinct
+    problems in byte order. Alerts without an address or window are left out. An address has about one
+    alert a minute at most, however busy it is."""
+    in_order = Window.partitionBy("ip").orderBy("window_start")
+    start = F.unix_micros("window_start")
+    opens = F.coalesce(start - F.lag(start).over(in_order) > gap * 1_000_000, F.lit(True))
+    rows = alert_rows.filter("ip is not null and window_start is not null").withColumn("_opens", opens.cast("int"))
+    return rows.withColumn("_incident", F.sum("_opens").over(in_order)).groupBy("ip", "_incident").agg(
+        F.min("window_start").alias("incident_start"), (F.max("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("incident_end"),
+        F.count("*").alias("alerts"), F.array_sort(F.collect_set("problem")).alias("problems")).drop("_incident")

@@ -95,6 +95,26 @@ def rank_products(dwell: DataFrame, descending: bool = False) -> DataFrame:
     return dwell.withColumn("rank", F.rank().over(w))
 
 
+def rank_all_products(dwell: DataFrame, scratch: str) -> DataFrame:
+    """The ranks of :func:`rank_products`, ascending, for catalogs of any size: no task sorts a
+    whole category.
+
+    Products are dealt to tasks by ranges of category and total, so equal totals stay together.
+    Each range ranks its own, and the sizes of a category's earlier ranges are added. ``scratch``
+    is a new folder that all executors share: the ranges are stored there, so that they stay as
+    they are."""
+    order = F.col("totalSeconds").asc_nulls_first()
+    (dwell.repartitionByRange(F.col("category").asc_nulls_first(), order).withColumn("_range", F.spark_partition_id())
+     .write.parquet(scratch))
+    ranged = dwell.sparkSession.read.parquet(scratch)
+    earlier = Window.partitionBy("_category").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (ranged.groupBy(F.struct("category").alias("_category"), "_range").agg(F.count("*").alias("_size"))
+             .select("_category", "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_earlier")))
+    local = F.rank().over(Window.partitionBy("_category", "_range").orderBy(order))
+    return (ranged.withColumn("_category", F.struct("category")).withColumn("_rank", local).join(sizes, ["_category", "_range"])
+            .select(*dwell.columns, (F.col("_earlier") + F.col("_rank")).cast("int").alias("rank")))
+
+
 def top_products(dwell: DataFrame, max_rank: int = 9, descending: bool = False) -> DataFrame:
     """Products with ``rank <= max_rank``. Spark plans the rank filter as a per-partition
     group limit before the shuffle, so only candidate rows of each category move."""

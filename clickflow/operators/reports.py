@@ -141,3 +141,26 @@ def earliest_rows(events: DataFrame, n: int = 20) -> DataFrame:
     top = events.filter(F.col("eventTime").isNotNull()).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"),
                       "category", "product", "userId", "eventTime", "eventType")
+
+
+def product_conversion(sessions: DataFrame, view: str = "open details", buy: str = "add to cart") -> DataFrame:
+    """Per (category, product) that some session of ``sessionize_by_gap`` views: ``viewed`` and
+    ``converted`` sessions and their ``rate``. A session converts if it has a ``buy`` event of the
+    product at or after its first ``view`` event."""
+    time = lambda kind: F.when(F.col("eventType") == kind, F.col("eventTime"))
+    per_session = (sessions.filter(F.col("product").isNotNull() & F.col("eventType").isin(view, buy))
+                   .groupBy("userId", "category", "sessionId", "product")
+                   .agg(F.min(time(view)).alias("viewed"), F.max(time(buy)).alias("bought")).filter("viewed is not null"))
+    return per_session.groupBy("category", "product").agg(
+        F.count("*").alias("viewed"), F.count_if(F.col("bought") >= F.col("viewed")).alias("converted")
+    ).withColumn("rate", F.col("converted") / F.col("viewed"))
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Users by the UTC day of their first event (``cohort``) and how many of them have events
+    ``daysAfter`` it; day 0 has them all. Events without a user or time are left out."""
+    days = events.filter("userId is not null and eventTime is not null").select("userId", utc_day("eventTime").alias("day")).distinct()
+    cohorts = days.groupBy("userId").agg(F.min("day").alias("cohort"))
+    counts = days.join(cohorts, "userId").groupBy("cohort", F.date_diff("day", "cohort").alias("daysAfter")).agg(F.count("*").alias("users"))
+    whole = counts.filter("daysAfter = 0").select("cohort", F.col("users").alias("cohortUsers"))
+    return counts.join(whole, "cohort").select("cohort", "daysAfter", "users", "cohortUsers", (F.col("users") / F.col("cohortUsers")).alias("share"))

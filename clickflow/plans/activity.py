@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to, hour_start, utc_day
-from clickflow.functions.messages import (decode_lenient, decode_rejects, decode_strict,
+from clickflow.functions.columns import (MILLIS_THRESHOLD, epoch_to_time, epoch_window_start, floor_to, hour_start,
+                                         utc_day)
+from clickflow.functions.messages import (ACTIVITY_FIELDS, decode_lenient, decode_rejects, decode_repaired, decode_strict,
                                           decode_with_status, payload_text)
 from clickflow.operators import alerts, detect
 from clickflow.runtime import shared_dir
@@ -62,6 +63,14 @@ def activity_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_rejects(_text(spark, data_dir, None)).select(*ID_COLUMNS, "raw", "reason")
 
 
+def activity_reject_repair(spark: SparkSession, data_dir: str, publish=None) -> DataFrame:
+    """Rejected messages of the detector topic that hold a whole record behind quotes too many, as
+    new messages, stored and sent on by ``publish``, so that the detectors see this traffic."""
+    rejects = decode_rejects(_text(spark, data_dir, detect.DETECTOR_TOPIC)).drop("reason")
+    repaired = encode_records(decode_repaired(rejects, keep=["partition", "offset"]))
+    return deliver(repaired.select("partition", "offset", *ACTIVITY_FIELDS, "key", "value"), "repaired-activity", publish)
+
+
 def activity_to_topic(spark: SparkSession, data_dir: str, publish=None) -> DataFrame:
     """Whole records of the detector topic re-serialised as JSON message values, stored as a
     table of messages and sent on by ``publish`` (see ``topic_writer``)."""
@@ -100,6 +109,15 @@ def activity_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.minute_summary(_event_windows(spark, data_dir))
 
 
+def activity_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole records of the detector topic without the traffic of flagged address-minutes, written as
+    the clean activity table. A minute is judged by all its messages, incomplete ones included."""
+    records = decode_strict(_text(spark, data_dir, detect.DETECTOR_TOPIC)).withColumn("window_start", epoch_window_start("unix_time"))
+    flagged = detect.keep_flagged(activity_minute_summary(spark, data_dir)).select("ip", "window_start")
+    clean = records.join(flagged, ["ip", "window_start"], "left_anti")
+    return deliver(clean.select("partition", "offset", *ACTIVITY_FIELDS), "clean-activity")
+
+
 def _event_alerts(spark: SparkSession, data_dir: str, distinct: str = "exact",
                   id_mode: str = "stable") -> DataFrame:
     msgs = messages(spark, data_dir)
@@ -133,7 +151,7 @@ def bot_alerts_event_time(spark: SparkSession, data_dir: str, append=None, table
 
 
 def bot_alerts_approx_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time alerts with the distinct-category count estimated (HyperLogLog++, 5% rsd)."""
+    """Event-time alerts with the distinct-category count estimated (HyperLogLog++, 2% rsd)."""
     return _event_alerts(spark, data_dir, distinct="approx")
 
 
@@ -148,9 +166,9 @@ def event_lists_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_categories_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct categories per address and window (HyperLogLog++, 1% rsd)."""
+    """Estimated distinct categories per address and window (HyperLogLog++, 2% rsd)."""
     return _event_windows(spark, data_dir).groupBy("ip", "window_start").agg(
-        F.approx_count_distinct("category_id", 0.01).alias("categories_est"))
+        F.approx_count_distinct("category_id", 0.02).alias("categories_est"))
 
 
 def alerts_per_ip_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,3 +308,10 @@ def alert_upsert(spark: SparkSession, data_dir: str, write=None) -> DataFrame:
 def alert_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new event-time alert classified against the table as new, changed or unchanged."""
     return alerts.classify_changes(read_table(spark, data_dir, "alert_store"), _event_alerts(spark, data_dir))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and new alerts of each address, joined into incidents of minutes in a row."""
+    new = _event_alerts(spark, data_dir).select("id", "ip", "problem", "window_start")
+    stored = read_table(spark, data_dir, "alert_store").select(*new.columns)
+    return alerts.incidents(new.union(stored.join(new.select("id"), "id", "left_anti")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import products, reports, sessions
+from clickflow.runtime import run_dir
 from clickflow.schemas import CLICK_COLUMNS
 from clickflow.sources.tables import read_table
 
@@ -145,7 +146,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_rank_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product ranked within its category by total time ascending (NULL first)."""
-    ranked = products.rank_products(products.product_dwell_time(_runs(spark, data_dir)))
+    ranked = products.rank_all_products(products.product_dwell_time(_runs(spark, data_dir)), run_dir(spark, "product-ranks"))
     return ranked.select("category", "product", "totalSeconds", "rank")
 
 
@@ -172,3 +173,13 @@ def hourly_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def clickstream_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact repeats and NULLs per column of the clickstream."""
     return reports.clickstream_quality(click_events(spark, data_dir))
+
+
+def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that open a product's details, and how many of them then add it to the cart."""
+    return reports.product_conversion(_gap_sessions(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the day of their first event, and how many return on each later day."""
+    return reports.user_retention(click_events(spark, data_dir))

@@ -413,6 +413,83 @@ SELECT a.id, a.ip, a.problem, a.window_start,
        s.problem AS stored_problem
 FROM alerts a LEFT JOIN alert_store s ON a.id = s.id"""
 
+ALERT_INCIDENTS_SQL = "WITH " + _EVENT_GROUPS + """,
+every AS (
+  SELECT id, ip, problem, window_start FROM alerts
+  UNION ALL
+  SELECT id, ip, problem, window_start FROM alert_store WHERE id NOT IN (SELECT id FROM alerts)
+), opened AS (
+  SELECT *, CASE WHEN window_start - lag(window_start) OVER w <= INTERVAL 60 SECOND THEN 0 ELSE 1 END AS opens
+  FROM every WHERE ip IS NOT NULL AND window_start IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY window_start, id)
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY window_start, id ROWS UNBOUNDED PRECEDING) AS incident FROM opened
+)
+SELECT ip, min(window_start) AS incident_start, max(window_start) + INTERVAL 60 SECOND AS incident_end, count(*) AS alerts,
+       coalesce(list_sort(list(DISTINCT problem) FILTER (WHERE problem IS NOT NULL)), []) AS problems
+FROM numbered GROUP BY ip, incident"""
+
+ACTIVITY_WITHOUT_BOTS_SQL = "WITH " + _EVENT_GROUPS + """
+SELECT "partition", "offset", ip, type, unix_time, category_id FROM windowed s
+WHERE complete AND NOT EXISTS (
+  SELECT 1 FROM judged j WHERE j.problem IS NOT NULL AND j.ip = s.ip AND j.window_start = s.window_start)"""
+
+TOPIC_DELIVERY_AUDIT_SQL = "WITH " + _DECODED + """
+SELECT topic, "partition", count(*) AS messages, count(*) FILTER (WHERE complete) AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing, max("timestamp") AS last_arrival
+FROM status GROUP BY topic, "partition\""""
+
+# Only the repaired records; how their messages are spelled is free.
+REPAIRED_RECORDS_SQL = "WITH " + _DECODED + """,
+rejected AS (
+  SELECT "partition", "offset", t,
+         CASE WHEN t LIKE '"%' AND json_valid(t) THEN json_extract_string(t, '$') ELSE text END AS inner_text
+  FROM (SELECT m.*, s.complete FROM shaped m JOIN status s USING (topic, "partition", "offset")) WHERE topic = 'web-activity' AND NOT complete
+), bare AS (
+  SELECT *, trim(inner_text, ' ' || chr(9) || chr(10) || chr(13)) AS i0 FROM rejected
+), objects2 AS (
+  SELECT *, CASE WHEN i0 LIKE '%,' THEN left(i0, length(i0) - 1) ELSE i0 END AS i1 FROM bare
+), fields AS (
+  SELECT "partition", "offset", CASE WHEN i1 LIKE '{%' AND json_valid(i1) THEN i1 ELSE '{}' END AS o FROM objects2
+), repaired AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_type(o, '$.ip') = 'VARCHAR' THEN json_extract_string(o, '$.ip') END AS ip,
+    CASE WHEN json_type(o, '$.type') = 'VARCHAR' THEN json_extract_string(o, '$.type') END AS type,
+    CASE WHEN json_type(o, '$.unix_time') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+          AND regexp_full_match(json_extract_string(o, '$.unix_time'), '-?[0-9]+')
+         THEN TRY_CAST(json_extract_string(o, '$.unix_time') AS BIGINT) END AS unix_time,
+    CASE WHEN json_type(o, '$.category_id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+          AND regexp_full_match(json_extract_string(o, '$.category_id'), '-?[0-9]+')
+         THEN TRY_CAST(json_extract_string(o, '$.category_id') AS BIGINT) END AS category_id
+  FROM fields
+)
+SELECT * FROM repaired WHERE ip IS NOT NULL AND type IS NOT NULL AND unix_time IS NOT NULL AND category_id IS NOT NULL"""
+
+PRODUCT_CONVERSION_SQL = "WITH " + _GAP_SESSIONS + """,
+per_session AS (
+  SELECT category, userId, sid, product, min(eventTime) FILTER (WHERE eventType = 'open details') AS viewed,
+         max(eventTime) FILTER (WHERE eventType = 'add to cart') AS bought
+  FROM numbered WHERE product IS NOT NULL GROUP BY ALL
+)
+SELECT category, product, count(*) AS viewed, count(*) FILTER (WHERE bought >= viewed) AS converted,
+       count(*) FILTER (WHERE bought >= viewed) / count(*) AS rate
+FROM per_session WHERE viewed IS NOT NULL GROUP BY category, product"""
+
+USER_RETENTION_SQL = """
+WITH days AS (
+  SELECT DISTINCT userId, CAST(eventTime AS DATE) AS day FROM click_events WHERE userId IS NOT NULL AND eventTime IS NOT NULL
+), cohorts AS (
+  SELECT userId, min(day) AS cohort FROM days GROUP BY userId
+), sizes AS (
+  SELECT cohort, count(*) AS cohortUsers FROM cohorts GROUP BY cohort
+)
+SELECT c.cohort, CAST(d.day - c.cohort AS INTEGER) AS daysAfter, count(*) AS users, any_value(s.cohortUsers) AS cohortUsers,
+       count(*) / any_value(s.cohortUsers) AS share
+FROM days d JOIN cohorts c USING (userId) JOIN sizes s ON s.cohort = c.cohort GROUP BY c.cohort, d.day"""
+
+CLICKSTREAM_CSV_EXPORT_SQL = """
+SELECT category, product, userId, date_trunc('second', eventTime) AS eventTime, eventType FROM click_events"""
+
 FEED_LINES_TO_TOPIC_SQL = """
 SELECT file, line_no, CAST(NULL AS BLOB) AS key, encode(value) AS value FROM feed_lines"""
 
@@ -462,4 +539,10 @@ REFERENCE_SQL: dict[str, str] = {
     "alert_upsert": ALERT_UPSERT_SQL,
     "alert_upsert_changes": ALERT_UPSERT_CHANGES_SQL,
     "feed_lines_to_topic": FEED_LINES_TO_TOPIC_SQL,
+    "alert_incidents": ALERT_INCIDENTS_SQL,
+    "activity_without_bots": ACTIVITY_WITHOUT_BOTS_SQL,
+    "topic_delivery_audit": TOPIC_DELIVERY_AUDIT_SQL,
+    "product_conversion": PRODUCT_CONVERSION_SQL,
+    "user_retention": USER_RETENTION_SQL,
+    "clickstream_csv_export": CLICKSTREAM_CSV_EXPORT_SQL,
 }

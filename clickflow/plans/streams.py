@@ -64,13 +64,16 @@ def bot_alerts_arrival_time_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def bot_alerts_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time alerts from the activity topic read as a stream with a one-minute
-    watermark; each closed window's alerts are appended once."""
+    watermark; each closed window's alerts are appended once. Events dated ahead of their arrival,
+    which would spoil the watermark, are stored beside them."""
     base = run_dir(spark, "event-alerts")
     sink, checkpoint = os.path.join(base, "alerts"), os.path.join(base, "checkpoint")
     now = _latest_arrival(spark, data_dir, "s")
     query = runners.event_time_alert_stream(read_table_stream(spark, data_dir, "activity_messages"),
                                             sink, checkpoint, now=now)
     query.awaitTermination()
+    runners.early_event_stream(read_table_stream(spark, data_dir, "activity_messages"), os.path.join(base, "early"),
+                               os.path.join(base, "early-checkpoint")).awaitTermination()
     return _read_sink(spark, sink, ALERTS)
 
 
@@ -135,20 +138,22 @@ def streaming_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest_batch(spark, sink, SESSION_WINDOW_SCHEMA)
 
 
-PROBE_SCHEMA = StructType([
-    StructField("interval_start", TimestampType()), StructField("messages", LongType()),
-    StructField("records", LongType()),
-])
-
-
 def probe_records_per_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probe messages and valid records per five-second arrival span, kept by a stream
-    that also reports each micro-batch's count."""
+    """Probe messages and valid records per five-second arrival span, summed over the counts that a
+    stream stores for each micro-batch."""
     base = run_dir(spark, "probe-counter")
-    sink, checkpoint = os.path.join(base, "result"), os.path.join(base, "checkpoint")
-    query = runners.probe_counter_stream(read_table_stream(spark, data_dir, "activity_messages"), sink, checkpoint)
-    query.awaitTermination()
-    return _latest_batch(spark, sink, PROBE_SCHEMA)
+    sink, checkpoint = os.path.join(base, "counts"), os.path.join(base, "checkpoint")
+    runners.probe_counter_stream(read_table_stream(spark, data_dir, "activity_messages"), sink, checkpoint).awaitTermination()
+    return runners.probe_intervals(runners.probe_log(spark, sink))
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every message of both topics was delivered, per partition, from the counts that a
+    stream stores for each micro-batch."""
+    base = run_dir(spark, "delivery-audit")
+    sink, checkpoint = os.path.join(base, "counts"), os.path.join(base, "checkpoint")
+    runners.delivery_audit_stream(read_table_stream(spark, data_dir, "activity_messages"), sink, checkpoint).awaitTermination()
+    return runners.delivery_report(runners.delivery_log(spark, sink))
 
 
 FEED_MESSAGE_SCHEMA = StructType([

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType, TimestampType
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to
 from clickflow.functions.messages import decode_with_status
@@ -47,17 +47,17 @@ def event_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: st
                             now: int | None = None, delay: str = "1 minute",
                             max_lead: int = 60, append=None,
                             processing_time: str | None = None, size: str = WINDOW,
-                            slide: str | None = None, distinct: str = "set") -> StreamingQuery:
+                            slide: str | None = None, distinct: str = "exact") -> StreamingQuery:
     """Event-time detector on a stream: lenient decode, watermark ``delay`` on event time,
     one-minute tumbling windows per address, each closed window's alerts appended once.
 
     Events dated more than ``max_lead`` seconds after their arrival are left out before the
     watermark: one such value would move the watermark ahead and make every later event late.
-    The observed metric ``event_times`` counts them. ``append``, a ``foreachBatch`` function such
-    as ``cassandra_writer``, replaces the table in ``sink``. Distinct categories are counted as the size of a set, which
-    streaming state supports and which is bounded by the number of categories;
-    ``distinct="approx"`` uses a HyperLogLog sketch instead. ``size`` and ``slide`` set
-    the window (tumbling when ``slide`` is None)."""
+    The observed metric ``event_times`` counts them, and :func:`early_event_stream` stores them.
+    ``append``, a ``foreachBatch`` function such as ``cassandra_writer``, replaces the table in
+    ``sink``. Distinct categories are counted by two aggregations in a row, first per category, so
+    state holds one small row per address and category and no sets; ``distinct="approx"`` uses a
+    HyperLogLog sketch instead. ``size`` and ``slide`` set the window (tumbling when ``slide`` is None)."""
     activity = detect.lenient_activity(message_stream)
     ahead = F.col("unix_time") > F.unix_seconds("timestamp") + max_lead
     activity = activity.observe("event_times", F.count_if(ahead).alias("ahead")).filter(~ahead).withColumn(
@@ -70,6 +70,15 @@ def event_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: st
     return _start(alerts, sink, checkpoint, "append", processing_time, append)
 
 
+def early_event_stream(message_stream: DataFrame, sink: str, checkpoint: str, max_lead: int = 60,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Store the events that :func:`event_time_alert_stream` leaves out, as dated more than
+    ``max_lead`` seconds after their arrival, with ``lead``, by how many seconds."""
+    activity = detect.lenient_activity(message_stream)
+    lead = F.try_subtract("unix_time", F.unix_seconds("timestamp"))
+    return _start(activity.withColumn("lead", lead).filter(F.col("lead") > max_lead), sink, checkpoint, "append", processing_time)
+
+
 class ArrivalMinutes:
     """State of the arrival-time detector under ``folder``, one entry per micro-batch: counts of the
     minutes that may still change, how far each topic partition has come, and the alert table.
@@ -207,19 +216,73 @@ def session_window_stream(click_stream: DataFrame, sink: str, checkpoint: str, g
     return _start(out, sink, checkpoint, "complete", processing_time)
 
 
+def _count_batches(stream: DataFrame, log: ChangeLog, checkpoint: str, count, processing_time: str | None) -> StreamingQuery:
+    """Store what ``count`` finds in each micro-batch under the batch's number, ``batch``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.append(count(batch).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    return _start(stream, log.path, checkpoint, "append", processing_time, write)
+
+
+def batch_counts(log: ChangeLog) -> DataFrame:
+    """Messages and valid records of every micro-batch that a counting stream has stored in ``log``."""
+    return log.read().groupBy("batch").agg(F.sum("messages").alias("messages"), F.sum("records").alias("records"))
+
+
+def probe_log(spark: SparkSession, sink: str) -> ChangeLog:
+    return ChangeLog(spark, sink, StructType([StructField("batch", LongType()), StructField("interval_start", TimestampType()),
+                                              StructField("messages", LongType()), StructField("records", LongType())]))
+
+
 def probe_counter_stream(message_stream: DataFrame, sink: str, checkpoint: str,
                          topic: str = detect.PROBE_TOPIC, interval: int = 5,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Valid probe records per micro-batch and per ``interval``-second arrival span.
-
-    Each batch's record count is published as the observed metric ``probe_batch``
-    (``query.lastProgress``); the per-interval table is written in complete mode."""
-    text = detect.message_text(message_stream, topic, keep=("timestamp",))
-    status = decode_with_status(text).observe(
-        "probe_batch", F.count(F.lit(1)).alias("messages"), F.count_if(F.col("complete")).alias("records"))
-    counts = status.groupBy(floor_to("timestamp", interval).alias("interval_start")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("complete")).alias("records"))
-    return _start(counts, sink, checkpoint, "complete", processing_time)
+    """Probe messages and valid records per micro-batch and ``interval``-second arrival span, stored
+    in :func:`probe_log`. Each batch adds its own counts, which :func:`probe_intervals` sums up."""
+    def count(batch: DataFrame) -> DataFrame:
+        status = decode_with_status(detect.message_text(batch, topic, keep=("timestamp",)))
+        return status.groupBy(floor_to("timestamp", interval).alias("interval_start")).agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if(F.col("complete")).alias("records"))
+
+    return _count_batches(message_stream, probe_log(message_stream.sparkSession, sink), checkpoint, count, processing_time)
+
+
+def probe_intervals(log: ChangeLog) -> DataFrame:
+    return log.read().groupBy("interval_start").agg(F.sum("messages").alias("messages"), F.sum("records").alias("records"))
+
+
+def delivery_log(spark: SparkSession, sink: str) -> ChangeLog:
+    return ChangeLog(spark, sink, StructType([
+        StructField("batch", LongType()), ACTIVITY_MESSAGES["topic"], ACTIVITY_MESSAGES["partition"],
+        *[StructField(n, LongType()) for n in ("range", "messages", "records", "first_offset", "last_offset")],
+        StructField("last_arrival", TimestampType()), StructField("offsets", BinaryType())]))
+
+
+def delivery_audit_stream(message_stream: DataFrame, sink: str, checkpoint: str,
+                          processing_time: str | None = None) -> StreamingQuery:
+    """Count messages and valid records of every topic partition as they arrive, into :func:`delivery_log`.
+
+    Offsets are kept as bitmaps, one bit a message, so :func:`delivery_report` knows the missing ones
+    exactly, however the stream was cut into batches."""
+    def count(batch: DataFrame) -> DataFrame:
+        status = decode_with_status(detect.message_text(batch, None))
+        return status.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("range")).agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if(F.col("complete")).alias("records"),
+            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.max("timestamp").alias("last_arrival"),
+            F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets"))
+
+    return _count_batches(message_stream, delivery_log(message_stream.sparkSession, sink), checkpoint, count, processing_time)
+
+
+def delivery_report(log: ChangeLog) -> DataFrame:
+    """Per topic partition: messages, records, first and last offset, how many between are missing,
+    and the last arrival."""
+    totals = [F.sum("messages").alias("messages"), F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"),
+              F.max("last_offset").alias("last_offset"), F.max("last_arrival").alias("last_arrival")]
+    ranges = log.read().groupBy("topic", "partition", "range").agg(*totals, F.bitmap_count(F.bitmap_or_agg("offsets")).alias("present"))
+    whole = ranges.groupBy("topic", "partition").agg(*totals, F.sum("present").alias("present"))
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("present")
+    return whole.select("topic", "partition", "messages", "records", "first_offset", "last_offset", missing.alias("missing"), "last_arrival")
 
 
 def lines_to_topic_stream(line_stream: DataFrame, sink: str, checkpoint: str, publish=None,

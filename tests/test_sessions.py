@@ -283,12 +283,31 @@ def test_last_event_sessions_group_like_session_windows(spark):
 
 def test_one_user_without_a_pause_is_split_by_several_tasks(spark):
     rows = [("tea", "Kettle", "ann", BASE + dt.timedelta(seconds=7 * i + i % 3), "view") for i in range(9000)]
-    # Spark would join partitions as small as these.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    out = sessions.sessionize_anchored(events(spark, rows)).withColumn("part", F.spark_partition_id()).cache()
-    assert out.count() == 9000
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # Spark would join partitions as small as these, and broadcast such a small table.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        out = sessions.sessionize_anchored(events(spark, rows)).withColumn("part", F.spark_partition_id()).cache()
+        assert out.count() == 9000
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
     assert [tuple(r) for r in out.select("eventTime", "sessionStart", "sessionEnd").orderBy("eventTime").collect()] == [
         (t, start, end) for (_, _, t), (start, end) in sorted(brute_anchored(events(spark, rows).collect()).items(), key=lambda x: x[0][2])]
     sizes = [r.n for r in out.groupBy("part").agg(F.count("*").alias("n")).collect()]
     assert max(sizes) < 6000
+
+
+def test_ranks_across_ranges_equal_one_window(spark):
+    from clickflow.runtime import run_dir
+    random.seed(6)
+    rows = [(random.choice(["tea", "tools", None]), f"p{i}", random.choice([None, 5, *range(40)]), 1) for i in range(900)]
+    dwell = spark.createDataFrame(rows, "category string, product string, totalSeconds long, runs long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = products.rank_all_products(dwell, run_dir(spark, "ranks")).cache()
+        assert ranked.count() == 900
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ranked.exceptAll(products.rank_products(dwell)).count() == 0

@@ -1,14 +1,19 @@
 """Keyed tables on files: replacement by key, repeated writes, merging; and alerts that are sent once."""
 
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from clickflow.functions.messages import decode_repaired, decode_strict
 from clickflow.plans import activity
+from clickflow.plans.reference_sql import REPAIRED_RECORDS_SQL
 from clickflow.schemas import ALERTS
 from clickflow.sources.change_log import ChangeLog, KeyedTable
+from clickflow.sources.tables import read_table, read_table_stream
 from clickflow.streaming import runners
+from oracle import diff, duck
 from test_streams import _drain, alert_rows
 
 
@@ -17,23 +22,23 @@ def alerts(spark, *rows):
     return spark.createDataFrame([("10.0.0.1", problem, 1, key, None) for key, problem in rows], ALERTS)
 
 
-def read(table):
+def stored_problems(table):
     return {r.id: r.problem for r in table.read().collect()}
 
 
 def test_newest_row_of_a_key_counts_before_and_after_a_merge(spark):
     path = tempfile.mkdtemp(prefix="keyed-")
     table = KeyedTable(spark, path, ALERTS)
-    assert read(table) == {}
+    assert stored_problems(table) == {}
     table.merge()
     table.upsert(alerts(spark, (1, "a"), (2, "a"), (None, "a")))
     table.upsert(alerts(spark, (2, "b"), (3, None)))
-    assert read(table) == {1: "a", 2: "b", 3: None, None: "a"}
+    assert stored_problems(table) == {1: "a", 2: "b", 3: None, None: "a"}
     table.merge()
     table.merge()
-    assert read(table) == {1: "a", 2: "b", 3: None, None: "a"} and len(table.superseded()) == 2
+    assert stored_problems(table) == {1: "a", 2: "b", 3: None, None: "a"} and len(table.superseded()) == 2
     table.upsert(alerts(spark, (3, "c")))
-    assert read(KeyedTable(spark, path, ALERTS)) == {1: "a", 2: "b", 3: "c", None: "a"}
+    assert stored_problems(KeyedTable(spark, path, ALERTS)) == {1: "a", 2: "b", 3: "c", None: "a"}
 
 
 def test_a_number_written_twice_counts_once(spark):
@@ -71,3 +76,38 @@ def test_one_attack_is_sent_once(spark):
     log = runners.ArrivalMinutes(spark, sink).counts
     assert log.read([8]).agg(F.min(F.unix_seconds("window_start"))).first()[0] == 600
     assert log.read([9]).agg(F.min(F.unix_seconds("window_start"))).first()[0] == 99_960
+
+
+def test_delivery_counts_add_up_after_a_restart(spark, small_dir):
+    messages = read_table(spark, small_dir, "activity_messages").filter("offset % 50 != 7")
+    base = tempfile.mkdtemp(prefix="audit-")
+    table, sink = os.path.join(base, "activity_messages.parquet"), os.path.join(base, "counts")
+    for part in range(2):
+        messages.filter(F.col("offset") % 2 == part).repartition(2).write.mode("append").parquet(table)
+        stream = read_table_stream(spark, base, "activity_messages", max_files_per_trigger=1)
+        runners.delivery_audit_stream(stream, sink, os.path.join(base, "checkpoint")).awaitTermination()
+    log = runners.delivery_log(spark, sink)
+    messages.createOrReplaceTempView("kept")
+    want = spark.sql("""SELECT topic, partition, count(*) AS messages, min(offset), max(offset),
+                        max(offset) - min(offset) + 1 - count(DISTINCT offset), max(timestamp) FROM kept GROUP BY ALL""").collect()
+    got = runners.delivery_report(log)
+    assert sorted(map(tuple, got.drop("records").collect())) == sorted(map(tuple, want))
+    batches = runners.batch_counts(log).agg(F.count("*").alias("n"), F.sum("messages").alias("messages"), F.sum("records").alias("records")).first()
+    assert batches.n == 4 and batches.messages == messages.count()
+    assert batches.records == got.agg(F.sum("records")).first()[0] > 0
+
+
+def test_repaired_messages_match_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        repaired = activity.activity_reject_repair(spark, folder)
+        assert diff(repaired.drop("key", "value"), duck(folder), REPAIRED_RECORDS_SQL) is None
+        again = decode_strict(repaired.select("partition", "offset", F.col("value").cast("string").alias("text")))
+        assert again.exceptAll(repaired.select(*again.columns)).count() == 0 and again.count() == repaired.count() > 0
+
+
+def test_quotes_come_off_once(spark):
+    # Made-up messages with one quote too many, or two.
+    whole = '{"unix_time": "-007", "category_id": 5, "ip": "a", "type": "v"}'
+    texts = [whole, json.dumps(whole) + " ,", json.dumps(json.dumps(whole)), whole.replace("-007", "7.0"), whole.replace("-007", str(2**63)), '"x" 1', "7", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, raw string")
+    assert [tuple(r) for r in decode_repaired(df).orderBy("i").collect()] == [(0, "a", "v", -7, 5), (1, "a", "v", -7, 5)]
