@@ -284,7 +284,7 @@ def test_last_event_sessions_group_like_session_windows(spark):
 def test_one_user_without_a_pause_is_split_by_several_tasks(spark):
     rows = [("tea", "Kettle", "ann", BASE + dt.timedelta(seconds=7 * i + i % 3), "view") for i in range(9000)]
     # Spark would join partitions as small as these, and broadcast such a small table.
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
