@@ -63,5 +63,5 @@ def group_equal_texts(docs: DataFrame, scratch: str) -> DataFrame:
 
 def drop_equal_texts(docs: DataFrame, scratch: str) -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = group_equal_texts(docs, scratch).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns)
+    kept = group_equal_texts(docs, scratch).filter("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

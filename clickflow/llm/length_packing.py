@@ -35,7 +35,8 @@ class WordTokenizer(dict):
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # Their names in a text give their ids; they are written in lower case and hold no white space.
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Latin letters don't combine with each other, so a word of them is one piece for the
         # model, made letter by letter. Letters that the tokenizer splits or drops stay out.
         pieces = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(c))
@@ -44,7 +45,9 @@ class WordTokenizer(dict):
         self.word = re.compile("[" + "".join(map(chr, self.letters)) + "]+")
 
     def __missing__(self, word: bytes) -> bytes:
-        parts = plain(word)
+        special = any(name in word for name in self.special)
+        # Such a name in other letters is no special token, so its case has to stay.
+        parts = (word,) if special or b"<|" in word else plain(word)
         if parts != (word,):
             ids = b"".join(map(self.__getitem__, parts))
         elif self.word.fullmatch(text := word.decode("utf-8", "replace")):

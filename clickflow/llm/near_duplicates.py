@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, scratch: str, width: int = 5, percent: int
     cut. Null doc_ids take part but never name a component unless all of it is null.
     ``scratch`` is a new folder that all executors share.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     counted = count_all(docs.select("text"), lambda b: (shingles(t, width) for t in b["text"]), rows=1, bits=SKETCH_BITS)
     held, frequent = spark.sparkContext.broadcast(counted.levels), int(level(FREQUENT * (1 + counted.load)))
 
@@ -191,5 +191,5 @@ def near_duplicates(docs: DataFrame, scratch: str, width: int = 5, percent: int
 def keep_one_of_each(docs: DataFrame, scratch: str, **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that which names it."""
     kept = (near_duplicates(docs, scratch, **options).filter("doc_id <=> component_id")
-            .select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns)
+            .select(F.col("doc_id").alias("kept_id")))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

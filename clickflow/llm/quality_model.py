@@ -22,7 +22,9 @@ from clickflow.llm.sketch import cells_of, count_all, level
 from clickflow.llm.words import split_words, word_hashes
 
 #: Most frequent words or terms that every task holds; all others are joined.
-HELD = 300_000
+HELD = 1_000_000
+#: Ids of trusted documents that are sent to every task; with more of them, the texts are shuffled.
+SENT_IDS = 2_000_000
 #: Cells of the filter, as a power of two.
 FILTER_BITS = 25
 #: Texts whose words a task holds at once.
@@ -167,7 +169,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: str, quantile: f
     spark = docs.sparkSession
     rows = docs.select("doc_id", "lang", F.xxhash64("doc_id", "text").alias("key"), "text")
     good = trusted.select("doc_id").distinct().withColumn("fits", F.xxhash64(F.lit("fit"), "doc_id") % 2 == 0)
-    model = Model(rows.join(good.filter("fits"), "doc_id").filter("text is not null").select("text"), f"{scratch}/model")
+    fits = good.filter("fits").select("doc_id")
+    model = Model(rows.join(F.broadcast(fits) if fits.count() <= SENT_IDS else fits, "doc_id").filter("text is not null").select("text"), f"{scratch}/model")
     model.score(rows).write.parquet(f"{scratch}/costs")
     scores = rows.drop("text").join(spark.read.parquet(f"{scratch}/costs"), "key")
     unseen = scores.join(good.filter("not fits"), "doc_id").filter("words > 0")
@@ -191,5 +194,5 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: str, quantile: f
 
 def keep_good(docs: DataFrame, trusted: DataFrame, scratch: str, **options) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    kept = judge_quality(docs, trusted, scratch, **options).filter("keep").select(F.col("key").alias("_key")).distinct()
-    return docs.join(kept, F.xxhash64("doc_id", "text") == F.col("_key")).select(*docs.columns)
+    kept = judge_quality(docs, trusted, scratch, **options).filter("keep").select(F.col("key").alias("kept_key"))
+    return docs.join(kept, F.xxhash64(docs["doc_id"], docs["text"]) == kept["kept_key"], "left_semi")

@@ -42,7 +42,7 @@ def mix_sources(docs: DataFrame, scratch: str, weights: list[float] = (5, 2, 1),
     ``taken`` and ``finish``, sorted by ``finish``, the virtual time when its first copy is through.
 
     ``taken`` counts the words that the mix takes, over up to ``repeats`` passes; the last
-    document of a source is cut where the budget ends. Null texts have no words and null sources
+    document of a source is cut where the budget ends. Rows with one doc_id count each. Null texts have no words and null sources
     form one source. The order depends on doc_id and seed alone, so reruns agree.
     ``scratch`` is a new folder that all executors share.
     """
@@ -77,6 +77,7 @@ def draw_mix(docs: DataFrame, scratch: str, **options) -> DataFrame:
     Documents without words take no part. Options as for ``mix_sources``."""
     mix = mix_sources(docs, scratch, **options)
     copies = (mix.filter("taken > 0").groupBy("doc_id")
-              .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies")).withColumnRenamed("doc_id", "_id"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+              .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("copies")))
+    # Packed in one column, the documents' own columns cannot clash with these.
+    return (docs.select(F.struct(*docs.columns).alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Slices of each curve, and about how many points and queries of a slice are compared in one group.
 SLICES, BLOCK = 32, 8192
+#: Vectors that a slice has at least; small tables have fewer slices, down to one.
+LEAST = 256
 AXES, AXIS_BITS = 9, 6
 #: Bits of a hash that spread the points of one cell of the curve over the slices.
 TIE_BITS = 9
@@ -73,7 +75,7 @@ class Curve(NamedTuple):
         return hilbert_keys(cells, AXIS_BITS) << TIE_BITS | ties
 
 
-def _curves(sample: np.ndarray, ties: np.ndarray, curves: int, seed: int) -> list[Curve]:
+def _curves(sample: np.ndarray, ties: np.ndarray, curves: int, slices: int, seed: int) -> list[Curve]:
     random, out = np.random.default_rng(seed), []
     size = sample.shape[1]
     for _ in range(curves):
@@ -81,7 +83,7 @@ def _curves(sample: np.ndarray, ties: np.ndarray, curves: int, seed: int) -> lis
         low, high = np.percentile(sample @ axes, [0.5, 99.5], axis=0)
         curve = Curve(axes, low, np.maximum(high - low, 1e-9), random.uniform(0, 0.25, axes.shape[1]), np.empty(0))
         places = np.sort(curve.places(sample, ties))
-        out.append(curve._replace(ends=places[np.arange(1, SLICES) * len(places) // SLICES]))
+        out.append(curve._replace(ends=places[np.arange(1, slices) * len(places) // slices]))
     return out
 
 
@@ -99,10 +101,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: in
     ``queries`` selects: query_id, ``rank`` from 1, vec_id and ``score``, the Euclidean distance in
     double precision; ties go to the smaller vec_id.
 
-    On each curve a query sees its own slice and ``side`` slices on either side of it. Only the
+    On each curve a query sees its own slice and ``side`` slices on either side of it, which are all
+    slices of a small table. Only the
     projections and the ends of the slices come from a sample of about ``sample_rows`` vectors; all
     are indexed. Vectors that are null, zero or not finite take no part, nor does a query match
-    its own id. All vectors must have one length.
+    its own id. All vectors must have one length. Rows that repeat an id and vector count once.
     """
     spark = vectors.sparkSession
     mixed = F.xxhash64("vector")
@@ -114,9 +117,12 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: in
         mixed).limit(2 * sample_rows).collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    lines = _curves(np.array([r.vector for r in sample], float), np.array([r.tie for r in sample]), curves, seed)
-    parts = -(-total // (SLICES * BLOCK))
-    query_blocks = max(1, -(-wanted * min(SLICES, 2 * side + 1) // (SLICES * BLOCK)))
+    slices = max(1, min(SLICES, total // LEAST))
+    if slices <= 2 * side + 1:
+        curves = 1  # A query sees all slices of it.
+    lines = _curves(np.array([r.vector for r in sample], float), np.array([r.tie for r in sample]), curves, slices, seed)
+    parts = -(-total // (slices * BLOCK))
+    query_blocks = max(1, -(-wanted * min(slices, 2 * side + 1) // (slices * BLOCK)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,9 +140,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, curves: in
     points = (rows.select("vec_id", "vector").withColumn("n", F.dense_rank().over(first)).filter(F.col("n") <= k + 1)
               .groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")))
     # Near an end of the curve, the slices on its inner side make up for those that are missing.
-    middle = F.greatest(F.lit(side), F.least(F.col("slice"), F.lit(SLICES - 1 - side)))
+    low = F.greatest(F.lit(0), F.least(F.col("slice") - side, F.lit(slices - 1 - 2 * side)))
     asked = (placed(rows.filter("asks").select(F.col("vec_id").alias("query_id"), "vector"))
-             .withColumn("slice", F.explode(F.sequence(middle - side, middle + side))))
+             .withColumn("slice", F.explode(F.sequence(low, F.least(low + 2 * side, F.lit(slices - 1))))))
     blocks, asked = _dealt(placed(points), asked, parts, query_blocks)
 
     def compare(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
