@@ -1,4 +1,4 @@
-"""Run one job from the command line and write its result as parquet.
+"""Run one job from the command line and write its result as parquet to a new folder.
 
     python -m clickflow <job> <data_dir> <output_dir>
     python -m clickflow --list
@@ -22,7 +22,7 @@ def main(argv: list[str]) -> int:
         return 2
     name, data_dir, output = argv
     spark = SparkSession.builder.appName(f"clickflow {name}").getOrCreate()
-    job(name)(spark, data_dir).write.mode("overwrite").parquet(output)
+    job(name)(spark, data_dir).write.parquet(output)
     return 0
 
 
