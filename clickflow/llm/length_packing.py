@@ -45,9 +45,8 @@ class WordTokenizer(dict):
         self.word = re.compile("[" + "".join(map(chr, self.letters)) + "]+")
 
     def __missing__(self, word: bytes) -> bytes:
-        special = any(name in word for name in self.special)
-        # Such a name in other letters is no special token, so its case has to stay.
-        parts = (word,) if special or b"<|" in word else plain(word)
+        # A name in capitals is no special token, so words with names keep their case.
+        parts = (word,) if any(name in word.lower() for name in self.special) else plain(word)
         if parts != (word,):
             ids = b"".join(map(self.__getitem__, parts))
         elif self.word.fullmatch(text := word.decode("utf-8", "replace")):
