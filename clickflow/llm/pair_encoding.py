@@ -12,7 +12,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from clickflow.llm.words import split_words
 #: Words that a Python worker remembers with their token ids, and bytes of text that it splits at once.
 REMEMBERED, SPLIT_BYTES = 500_000, 4_000_000
 
+PLAIN = re.compile("[!-~\u00A1-\u017F]+")
+
 _encoders: dict[str, PairEncoder] = {}
 
 
@@ -113,38 +115,60 @@ class PairEncoder:
             self.inner[ord(letter)], self.last[ord(letter)] = vocab[letter], vocab[letter + suffix]
         self.special = {t["content"].encode(): np.array([t["id"]], "<i4").tobytes() for t in spec["added_tokens"]}
         self.names = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if self.special else None
+        #: Ids, as little-endian 32-bit numbers, of words and of the pieces that the tokenizer cuts them into.
         self.known: dict[bytes, bytes] = {}
-
-    def pieces(self, word: bytes) -> list[str]:
-        text = self.tokenizer.normalizer.normalize_str(word.decode("utf-8", "replace"))
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        self.made: dict[str, bytes] = {}
+
+    def cut(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+
+    def pieces(self, words: list[bytes]) -> list[list[str]]:
+        """The pieces that the tokenizer cuts each word into."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        # Words of these characters hold no other white space and do not combine with what is beside
+        # them, so they are cut together; each piece belongs to the word that as many blanks precede.
+        plain = [number for number, text in enumerate(texts) if PLAIN.fullmatch(text)]
+        out = [[] for _ in texts]
+        together = self.tokenizer.normalizer.normalize_str(" ".join([texts[number] for number in plain]))
+        blanks = np.flatnonzero(np.frombuffer(together.encode("utf-32-le"), "<u4") == ord(" "))
+        found = self.cut(together)
+        for piece, place in zip(found, np.searchsorted(blanks, [start for _, (start, _) in found]).tolist()):
+            out[plain[place]].append(piece[0])
+        for number in set(range(len(texts))).difference(plain):
+            out[number] = [piece for piece, _ in self.cut(self.tokenizer.normalizer.normalize_str(texts[number]))]
+        return out
+
+    def merge(self, pieces: list[str]) -> None:
+        """Make the ids of new pieces, all together."""
+        if pieces:
+            lengths = np.array(list(map(len, pieces)))
+            letters, ends = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4"), np.cumsum(lengths)
+            symbols = self.inner[letters]
+            symbols[ends - 1] = self.last[letters[ends - 1]]
+            merged = merge_all(symbols, lengths, self.merges)
+            ids, stops = merged[merged >= 0].astype("<i4").tobytes(), 4 * np.cumsum(merged >= 0)[ends - 1]
+            for piece, (start, stop) in zip(pieces, pairwise([0, *stops.tolist()])):
+                self.made[piece] = ids[start:stop]
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode new words together and remember their ids as little-endian 32-bit numbers."""
         split = {w: self.names.split(w) for w in words if self.names and self.names.search(w)}
         plain = list((words - split.keys()) | {p for parts in split.values() for p in parts if p not in self.special})
-        pieces = [self.pieces(word) for word in plain]
-        lengths = np.array([len(piece) for parts in pieces for piece in parts], np.int64)
-        if len(lengths):
-            letters = np.frombuffer("".join(piece for parts in pieces for piece in parts).encode("utf-32-le"), "<u4")
-            symbols = self.inner[letters]
-            symbols[np.cumsum(lengths) - 1] = self.last[letters[np.cumsum(lengths) - 1]]
-            merged = merge_all(symbols, lengths, self.merges)
-            kept, ids = np.append(0, np.cumsum(merged >= 0)), merged[merged >= 0].astype("<i4").tobytes()
-        else:
-            kept, ids = np.zeros(1, np.int64), b""
-        ends = 4 * kept[np.cumsum([sum(map(len, parts)) for parts in pieces], dtype=np.int64)]
-        start = 0
-        for word, end in zip(plain, ends.tolist()):
-            self.known[word], start = ids[start:end], end
+        pieces = self.pieces(plain)
+        self.merge(list(set(chain.from_iterable(pieces)) - self.made.keys()))
+        for word, parts in zip(plain, pieces):
+            self.known[word] = b"".join([self.made[piece] for piece in parts])
         for word, parts in split.items():
             self.known[word] = b"".join(self.special.get(p) or self.known[p] for p in parts)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit numbers; null has none."""
         words = [split_words(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        for held in (self.known, self.made):
+            if len(held) > REMEMBERED:
+                # The later half goes, as frequent words come early.
+                first = dict(islice(held.items(), REMEMBERED // 2))
+                held.clear()
+                held.update(first)
         self.learn(set().union(*words) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, found)) for found in words]
 

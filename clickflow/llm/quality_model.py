@@ -22,7 +22,7 @@ from clickflow.llm.sketch import cells_of, count_all, level
 from clickflow.llm.words import split_words, word_hashes
 
 #: Most frequent words or terms that every task holds; all others are joined.
-HELD = 1_000_000
+HELD = 300_000
 #: Ids of trusted documents that are sent to every task; with more of them, the texts are shuffled.
 SENT_IDS = 2_000_000
 #: Cells of the filter, as a power of two.
