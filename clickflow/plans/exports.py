@@ -1,9 +1,8 @@
 """Jobs over raw CSV export lines (``click_csv_lines``): ingest, rejects, sessions and
 the whole batch session report.
 
-The ingest writes two tables under a run folder of the shared checkpoint folder: the
-typed clickstream (``events``) and the quarantine of rejected lines (``rejects``).
-Downstream steps read the written table, which also cuts the lineage of the parse.
+The ingest writes one table under a run folder of the shared checkpoint folder, with the typed
+clickstream in one part and the quarantine of rejected lines in the other. Downstream steps read the written table, which also cuts the lineage of the parse.
 """
 
 from __future__ import annotations
@@ -17,26 +16,37 @@ from clickflow.operators import products, reports, sessions
 from clickflow.runtime import run_dir
 from clickflow.schemas import CLICK_COLUMNS
 from clickflow.sources.csv_lines import accepted_events, csv_scan, parse_lines, rejected_lines, write_csv
+from clickflow.sources.session_store import SessionStore
 from clickflow.sources.tables import read_table
 
 
-def write_ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse export lines once, write accepted rows and rejected lines; return both paths."""
-    parsed = parse_lines(lines)
-    events_path, rejects_path = os.path.join(out_dir, "events"), os.path.join(out_dir, "rejects")
-    accepted_events(parsed).write.mode("overwrite").parquet(events_path)
-    rejected_lines(parsed).write.mode("overwrite").parquet(rejects_path)
-    return events_path, rejects_path
+def write_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse export lines once, write accepted rows and rejected lines as two parts of one table, and
+    return the accepted rows as stored."""
+    path = os.path.join(out_dir, "lines")
+    accepted = F.col("reason").isNull()
+    parsed = parse_lines(lines).withColumn("accepted", accepted).withColumn("line", F.when(~accepted, F.col("line")))
+    parsed.write.partitionBy("accepted").parquet(path)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(path)
+    return accepted_events(stored.filter("accepted"))
 
 
-def _ingested(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    return write_ingest(read_table(spark, data_dir, "click_csv_lines"), run_dir(spark, name))
+def _ingested(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    return write_ingest(read_table(spark, data_dir, "click_csv_lines"), out_dir)
 
 
 def clickstream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed clickstream rows of every accepted export line (file, line_no, five fields)."""
-    events_path, _ = _ingested(spark, data_dir, "csv-ingest")
-    return spark.read.parquet(events_path)
+    return _ingested(spark, data_dir, run_dir(spark, "csv-ingest"))
+
+
+def session_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored session table of the clickstream after a delivery of raw export lines was added."""
+    out = run_dir(spark, "session-store")
+    store = SessionStore(spark, os.path.join(out, "sessions"))
+    store.add(read_table(spark, data_dir, "click_events"))
+    store.add(_ingested(spark, data_dir, out))
+    return store.sessions()
 
 
 def clickstream_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +64,7 @@ def clickstream_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap sessions on every accepted export line with a time; writes the sessionised table."""
     out = run_dir(spark, "csv-sessions")
-    events_path, _ = write_ingest(read_table(spark, data_dir, "click_csv_lines"), out)
-    events = spark.read.parquet(events_path)
+    events = _ingested(spark, data_dir, out)
     sessionised = sessions.sessionize_by_gap(events).select(
         "file", "line_no", *CLICK_COLUMNS, "sessionId", "sessionStartTime", "sessionEndTime")
     path = os.path.join(out, "sessions")
@@ -72,8 +81,7 @@ def session_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     per engagement bucket, anchored sessions, and the least-time product ranking as a
     list of ``(rank, product, totalSeconds)``."""
     out = run_dir(spark, "session-report")
-    events_path, _ = write_ingest(read_table(spark, data_dir, "click_csv_lines"), out)
-    events = spark.read.parquet(events_path).select(*CLICK_COLUMNS)
+    events = _ingested(spark, data_dir, out).select(*CLICK_COLUMNS)
     durations = sessions.with_duration(sessions.sessionize_by_gap(events))
     avg = reports.avg_session_duration(durations)
     buckets = reports.users_by_duration(reports.user_time_in_category(durations))

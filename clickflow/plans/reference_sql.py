@@ -490,6 +490,19 @@ FROM days d JOIN cohorts c USING (userId) JOIN sizes s ON s.cohort = c.cohort GR
 CLICKSTREAM_CSV_EXPORT_SQL = """
 SELECT category, product, userId, date_trunc('second', eventTime) AS eventTime, eventType FROM click_events"""
 
+ACTIVITY_PRIOR_ALERTS_SQL = "WITH " + _DECODED + """,
+records AS (
+  SELECT *, CAST(unix_time AS HUGEINT) * CASE WHEN unix_time >= 100000000000 THEN 1000 ELSE 1000000 END AS at
+  FROM status WHERE topic = 'web-activity' AND complete
+)
+SELECT r."partition", r."offset", r.ip, r.type, r.unix_time, r.category_id,
+       a.best.id AS alert_id, a.best.problem AS alert_problem, a.best.window_start AS alert_window_start
+FROM records r LEFT JOIN (
+  SELECT r."partition", r."offset", max({'window_start': s.window_start, 'id': s.id, 'problem': s.problem}) AS best
+  FROM records r JOIN alert_store s ON s.ip = r.ip AND epoch_us(s.window_start) + 60000000 <= r.at GROUP BY ALL
+) a ON a."partition" = r."partition" AND a."offset" = r."offset"
+"""
+
 FEED_LINES_TO_TOPIC_SQL = """
 SELECT file, line_no, CAST(NULL AS BLOB) AS key, encode(value) AS value FROM feed_lines"""
 
@@ -545,4 +558,5 @@ REFERENCE_SQL: dict[str, str] = {
     "product_conversion": PRODUCT_CONVERSION_SQL,
     "user_retention": USER_RETENTION_SQL,
     "clickstream_csv_export": CLICKSTREAM_CSV_EXPORT_SQL,
+    "activity_prior_alerts": ACTIVITY_PRIOR_ALERTS_SQL,
 }

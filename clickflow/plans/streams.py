@@ -156,6 +156,16 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.delivery_report(runners.delivery_log(spark, sink))
 
 
+def activity_prior_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity records as they arrive, each with the latest earlier alert of its address, so that
+    repeat offenders can be treated differently."""
+    base = run_dir(spark, "prior-alerts")
+    sink, checkpoint = os.path.join(base, "records"), os.path.join(base, "checkpoint")
+    runners.prior_alerts_stream(read_table_stream(spark, data_dir, "activity_messages"), read_table(spark, data_dir, "alert_store"),
+                                sink, checkpoint).awaitTermination()
+    return runners.prior_alerts_log(spark, sink).read()
+
+
 FEED_MESSAGE_SCHEMA = StructType([
     StructField("file", StringType()), StructField("line_no", LongType()),
     StructField("key", BinaryType()), StructField("value", BinaryType()),

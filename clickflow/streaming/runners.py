@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to
-from clickflow.functions.messages import decode_with_status
+from clickflow.functions.messages import decode_strict, decode_with_status
 from clickflow.operators import detect
+from clickflow.operators.as_of import latest_by_then
 from clickflow.schemas import ACTIVITY, ACTIVITY_MESSAGES, ALERTS
 from clickflow.sources.change_log import ChangeLog, KeyedTable
 from clickflow.sources.text_files import number_lines
@@ -183,6 +184,30 @@ def activity_ingest_stream(message_stream: DataFrame, sink: str, checkpoint: str
     return writer.start()
 
 
+def prior_alerts_log(spark: SparkSession, sink: str) -> ChangeLog:
+    return ChangeLog(spark, sink, StructType([
+        *[ACTIVITY_MESSAGES[n] for n in ("partition", "offset")], *[ACTIVITY[n] for n in ("ip", "type", "unix_time", "category_id")],
+        StructField("alert_id", LongType()), StructField("alert_problem", StringType()), StructField("alert_window_start", TimestampType())]))
+
+
+def prior_alerts_stream(message_stream: DataFrame, alerts: DataFrame, sink: str, checkpoint: str,
+                        topic: str = detect.DETECTOR_TOPIC, processing_time: str | None = None) -> StreamingQuery:
+    """Store every whole record in :func:`prior_alerts_log` with the latest of ``alerts`` for its address
+    whose minute was over by the record's time. A batch that runs again after a stop counts once."""
+    log = prior_alerts_log(message_stream.sparkSession, sink)
+    # Times in milliseconds. Seconds so long ago that they would overflow lie before any alert.
+    sent = F.when(F.col("unix_time") >= MILLIS_THRESHOLD, F.col("unix_time")).otherwise(
+        F.greatest("unix_time", F.lit(-10**13)) * 1000)
+    over = F.ceil(F.unix_micros("window_start") / F.lit(1000)) + detect.WINDOW_SECONDS * 1000
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = decode_strict(detect.message_text(batch, topic, keep=("partition", "offset")))
+        found = latest_by_then(records, alerts, "ip", sent, over, F.struct("window_start", "id", "problem"), "alert")
+        log.append(found.select("*", *[F.col(f"alert.{n}").alias(f"alert_{n}") for n in ("id", "problem", "window_start")]), batch_id)
+
+    return _start(message_stream, sink, checkpoint, "append", processing_time, write)
+
+
 def category_minute_traffic_stream(message_stream: DataFrame, sink: str, checkpoint: str,
                                    processing_time: str | None = None) -> StreamingQuery:
     """Running per (category_id, event-time minute) counts: events, clicks, views and

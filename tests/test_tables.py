@@ -7,10 +7,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clickflow.functions.messages import decode_repaired, decode_strict
-from clickflow.plans import activity
-from clickflow.plans.reference_sql import REPAIRED_RECORDS_SQL
+from clickflow.operators import sessions
+from clickflow.operators.as_of import latest_by_then
+from clickflow.plans import activity, exports
+from clickflow.plans.reference_sql import ACTIVITY_PRIOR_ALERTS_SQL, REPAIRED_RECORDS_SQL
 from clickflow.schemas import ALERTS
 from clickflow.sources.change_log import ChangeLog, KeyedTable
+from clickflow.sources.session_store import SessionStore
 from clickflow.sources.tables import read_table, read_table_stream
 from clickflow.streaming import runners
 from oracle import diff, duck
@@ -97,6 +100,50 @@ def test_delivery_counts_add_up_after_a_restart(spark, small_dir):
     assert batches.records == got.agg(F.sum("records")).first()[0] > 0
 
 
+def test_sessions_grow_with_deliveries_in_any_order(spark, odd_dir):
+    events = read_table(spark, odd_dir, "click_events")
+    whole = sessions.session_table(sessions.sessionize_by_gap(events)).drop("sessionId")
+    # Every few events in turn, so that deliveries lengthen, precede and join each other's sessions.
+    parts = [events.filter(F.pmod(F.xxhash64("eventTime", "product", "eventType"), F.lit(3)) == n) for n in range(3)]
+    for order in ((0, 1, 2), (2, 0, 1)):
+        store = SessionStore(spark, tempfile.mkdtemp(prefix="sessions-"))
+        for n in order:
+            store.add(parts[n], delivery=n)
+            if n == 0:
+                store.add(parts[n], delivery=n)
+        if order[0] == 0:
+            store.merge()
+        got = store.sessions().select(*whole.columns)
+        assert got.count() == whole.count() and got.exceptAll(whole).count() == 0
+
+
+def test_updated_session_store_equals_sessions_of_all_events(spark, odd_dir):
+    both = read_table(spark, odd_dir, "click_events").unionByName(exports.clickstream_csv_ingest(spark, odd_dir).drop("file", "line_no"))
+    want = sessions.session_table(sessions.sessionize_by_gap(both)).drop("sessionId")
+    got = exports.session_store_update(spark, odd_dir).select(*want.columns)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_latest_fact_by_then(spark):
+    rows = spark.createDataFrame([("a", 5), ("a", 10), ("a", 99), ("a", None), (None, 50), ("b", 50)], "k string, t long")
+    facts = spark.createDataFrame([("a", 10, 1), ("a", 10, 2), ("a", 12, 0), (None, 1, 7), ("b", 51, 8), ("b", None, 9)], "k string, t long, id long")
+    for span in (1, 7, 1000):
+        found = latest_by_then(rows, facts, "k", F.col("t"), F.col("t"), F.struct("t", "id"), span=span)
+        assert {(r.k, r.t): r.fact and r.fact.id for r in found.collect()} == {
+            ("a", 5): None, ("a", 10): 2, ("a", 99): 0, ("a", None): None, (None, 50): None, ("b", 50): None}
+
+
+def test_records_keep_one_prior_alert_after_a_restart(spark, small_dir):
+    messages, alerts = read_table(spark, small_dir, "activity_messages"), read_table(spark, small_dir, "alert_store")
+    base = tempfile.mkdtemp(prefix="prior-")
+    table, sink = os.path.join(base, "activity_messages.parquet"), os.path.join(base, "records")
+    for part in range(2):
+        messages.filter(F.col("offset") % 2 == part).coalesce(1).write.mode("append").parquet(table)
+        stream = read_table_stream(spark, base, "activity_messages")
+        runners.prior_alerts_stream(stream, alerts, sink, os.path.join(base, "checkpoint")).awaitTermination()
+    assert diff(runners.prior_alerts_log(spark, sink).read(), duck(small_dir), ACTIVITY_PRIOR_ALERTS_SQL) is None
+
+
 def test_repaired_messages_match_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         repaired = activity.activity_reject_repair(spark, folder)
