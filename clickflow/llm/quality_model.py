@@ -18,15 +18,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.sketch import cells_of, count_all, level
+from clickflow.llm.sketch import bit_filter, may_hold
 from clickflow.llm.words import split_words, word_hashes
 
-#: Most frequent words or terms that every task holds; all others are joined.
-HELD = 300_000
+#: Most frequent terms that every task holds, in 12 bytes each; all others are joined.
+HELD = 4_000_000
+#: Most frequent words that are broadcast to Spark's own joins, which need more room for each.
+BROADCAST = 300_000
 #: Ids of trusted documents that are sent to every task; with more of them, the texts are shuffled.
 SENT_IDS = 2_000_000
-#: Cells of the filter, as a power of two.
-FILTER_BITS = 25
+#: Bits of the filter, as a power of two.
+FILTER_BITS = 27
 #: Texts whose words a task holds at once.
 TEXTS = 1_000
 #: Words of average text that each document is mixed with, as short texts say little.
@@ -102,7 +104,7 @@ class Model:
         words = words.select("word", "n", "cut", alone.alias("alone"), F.coalesce(F.try_divide("cut", "n"), F.lit(1.0)).alias("left"))
 
         # What a pair that was seen gains over the lower order.
-        least = _least_held(words, held)
+        least = _least_held(words, min(held, BROADCAST))
         gains = _joined(table, words.select(F.col("word").alias("before"), "n", "cut"), "before", least)
         gains = _joined(gains, words.select("word", "n", "alone"), "word", least)
         gain = F.log1p((F.col("n") - _by_count("n", cut)) / (F.col("cut") * F.col("alone")))
@@ -121,12 +123,11 @@ class Model:
     def score(self, docs: DataFrame) -> DataFrame:
         """Words and total negative log probability of every row of ``docs`` (key, text), by key."""
         spark, unknown = docs.sparkSession, self.unknown
-        common = self.terms.filter(F.col("n") >= self.least).select("term", "value").toPandas().sort_values("term")
+        common = self.terms.filter(F.col("n") >= self.least).select("term", "value").toArrow()
+        terms, values = (common[name].to_numpy() for name in common.column_names)
+        order = np.argsort(terms)
         rare = self.terms.filter(F.col("n") < self.least).select("term", "value")
-        # Each term counts twice, as a sketch does not tell one from none.
-        sketch = count_all(rare.select("term"), lambda b: iter([np.repeat(b["term"].to_numpy().view(np.uint64), 2)]), 1, FILTER_BITS)
-        seen = np.packbits(sketch.levels[0] >= level(2))
-        held = spark.sparkContext.broadcast((common["term"].to_numpy(), common["value"].to_numpy(), seen))
+        held = spark.sparkContext.broadcast((terms[order], values[order], bit_filter(rare.select("term"), FILTER_BITS)))
 
         def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             terms, values, seen = held.value
@@ -143,8 +144,7 @@ class Model:
                     words, key = np.bincount(row, minlength=len(part)), part["key"].to_numpy()
                     # One row for the text, whose term is any that spreads, and one for each term to be joined.
                     yield pd.DataFrame({"key": key, "term": key, "n": words, "cost": words * unknown - gain})
-                    cell = cells_of(term.view(np.uint64), 0, 1 << FILTER_BITS)
-                    asked = ~known & (seen[cell >> 3] >> (7 - (cell & 7)) & 1 == 1)
+                    asked = ~known & may_hold(seen, term.view(np.uint64))
                     rest = pd.DataFrame({"key": key[at[asked]], "term": term[asked]})
                     yield rest.groupby(["key", "term"], sort=False).size().rename("n").reset_index().assign(cost=None)
 

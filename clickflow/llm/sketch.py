@@ -80,3 +80,44 @@ def count_all(df: DataFrame, hashes_of: Callable[[pd.DataFrame], Iterator[np.nda
         levels.reshape(-1, width)[r["slice"]] = np.frombuffer(zlib.decompress(r["cells"]), np.uint8)
         total += r["total"]
     return Sketch(levels, total / levels.size)
+
+
+def _probed(hashes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The two cells of each hash in a filter of ``1 << bits`` bits."""
+    return (cells_of(hashes, row, 1 << bits) for row in range(2))
+
+
+def may_hold(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those that :func:`bit_filter` was made of; never false for one that is."""
+    return np.logical_and.reduce([filled[cell >> 3] >> (cell & 7) & 1 == 1 for cell in _probed(hashes, len(filled).bit_length() + 2)])
+
+
+def bit_filter(df: DataFrame, bits: int) -> np.ndarray:
+    """A Bloom filter of ``1 << bits`` bits, packed in bytes, of the only column of ``df``, 64-bit hashes."""
+    size = 1 << bits - 3
+    width = min(size, 1 << SLICE_BITS - 3)
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filled = np.zeros(size, np.uint8)
+        for batch in batches:
+            for cells in _probed(batch.iloc[:, 0].to_numpy().view(np.uint64), bits):
+                cells = np.unique(cells)
+                places, first = np.unique(cells >> 3, return_index=True)
+                if len(cells):
+                    filled[places] |= np.bitwise_or.reduceat((1 << (cells & 7)).astype(np.uint8), first)
+        if filled.any():
+            for k, part in enumerate(filled.reshape(-1, width)):
+                yield pd.DataFrame({"slice": [k], "filled": [zlib.compress(part.tobytes(), 1)]})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        whole: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, part in zip(batch["slice"], batch["filled"]):
+                whole[k] = whole.get(k, 0) | np.frombuffer(zlib.decompress(part), np.uint8)
+        for k, part in whole.items():
+            yield pd.DataFrame({"slice": [k], "filled": [part.tobytes()]})
+
+    schema, filled = "slice int, filled binary", np.zeros(size, np.uint8)
+    for r in df.mapInPandas(fill, schema).repartition(size // width, "slice").mapInPandas(merge, schema).toLocalIterator():
+        filled.reshape(-1, width)[r["slice"]] = np.frombuffer(r["filled"], np.uint8)
+    return filled
