@@ -28,6 +28,8 @@ SENTENCES = {
     "bsd-author": "The name of <name> may not be used to endorse or promote products derived from this software without specific prior written permission.",
     "bsd-authors": "The names of <name> may not be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-short": "Licensed under the Apache License, Version 2.0.",
+    "apache-plain": "Licensed under the Apache License 2.0.",
+    "apache-named": "Licensed under the Apache 2.0 License.",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-comply": "you may not use this file except in compliance with the License.",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
@@ -58,6 +60,8 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-authors"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-short"]),
+    ("Apache-2.0", ["apache-plain"]),
+    ("Apache-2.0", ["apache-named"]),
     ("Apache-2.0", ["apache-header", "apache-comply"]),
     ("GPL-3.0-only", ["gpl3-short"]),
     ("GPL-3.0-or-later", ["gpl3-later"]),
@@ -98,12 +102,24 @@ for _id, (_name, _title, _version) in GNU.items():
     RULES += [(f"{_name}-only", [f"{_id}-{_end}"]) for _end in ("short", "licensed", "only", "only-short", "only-before")]
     RULES.append((f"{_name}-or-later", [f"{_id}-later"]))
 
+#: What says that no licence is given; licences often have this sentence beside them.
+RESERVED = "all-rights-reserved"
+# Tags name licences by the same names; those of GNU also have older forms.
+RULES += [(_name, [f"spdx-{_name}"]) for _name in dict.fromkeys(name for name, _ in RULES) if _name != RESERVED]
+RULES += [(f"{_name}-{_end}", [f"spdx-{_name}{_mark}"]) for _name, _, _ in GNU.values() for _end, _mark in (("only", ""), ("or-later", "+"))]
+
 #: Rules that a match of the first leaves out, as their sentences are part of it.
 CONTAINS = {"BSD-3-Clause": {"BSD-2-Clause"}}
 
 #: A sentence may end at a mark before white space, an empty line, or a line before a new capital.
 #: Wrapped lines can begin with a capital too, so known sentences go on over such places.
-SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n|\n[^\w\n]*(?=[A-Z][a-z])")
+#: "Licensed under" also begins a sentence where a subject comes first.
+SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n|\n[^\w\n]*(?=[A-Z][a-z])|\bis\s+(?=(?:licensed|released|distributed)\s+under\b)")
+#: A dash or bracket may end one too, unless it goes on with "or later" or "at your option".
+REMARK = r"\s+[-\u2013\u2014(]+\s*(?!or\b|at\b)"
+#: A tag with an expression of licence names.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n]*)")
+TAG_NAME = re.compile(r"(?!(?:AND|OR|WITH)\b)[A-Za-z0-9][A-Za-z0-9.+-]*")
 WORD = re.compile("[A-Za-z0-9]+")
 #: What may stand for ``<name>``, at most so many characters.
 NAME = r"[^a-z0-9]+(?s:.{1,300}?)[^a-z0-9]+"
@@ -115,21 +131,27 @@ def _known(sentences: dict[str, str]) -> dict[str, list[tuple[str, re.Pattern]]]
     for name, text in sorted(sentences.items(), key=lambda s: -len(s[1])):
         parts = [WORD.findall(part) for part in text.lower().split("<name>")]
         words = NAME.join("[^a-z0-9]+".join(part) for part in parts)
-        pattern = re.compile(f"(?i:{words})(?=[^A-Za-z0-9]*?(?:{SENTENCE_END.pattern}|\\Z))")
+        pattern = re.compile(f"(?i:{words})(?=[^A-Za-z0-9]*?(?:{SENTENCE_END.pattern}|\\Z)|{REMARK})")
         known.setdefault(parts[0][0], []).append((name, pattern))
     return known
 
 
 def sentence_ids(text: str | None, known: dict[str, list[tuple[str, re.Pattern]]]) -> list[str]:
     """Identifiers of the known sentences of a text, in order."""
-    text, start, found = text or "", 0, []
+    text, start, until = text or "", 0, 0
+    found = [(tag.start(), f"spdx-{name}") for tag in TAG.finditer(text) for name in TAG_NAME.findall(tag[1])]
     ends = [(m.start(), m.end()) for m in SENTENCE_END.finditer(text)]
     for end, following in [*ends, (len(text), 0)]:
         word = WORD.search(text, start, end)
-        if word:
-            found += [name for name, pattern in known.get(word[0].lower(), ()) if pattern.match(text, word.start())][:1]
+        if word and word.start() >= until:
+            for name, pattern in known.get(word[0].lower(), ()):
+                sentence = pattern.match(text, word.start())
+                if sentence:
+                    found.append((word.start(), name))
+                    until = sentence.end()
+                    break
         start = following
-    return found
+    return [name for _, name in sorted(found, key=lambda f: f[0])]
 
 
 def matches(ids: list[str], rule: list[str]) -> bool:
@@ -140,6 +162,8 @@ def matches(ids: list[str], rule: list[str]) -> bool:
 
 def licences_of(ids: list[str], rules: list[tuple[str, list[str]]]) -> list[str]:
     found = list(dict.fromkeys(name for name, rule in rules if matches(ids, rule))) if ids else []
+    if len(found) > 1 and RESERVED in found:
+        found.remove(RESERVED)
     return [name for name in found if not any(name in CONTAINS.get(other, ()) for other in found)]
 
 

@@ -22,7 +22,7 @@ from clickflow.llm.sketch import bit_filter, may_hold
 from clickflow.llm.words import split_words, word_hashes
 
 #: Most frequent terms that every task holds, in 12 bytes each; all others are joined.
-HELD = 4_000_000
+HELD = 1_000_000
 #: Most frequent words that are broadcast to Spark's own joins, which need more room for each.
 BROADCAST = 300_000
 #: Ids of trusted documents that are sent to every task; with more of them, the texts are shuffled.
@@ -138,8 +138,8 @@ class Model:
                     term = np.concatenate([np.where(follows, word, ~word), (word[:-1] << 1 ^ word[1:])[follows[:-1]]])
                     at = np.concatenate([row, row[follows]])
                     place = np.searchsorted(terms, term)
-                    known = np.append(terms, 0)[place] == term
-                    known &= place < len(terms)
+                    place = np.minimum(place, max(len(terms) - 1, 0))
+                    known = terms[place] == term if len(terms) else np.zeros(len(term), bool)
                     gain = np.bincount(at[known], values[place[known]], len(part))
                     words, key = np.bincount(row, minlength=len(part)), part["key"].to_numpy()
                     # One row for the text, whose term is any that spreads, and one for each term to be joined.
