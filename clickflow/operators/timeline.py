@@ -62,11 +62,6 @@ def bucket_window(latest_first: bool = False) -> WindowSpec:
     return Window.partitionBy(KEY).orderBy(F.desc(BUCKET) if latest_first else F.asc(BUCKET))
 
 
-def whole_key() -> WindowSpec:
-    """All bucket summaries of one key."""
-    return Window.partitionBy(KEY)
-
-
 def before(w: WindowSpec) -> WindowSpec:
     return w.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -75,14 +70,6 @@ def upto(w: WindowSpec) -> WindowSpec:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def after(w: WindowSpec) -> WindowSpec:
-    return w.rowsBetween(1, Window.unboundedFollowing)
-
-
 def attach(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Join per-bucket carry values back to the rows of that bucket."""
     return rows.join(summary, [KEY, BUCKET], "inner")
-
-
-def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
