@@ -77,7 +77,8 @@ def near_words(words: DataFrame) -> DataFrame:
     longer = words.select("word", "n", F.explode(signatures(F.col("word"), size - 1)).alias("signature"))
     others = alike.union(longer).withColumnsRenamed({"word": "other", "n": "other_n"})
     order = F.length("word") - F.length("other")
-    pairs = (alike.join(others, "signature")
+    # Signatures are many times larger than the words that Spark estimates them by: never broadcast them.
+    pairs = (alike.hint("merge").join(others, "signature")
              .filter(((order < 0) | (order == 0) & (F.col("word") < F.col("other"))) & (F.levenshtein("word", "other", 1) == 1))
              .select("word", "n", "other", "other_n").distinct())
     ways = F.array(*[F.struct(F.col(a).alias("word"), F.col(f"{p}n").alias("n"), F.col(b).alias("other"), F.col(f"{q}n").alias("other_n"))
@@ -99,7 +100,7 @@ def spelling_variants(words: DataFrame, scratch: str, ratio: int = 5) -> DataFra
     best = F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     has_form = -F.col("best.less") >= ratio * F.col("n")
-    (words.join(near, "word", "left")
+    (words.join(near.hint("merge"), "word", "left")
      .select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(has_form, F.col("best.other")).alias("form"),
              F.when(has_form, -F.col("best.less")).alias("form_n"))
      .write.parquet(f"{scratch}/forms"))
@@ -111,5 +112,5 @@ def spelling_variants(words: DataFrame, scratch: str, ratio: int = 5) -> DataFra
         roots.write.parquet(f"{scratch}/roots-{turn}")
         roots = spark.read.parquet(f"{scratch}/roots-{turn}")
         further = roots.select(F.col("root").alias("further"), F.col("word").alias("root"))
-        roots = roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
-    return forms.join(roots, "word", "left").select("word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))
+        roots = roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"))
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))

@@ -41,6 +41,13 @@ def test_variants_equal_all_pairs(spark, scratch):
     assert spelling_variants.spelling_variants(none, scratch + "-none").count() == 0
 
 
+def test_signatures_of_a_stored_table_are_not_broadcast(spark, scratch):
+    spark.createDataFrame([("letter", 9), ("lettre", 9)], "word string, n long").write.parquet(f"{scratch}/words")
+    words = spark.read.parquet(f"{scratch}/words")
+    for found in (spelling_variants.near_words(words), spelling_variants.spelling_variants(words, scratch)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_are_runs_of_letters(spark):
     docs = spark.createDataFrame([("Straße straße STRASSE École-école x1abcdef",), (None,), ("",)], "text string")
     assert {r.word: r.n for r in spelling_variants.count_words(docs, 5).collect()} == {
