@@ -163,13 +163,18 @@ def activity_ingest_stream(message_stream: DataFrame, sink: str, checkpoint: str
 
     Each micro-batch writes ``records/batch=<id>`` (whole records, replays included, with
     ``event_time`` from ``unix_time`` in seconds, NULL beyond year 9999) and
-    ``quarantine/batch=<id>`` (raw text and reason)."""
+    ``quarantine/batch=<id>`` (raw text and reason), both from ``decoded/batch=<id>``, which is not
+    needed once they are there."""
     raw = message_stream.filter(F.col("topic") == topic).select("topic", "partition", "offset", "value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Decode inside the batch, so a source with few partitions is spread over all cores.
         text = detect.message_text(batch, None, keep=("topic", "partition", "offset"))
-        status = decode_with_status(text).persist()
+        # Each message is decoded once, into files: kept in memory, the texts of a whole split would be
+        # one block, many times larger than the compressed split.
+        decoded = decode_with_status(text).withColumn("text", F.when(~F.col("complete"), F.col("text")))
+        decoded.write.mode("overwrite").parquet(f"{sink}/decoded/batch={batch_id}")
+        status = batch.sparkSession.read.schema(decoded.schema).parquet(f"{sink}/decoded/batch={batch_id}")
         records = status.filter(F.col("complete")).select(
             "topic", "partition", "offset", "ip", "type", "unix_time", "category_id",
             epoch_to_time("unix_time").alias("event_time"))
@@ -177,7 +182,6 @@ def activity_ingest_stream(message_stream: DataFrame, sink: str, checkpoint: str
             "topic", "partition", "offset", F.col("text").alias("raw"), "reason")
         records.write.mode("overwrite").parquet(f"{sink}/records/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
-        status.unpersist()
 
     writer = (raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from clickflow.functions.messages import ACTIVITY_FIELDS, decode_rejects, decode_strict
 from clickflow.operators import detect
 from clickflow.plans import activity, streams
 from clickflow.sources.tables import read_table, read_table_stream
@@ -140,3 +141,17 @@ def test_feed_publishing_resumes_without_repeats(spark, small_dir):
     assert published.count() == lines.count()
     expected = lines.select("file", "line_no", F.encode("value", "UTF-8").alias("value"))
     assert published.exceptAll(expected).count() == 0 and expected.exceptAll(published).count() == 0
+
+
+def test_ingest_keeps_no_messages_in_memory(spark, small_dir, monkeypatch):
+    """Every message of the topic is in one of the two tables, though none was persisted."""
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    monkeypatch.delattr(DataFrame, "persist")
+    base = tempfile.mkdtemp(prefix="ingest-")
+    runners.activity_ingest_stream(read_table_stream(spark, small_dir, "activity_messages"), base, f"{base}/checkpoint").awaitTermination()
+    text = detect.message_text(read_table(spark, small_dir, "activity_messages"))
+    records, rejects = spark.read.parquet(f"{base}/records"), spark.read.parquet(f"{base}/quarantine")
+    place = ["topic", "partition", "offset"]
+    for stored, want, columns in ((records, decode_strict(text), [*place, *ACTIVITY_FIELDS]), (rejects, decode_rejects(text), [*place, "raw", "reason"])):
+        assert sorted(map(str, stored.select(columns).collect())) == sorted(map(str, want.select(columns).collect())) != []
