@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Lines of a file that are scanned for quotes as one group.
+SCANNED = 50_000
+
 
 def text_file_lines(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
     """Lines of the text files under ``path``: ``file``, ``block`` (where the part begins that the
@@ -29,13 +32,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def quoted_records(lines: DataFrame) -> DataFrame:
-    """Records of numbered lines (file, block, line_no, value): a line break between double quotes
+    """Records of numbered lines (file, line_no, value): a line break between double quotes
     belongs to the record. One row per record: file, ``line_no`` of its first line and ``value``.
 
-    Whether a line begins between quotes depends on all quotes before it in the file. Each part is
-    scanned on its own, and parts are then joined by one summary row each. Quotes must be paired: after
+    Whether a line begins between quotes depends on all quotes before it in the file. Every ``SCANNED``
+    lines are a block that is scanned on its own, however large the file, and blocks are then joined by
+    one summary row each. Quotes must be paired: after
     an open one, the rest of the file is cut at the wrong places."""
     inside = Window.partitionBy("file", "block").orderBy("line_no")
+    lines = lines.withColumn("block", F.floor(F.col("line_no") / SCANNED))
     odd = lines.withColumn("_odd", F.regexp_count("value", F.lit('"')) % 2)
     odd = odd.withColumn("_parity", (F.sum("_odd").over(inside) - F.col("_odd")) % 2)
     blocks = odd.groupBy("file", "block").agg(
@@ -45,7 +50,7 @@ def quoted_records(lines: DataFrame) -> DataFrame:
     last = F.when(F.col("_open") == 0, F.col("_last0")).otherwise(F.col("_last1"))
     blocks = blocks.select("file", "block", "_open", F.max(last).over(earlier).alias("_begun"))
     placed = odd.join(blocks, ["file", "block"])
-    # A line begins a record where the quotes before it, in its own part and ahead of it, are even.
+    # A line begins a record where the quotes before it, in its own block and ahead of it, are even.
     begins = F.when(F.col("_parity") == F.col("_open"), F.col("line_no"))
     placed = placed.withColumn("_record", F.coalesce(F.max(begins).over(inside), "_begun"))
     single = (F.col("_record") == F.col("line_no")) & (F.col("_odd") == 0)

@@ -100,3 +100,15 @@ def test_clickstream_comes_back_from_csv_files(spark):
     assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
     files = [f for f in os.listdir(path) if f.startswith("part")]
     assert len(files) == 3 and all(open(os.path.join(path, f), encoding="utf-8").readline() == HEADER + "\n" for f in files)
+
+
+def test_records_in_quotes_run_across_scanned_blocks(spark, monkeypatch):
+    from clickflow.sources import text_files
+    monkeypatch.setattr(text_files, "SCANNED", 3)
+    # Lines made up for the test; some breaks lie between quotes.
+    records = ["a", '"b\n\n\n\n\n\n\n\nb"', "c", '"d"', '"e\n""\ne"', "f", "g", "h", '"\n"', "i"]
+    lines = "\n".join(records).split("\n")
+    rows = [(f, 0, n, line) for f in ("x", "y") for n, line in enumerate(lines, 1)]
+    numbered = spark.createDataFrame(rows, "file string, block long, line_no long, value string")
+    got = text_files.quoted_records(numbered).orderBy("file", "line_no").collect()
+    assert [r.value for r in got] == records * 2
