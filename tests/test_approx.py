@@ -40,6 +40,19 @@ def test_distinct_categories_estimate(spark, data):
         assert abs(e - exact[k]) <= max(1, 0.15 * exact[k])
 
 
+def test_estimates_of_small_groups_take_little_memory(spark):
+    from clickflow.functions.columns import estimated_distinct
+    rows = [(g, None if g == 0 else v) for g in range(4) for v in range(10 ** g) for _ in range(2)]
+    found = spark.createDataFrame(rows, "g int, v long").groupBy("g").agg(estimated_distinct("v", 0.02).alias("n"))
+    assert {r.g: r.n for r in found.filter("g < 3").collect()} == {0: 0, 1: 10, 2: 100}
+    assert abs(found.filter("g = 3").first().n - 1000) <= 60
+    # Its buffer has thousands of registers, however few values a group holds.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().toString()
+    from clickflow.operators import detect
+    windows = spark.createDataFrame([("a", 1, "view", 5)], "ip string, window_start int, type string, category_id long")
+    assert "approx_count_distinct" not in detect.activity_counts(windows, distinct="approx")._jdf.queryExecution().toString()
+
+
 def test_approximate_category_alerts(spark, data):
     summary = keyed(activity.activity_minute_summary(spark, data), "categories")
     exact = {k: r.problem for k, r in keyed(activity.bot_alerts_event_time(spark, data), "problem").items()}
