@@ -69,10 +69,11 @@ def bot_alerts_event_time_stream(spark: SparkSession, data_dir: str) -> DataFram
     base = run_dir(spark, "event-alerts")
     sink, checkpoint = os.path.join(base, "alerts"), os.path.join(base, "checkpoint")
     now = _latest_arrival(spark, data_dir, "s")
-    query = runners.event_time_alert_stream(read_table_stream(spark, data_dir, "activity_messages"),
-                                            sink, checkpoint, now=now)
-    query.awaitTermination()
-    runners.early_event_stream(read_table_stream(spark, data_dir, "activity_messages"), os.path.join(base, "early"),
+    decoded = os.path.join(base, "activity")
+    runners.decoded_activity_stream(read_table_stream(spark, data_dir, "activity_messages"), decoded,
+                                    os.path.join(base, "activity-checkpoint")).awaitTermination()
+    runners.event_time_alert_stream(runners.stored_activity(spark, decoded), sink, checkpoint, now=now).awaitTermination()
+    runners.early_event_stream(runners.stored_activity(spark, decoded), os.path.join(base, "early"),
                                os.path.join(base, "early-checkpoint")).awaitTermination()
     return _read_sink(spark, sink, ALERTS)
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from clickflow.functions.columns import MILLIS_THRESHOLD, epoch_to_time, floor_to
-from clickflow.functions.messages import decode_strict, decode_with_status
+from clickflow.functions.messages import ACTIVITY_FIELDS, decode_strict, decode_with_status
 from clickflow.operators import detect
 from clickflow.operators.as_of import latest_by_then
 from clickflow.schemas import ACTIVITY, ACTIVITY_MESSAGES, ALERTS
@@ -44,12 +44,30 @@ def _window_alerts(counts: DataFrame, now: int | None, ts_unit: str, integer_rat
     return detect.alert_rows(detect.keep_flagged(judged), now, ts_unit, "stable")
 
 
+def decoded_activity_stream(message_stream: DataFrame, sink: str, checkpoint: str,
+                            processing_time: str | None = None) -> StreamingQuery:
+    """Store the leniently decoded activity of the detector topic, so that several streams can read it
+    (see :func:`stored_activity`) and each message is decoded once."""
+    return _start(detect.lenient_activity(message_stream), sink, checkpoint, "append", processing_time)
+
+
+def stored_activity(spark: SparkSession, sink: str) -> DataFrame:
+    """What :func:`decoded_activity_stream` stores in ``sink``, as a stream."""
+    schema = StructType([*[ACTIVITY_MESSAGES[n] for n in ("topic", "partition", "offset", "timestamp")],
+                         *[ACTIVITY[n] for n in ACTIVITY_FIELDS]])
+    return spark.readStream.schema(schema).parquet(sink).select(*schema.names)
+
+
+def _lenient(stream: DataFrame) -> DataFrame:
+    return detect.lenient_activity(stream) if "value" in stream.columns else stream
+
+
 def event_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: str,
                             now: int | None = None, delay: str = "1 minute",
                             max_lead: int = 60, append=None,
                             processing_time: str | None = None, size: str = WINDOW,
                             slide: str | None = None, distinct: str = "exact") -> StreamingQuery:
-    """Event-time detector on a stream: lenient decode, watermark ``delay`` on event time,
+    """Event-time detector on a stream of messages or of :func:`stored_activity`: lenient decode, watermark ``delay`` on event time,
     one-minute tumbling windows per address, each closed window's alerts appended once.
 
     Events dated more than ``max_lead`` seconds after their arrival are left out before the
@@ -59,7 +77,7 @@ def event_time_alert_stream(message_stream: DataFrame, sink: str, checkpoint: st
     ``sink``. Distinct categories are counted by two aggregations in a row, first per category, so
     state holds one small row per address and category and no sets; ``distinct="approx"`` uses a
     HyperLogLog sketch instead. ``size`` and ``slide`` set the window (tumbling when ``slide`` is None)."""
-    activity = detect.lenient_activity(message_stream)
+    activity = _lenient(message_stream)
     ahead = F.col("unix_time") > F.unix_seconds("timestamp") + max_lead
     activity = activity.observe("event_times", F.count_if(ahead).alias("ahead")).filter(~ahead).withColumn(
         "event_time", epoch_to_time("unix_time")).filter(F.col("event_time").isNotNull())
@@ -75,7 +93,7 @@ def early_event_stream(message_stream: DataFrame, sink: str, checkpoint: str, ma
                        processing_time: str | None = None) -> StreamingQuery:
     """Store the events that :func:`event_time_alert_stream` leaves out, as dated more than
     ``max_lead`` seconds after their arrival, with ``lead``, by how many seconds."""
-    activity = detect.lenient_activity(message_stream)
+    activity = _lenient(message_stream)
     lead = F.try_subtract("unix_time", F.unix_seconds("timestamp"))
     return _start(activity.withColumn("lead", lead).filter(F.col("lead") > max_lead), sink, checkpoint, "append", processing_time)
 

@@ -86,3 +86,8 @@ def test_decoding_stays_on_the_jvm(spark):
     plan = decode_lenient(frame(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert F is not None
+
+
+def test_fields_are_decoded_without_reasons_that_nobody_reads(spark):
+    for decode in (decode_lenient, decode_strict):
+        assert "missing or null field" not in decode(frame(spark))._jdf.queryExecution().executedPlan().toString()

@@ -155,3 +155,15 @@ def test_ingest_keeps_no_messages_in_memory(spark, small_dir, monkeypatch):
     place = ["topic", "partition", "offset"]
     for stored, want, columns in ((records, decode_strict(text), [*place, *ACTIVITY_FIELDS]), (rejects, decode_rejects(text), [*place, "raw", "reason"])):
         assert sorted(map(str, stored.select(columns).collect())) == sorted(map(str, want.select(columns).collect())) != []
+
+
+def test_detector_and_early_events_share_one_decoding(spark, small_dir, monkeypatch):
+    decoded, decode = [], detect.lenient_activity
+    monkeypatch.setattr(detect, "lenient_activity", lambda messages: decoded.append(1) or decode(messages))
+    found = alert_rows(streams.bot_alerts_event_time_stream(spark, small_dir))
+    assert len(decoded) == 1
+    base = tempfile.mkdtemp(prefix="direct-")
+    now = streams._latest_arrival(spark, small_dir, "s")
+    runners.event_time_alert_stream(read_table_stream(spark, small_dir, "activity_messages"), f"{base}/alerts", f"{base}/checkpoint",
+                                    now=now).awaitTermination()
+    assert found == alert_rows(spark.read.parquet(f"{base}/alerts"))
