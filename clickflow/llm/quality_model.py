@@ -10,11 +10,13 @@ knows most of what the model has not seen, so that only the rest is moved.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,11 @@ SENT_IDS = 2_000_000
 #: Bits of the filter, as a power of two.
 FILTER_BITS = 27
 #: Texts whose words a task holds at once.
-TEXTS = 1_000
+TEXTS = 200
+#: Terms that a batch of texts asks for together; more of them take less room each.
+ASKED = 1_500_000
+#: Joined terms that a task holds at once, about.
+SLICE_TERMS = 500_000
 #: Words of average text that each document is mixed with, as short texts say little.
 PRIOR_WORDS = 20
 
@@ -68,6 +74,38 @@ def _joined(rows: DataFrame, table: DataFrame, key: str, least: int) -> DataFram
     return rows.join(common, key).unionByName(rest)
 
 
+def _slices(terms: np.ndarray, data: np.ndarray, bits: int, batch: int) -> Iterator[pd.DataFrame]:
+    """Terms and what belongs to each, in order, one row for each of ``1 << bits`` ranges that has any.
+
+    Only the steps between terms are kept, all first bytes together, then all second ones and so on:
+    steps are small, so most of their high bytes are zero and take no room once compressed."""
+    order = np.argsort(terms, kind="stable")
+    terms, data = terms[order], data[order]
+    ends = np.searchsorted(terms, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    for k, (own, rest) in enumerate(zip(np.split(terms, ends), np.split(data, ends))):
+        if len(own):
+            steps = np.diff(own, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+            yield pd.DataFrame({"slice": [k], "batch": [batch], "terms": [steps.tobytes()], "data": [rest.tobytes()]})
+
+
+def _unpacked(terms: bytes) -> np.ndarray:
+    """The terms of one row of :func:`_slices`."""
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(terms, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _gathered(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of at least ``rows``, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pd.concat(held)
+            held, size = [], 0
+    if size:
+        yield pd.concat(held)
+
+
 class Model:
     """The fitted model: ``terms``, a table of what each known word and pair adds to the log
     probability of a text over that of unknown words, and ``unknown``, the cost of one of those."""
@@ -82,12 +120,15 @@ class Model:
                     word, _, follows = _words(batch["text"][start:start + TEXTS])
                     found.append(np.stack([word[:-1], word[1:]])[:, follows[:-1]])
                 before, word = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+                del found
                 _, first, n = np.unique(before << 1 ^ word, return_index=True, return_counts=True)
                 yield pd.DataFrame({"before": before[first], "word": word[first], "n": n})
 
+        # Large, and needed for the fit only.
+        counted = f"{scratch}/pairs-{uuid.uuid4().hex}"
         (texts.select("text").mapInPandas(pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-         .write.parquet(f"{scratch}/pairs"))
-        table = spark.read.parquet(f"{scratch}/pairs")
+         .write.parquet(counted))
+        table = spark.read.parquet(counted)
         cut = discounts(dict(table.filter("n < 5").groupBy("n").count().collect()))
         after = table.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("n"), F.sum(_by_count("n", cut)).alias("cut"))
         preceded = table.groupBy("word").agg(F.count("*").alias("kinds"))
@@ -118,6 +159,8 @@ class Model:
          .unionByName(words.select(*term(F.col("word"), single + F.log("left"))))
          .unionByName(words.select(*term(F.bitwise_not("word"), single))).write.parquet(f"{scratch}/terms"))
         self.terms = spark.read.parquet(f"{scratch}/terms")
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(counted)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
         self.least = _least_held(self.terms, held)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -128,33 +171,82 @@ class Model:
         order = np.argsort(terms)
         rare = self.terms.filter(F.col("n") < self.least).select("term", "value")
         held = spark.sparkContext.broadcast((terms[order], values[order], bit_filter(rare.select("term"), FILTER_BITS)))
+        bits = max(4, (rare.count() // SLICE_TERMS).bit_length())
 
         def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             terms, values, seen = held.value
+            task, number = TaskContext.get().partitionId() << 32, 0
             for batch in batches:
-                for start in range(0, len(batch), TEXTS):
-                    part = batch[start:start + TEXTS]
-                    word, row, follows = _words(part["text"])
-                    term = np.concatenate([np.where(follows, word, ~word), (word[:-1] << 1 ^ word[1:])[follows[:-1]]])
-                    at = np.concatenate([row, row[follows]])
-                    place = np.searchsorted(terms, term)
-                    place = np.minimum(place, max(len(terms) - 1, 0))
-                    known = terms[place] == term if len(terms) else np.zeros(len(term), bool)
-                    gain = np.bincount(at[known], values[place[known]], len(part))
-                    words, key = np.bincount(row, minlength=len(part)), part["key"].to_numpy()
-                    # One row for the text, whose term is any that spreads, and one for each term to be joined.
-                    yield pd.DataFrame({"key": key, "term": key, "n": words, "cost": words * unknown - gain})
-                    asked = ~known & may_hold(seen, term.view(np.uint64))
-                    rest = pd.DataFrame({"key": key[at[asked]], "term": term[asked]})
-                    yield rest.groupby(["key", "term"], sort=False).size().rename("n").reset_index().assign(cost=None)
-
-        asked = docs.select("key", "text").mapInPandas(look_up, "key long, term long, n int, cost double")
-        own = F.col("cost").isNotNull()
-        # Repeated rows have one key; each of them has brought the same costs and gains.
-        copies = F.count("cost")
-        return (asked.join(rare, "term", "left").groupBy("key")
-                .agg((F.sum(F.when(own, F.col("n")).otherwise(0)) / copies).cast("long").alias("words"),
-                     (F.sum(F.when(own, F.col("cost")).otherwise(-F.col("n") * F.coalesce("value", F.lit(0.0)))) / copies).alias("cost")))
+                start = 0
+                while start < len(batch):
+                    # Texts that share one set of questions: as many as ask for about ASKED terms.
+                    first, asked, texts, costs, sizes = start, 0, [], [], []
+                    while start < min(len(batch), first + (1 << 16) - TEXTS) and asked < ASKED:
+                        part = batch["text"][start:start + TEXTS]
+                        word, row, follows = _words(part)
+                        term = np.concatenate([np.where(follows, word, ~word), (word[:-1] << 1 ^ word[1:])[follows[:-1]]])
+                        at = np.concatenate([row, row[follows]])
+                        place = np.searchsorted(terms, term)
+                        place = np.minimum(place, max(len(terms) - 1, 0))
+                        known = terms[place] == term if len(terms) else np.zeros(len(term), bool)
+                        gain = np.bincount(at[known], values[place[known]], len(part))
+                        size = np.bincount(row, minlength=len(part))
+                        sizes.append(size)
+                        costs.append(size * unknown - gain)
+                        rest = ~known & may_hold(seen, term.view(np.uint64))
+                        texts.append((term[rest].view(np.uint64), (at[rest] + start - first).astype(np.uint16)))
+                        asked, start = asked + len(texts[-1][0]), start + len(part)
+                    term, at = (np.concatenate(column) for column in zip(*texts))
+                    own = [np.ascontiguousarray(c).tobytes() for c in (batch["key"][first:start].to_numpy(np.int64), np.concatenate(sizes).astype(np.int64), np.concatenate(costs))]
+                    yield pd.DataFrame({"slice": [((task >> 32) + number) % (1 << bits)], "batch": [task + number], "terms": [None], "data": [b"".join(own)]})
+                    yield from _slices(term, at, bits, task + number)
+                    number += 1
+
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in _gathered(batches, SLICE_TERMS):
+                yield from _slices(batch["term"].to_numpy().view(np.uint64), batch["value"].to_numpy(np.float32), bits, -1)
+
+        def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            current, parts, terms, values = None, [], np.empty(0, np.uint64), np.empty(0, np.float32)
+            for batch in batches:
+                for k, number, packed, data in zip(batch["slice"], batch["batch"], batch["terms"], batch["data"]):
+                    if k != current:
+                        current, parts, terms, values = k, [], np.empty(0, np.uint64), np.empty(0, np.float32)
+                    if number < 0:
+                        parts.append((_unpacked(packed), np.frombuffer(data, np.float32)))
+                        continue
+                    if packed is None:
+                        yield pd.DataFrame({"batch": [number], "texts": [None], "data": [data]})
+                        continue
+                    if parts:
+                        terms, values = (np.concatenate(column) for column in zip(*parts))
+                        order, parts = np.argsort(terms), []
+                        terms, values = terms[order], values[order]
+                    if not len(terms):
+                        continue
+                    term, at = _unpacked(packed), np.frombuffer(data, np.uint16)
+                    place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+                    known = terms[place] == term
+                    gain = np.bincount(at[known], values[place[known]])
+                    texts = np.flatnonzero(gain)
+                    yield pd.DataFrame({"batch": [number], "texts": [texts.astype(np.uint16).tobytes()], "data": [gain[texts].astype(np.float32).tobytes()]})
+
+        def add_up(answers: pd.DataFrame) -> pd.DataFrame:
+            own = answers["texts"].isna()
+            key, size, cost = np.frombuffer(answers["data"][own].iloc[0], np.int64).reshape(3, -1)
+            cost = cost.view(np.float64).copy()
+            for texts, gain in zip(answers["texts"][~own], answers["data"][~own]):
+                cost[np.frombuffer(texts, np.uint16)] -= np.frombuffer(gain, np.float32)
+            return pd.DataFrame({"key": key, "words": size, "cost": cost})
+
+        packed = "slice int, batch long, terms binary, data binary"
+        asked = docs.select("key", "text").mapInPandas(look_up, packed)
+        # The terms of a slice come before all questions about them, so a task holds one slice at a time.
+        answers = (rare.mapInPandas(pack, packed).unionByName(asked).repartition(1 << bits, "slice").sortWithinPartitions("slice", "batch")
+                   .mapInPandas(answer, "batch long, texts binary, data binary"))
+        # Repeated rows have one key, and the same words and cost.
+        return (answers.groupBy("batch").applyInPandas(add_up, "key long, words long, cost double")
+                .groupBy("key").agg(F.max("words").alias("words"), F.max("cost").alias("cost")))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: str, quantile: float = 0.995, slack: float = 1.05) -> DataFrame:
