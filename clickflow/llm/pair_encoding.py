@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from clickflow.llm.words import split_words
+from clickflow.llm.words import letter_pieces, split_words
 
-#: Words that a Python worker remembers with their token ids, and bytes of text that it splits at once.
-REMEMBERED, SPLIT_BYTES = 500_000, 4_000_000
+#: Words that a Python worker remembers with their token ids, and bytes of text or ids that it handles at once.
+REMEMBERED, SPLIT_BYTES = 300_000, 2_000_000
 
 PLAIN = re.compile("[!-~\u00A1-\u017F]+")
 
@@ -107,7 +107,11 @@ class PairEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         spec = json.loads(definition)
-        self.tokenizer, self.merges = Tokenizer.from_str(definition), Merges(spec["model"])
+        tokenizer, self.merges = Tokenizer.from_str(definition), Merges(spec["model"])
+        # The tokenizer itself, with a model of its own, is not kept.
+        self.normalize, self.cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = letter_pieces(tokenizer)
+        self.lettered = re.compile("[" + "".join(map(chr, self.letters)) + "]+").fullmatch
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         letters = [token for token in vocab if len(token) == 1]
         self.inner, self.last = (np.full(max(map(ord, letters)) + 1, -1) for _ in range(2))
@@ -119,23 +123,21 @@ class PairEncoder:
         self.known: dict[bytes, bytes] = {}
         self.made: dict[str, bytes] = {}
 
-    def cut(self, text: str) -> list[tuple[str, tuple[int, int]]]:
-        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-
     def pieces(self, words: list[bytes]) -> list[list[str]]:
         """The pieces that the tokenizer cuts each word into."""
         texts = [word.decode("utf-8", "replace") for word in words]
+        out = [[text.translate(self.letters)] if self.lettered(text) else [] for text in texts]
+        rest = [number for number, whole in enumerate(out) if not whole]
         # Words of these characters hold no other white space and do not combine with what is beside
         # them, so they are cut together; each piece belongs to the word that as many blanks precede.
-        plain = [number for number, text in enumerate(texts) if PLAIN.fullmatch(text)]
-        out = [[] for _ in texts]
-        together = self.tokenizer.normalizer.normalize_str(" ".join([texts[number] for number in plain]))
+        plain = [number for number in rest if PLAIN.fullmatch(texts[number])]
+        together = self.normalize(" ".join([texts[number] for number in plain]))
         blanks = np.flatnonzero(np.frombuffer(together.encode("utf-32-le"), "<u4") == ord(" "))
         found = self.cut(together)
         for piece, place in zip(found, np.searchsorted(blanks, [start for _, (start, _) in found]).tolist()):
             out[plain[place]].append(piece[0])
-        for number in set(range(len(texts))).difference(plain):
-            out[number] = [piece for piece, _ in self.cut(self.tokenizer.normalizer.normalize_str(texts[number]))]
+        for number in set(rest).difference(plain):
+            out[number] = [piece for piece, _ in self.cut(self.normalize(texts[number]))]
         return out
 
     def merge(self, pieces: list[str]) -> None:
@@ -173,6 +175,13 @@ class PairEncoder:
         return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
 
+def parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about SPLIT_BYTES, by the size of each row, so that a task holds little at once."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SPLIT_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
+        yield batch.slice(start, end - start)
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in place of it, in the array column ``ids``.
 
@@ -189,9 +198,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
             if definition.value not in _encoders:
                 _encoders[definition.value] = PairEncoder(definition.value)
             sizes = pc.fill_null(pc.binary_length(batch.column(len(rest))), 0).to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SPLIT_BYTES)) + 1
-            for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
-                part = batch.slice(start, end - start)
+            for part in parts(batch, sizes):
                 found = _encoders[definition.value].encode(part.column(len(rest)).to_pylist())
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -216,10 +223,11 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = table.value.__getitem__
         for batch in batches:
-            lists = batch.column(len(rest))
-            flat, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy()).tolist()
-            texts = [" ".join(map(token, flat[start:end].tolist())) for start, end in pairwise([0, *ends])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*rest, text])
+            for part in parts(batch, 4 * pc.fill_null(batch.column(len(rest)).value_lengths(), 0).to_numpy()):
+                lists = part.column(len(rest))
+                flat, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy()).tolist()
+                texts = [" ".join(map(token, flat[start:end].tolist())) for start, end in pairwise([0, *ends])]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], names=[*rest, text])
 
     source = encoded.select(*rest, ids)
     return source.mapInArrow(decode, source.drop(ids).schema.add(text, StringType()))

@@ -15,6 +15,16 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
+def letter_pieces(tokenizer) -> dict[int, str]:
+    """Latin letters as the model of ``tokenizer`` sees them, for ``str.translate``.
+
+    They don't combine with each other, so a word of them is one piece for the model, made letter
+    by letter. Letters that the tokenizer splits or drops stay out."""
+    pieces = {c: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))
+              for c in map(chr, range(0x41, 0x250)) if c.isalpha()}
+    return str.maketrans({c: p[0][0] for c, p in pieces.items() if len(p) == 1})
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
 

@@ -6,6 +6,7 @@ import random
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickflow.llm import conversation_repair, pair_encoding, spelling_variants
@@ -115,6 +116,14 @@ def test_ids_and_texts_equal_the_tokenizer(spark):
     assert pair_encoding.encode_texts(docs.limit(0), default_tokenizer()).count() == 0
 
 
+def test_large_batches_are_handled_in_parts():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1_000))], names=["doc_id"])
+    found = list(pair_encoding.parts(batch, np.full(1_000, 10_000)))
+    assert max(part.num_rows for part in found) * 10_000 <= pair_encoding.SPLIT_BYTES
+    assert pa.Table.from_batches(found).column("doc_id").to_pylist() == list(range(1_000))
+    assert [part.num_rows for part in pair_encoding.parts(batch.slice(0, 0), np.empty(0))] == [0]
+
+
 def test_runs_of_one_letter_merge_from_the_left():
     merges = pair_encoding.Merges({"vocab": {"a": 0, "b": 1, "aa": 2, "aab": 3}, "merges": ["a a", "aa b"]})
     symbols = np.array([0, 0, 0, 1, 0, 0, 1])
