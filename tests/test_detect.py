@@ -16,6 +16,13 @@ def summary(spark, rows, **kw):
     return {r.ip: r.problem for r in detect.minute_summary(df, **kw).collect()}
 
 
+def test_counting_is_dealt_out_over_all_shuffle_partitions(spark):
+    rows = [(f"10.0.0.{i}", "view", 60 * i, i % 3) for i in range(100)] * 2
+    counts = detect.activity_counts(detect.with_event_window(spark.createDataFrame(rows, SCHEMA)))
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {(r.rows, r.events, r.clicks, r.views, r.categories) for r in counts.collect()} == {(2, 2, 0, 2, 1)}
+
+
 @pytest.mark.parametrize("rows, problem", [
     ([("a", "view", 60, c) for c in range(5)], None),
     ([("a", "view", 60, c) for c in range(6)], "Frequent category switch"),
