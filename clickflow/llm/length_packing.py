@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import split_words
+from clickflow.llm.words import letter_pieces, split_words
 
 #: Words that a Python worker remembers with their token ids; when full, the later half goes, as
 #: frequent words come early.
@@ -25,6 +26,8 @@ REMEMBERED = 1_000_000
 #: Bytes of token ids that leave a task together.
 BATCH_BYTES = 8_000_000
 
+MARKS = string.punctuation.encode()
+
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
@@ -35,22 +38,20 @@ class WordTokenizer(dict):
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        # Their names in a text give their ids; they are written in lower case and hold no white space.
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Latin letters don't combine with each other, so a word of them is one piece for the
-        # model, made letter by letter. Letters that the tokenizer splits or drops stay out.
-        pieces = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(c))
-                  for c in map(chr, range(0x41, 0x250)) if c.isalpha()}
-        self.letters = str.maketrans({c: p[0][0] for c, p in pieces.items() if len(p) == 1})
-        self.word = re.compile("[" + "".join(map(chr, self.letters)) + "]+")
+        # Names of special tokens in a text give their ids; they hold no white space.
+        names = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.named = re.compile(b"|".join(names) or b"(?!)", re.IGNORECASE).search
+        self.letters = letter_pieces(self.tokenizer)
+        self.lettered = re.compile("[" + "".join(map(chr, self.letters)) + "]+").fullmatch
+        self.tokenize = self.tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
         # A name in capitals is no special token, so words with names keep their case.
-        parts = (word,) if any(name in word.lower() for name in self.special) else plain(word)
+        parts = (word,) if self.named(word) else plain(word)
         if parts != (word,):
-            ids = b"".join(map(self.__getitem__, parts))
-        elif self.word.fullmatch(text := word.decode("utf-8", "replace")):
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(text.translate(self.letters))])
+            ids = b"".join([self[part] for part in parts])
+        elif self.lettered(text := word.decode("utf-8", "replace")):
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenize(text.translate(self.letters))])
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
@@ -65,10 +66,11 @@ class WordTokenizer(dict):
 
 
 def plain(word: bytes) -> tuple[bytes, ...]:
-    """The word in lower case if it is ASCII, with a last full stop or comma apart: parts that
-    many words share and that give the same ids."""
+    """The word in lower case if it is ASCII, with the marks at its end apart: parts that many
+    words share and that give the same ids."""
     word = word.lower() if word.isascii() else word
-    return (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else (word,)
+    start = word.rstrip(MARKS)
+    return (start, word[len(start):]) if len(start) < len(word) and start[-1:].isalnum() else (word,)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
