@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.columns import alert_id, ip_digits
 from clickflow.operators import alerts, detect
+from clickflow.plans import activity
+from clickflow.schemas import TABLES
 
 SCHEMA = "ip string, type string, unix_time long, category_id long"
 
@@ -23,6 +25,24 @@ def test_counting_is_dealt_out_over_all_shuffle_partitions(spark):
     assert {(r.rows, r.events, r.clicks, r.views, r.categories) for r in counts.collect()} == {(2, 2, 0, 2, 1)}
 
 
+@pytest.mark.parametrize("job", [
+    "alert_incidents",
+])
+def test_larger_tables_are_counted_in_more_tasks(spark, tmp_path, monkeypatch, job):
+    # Messages made up for the test.
+    value = F.format_string('{"ip": "10.0.0.%d", "type": "click", "unix_time": %d, "category_id": 1}', F.col("id") % 5, F.col("id"))
+    made = {"topic": F.lit(detect.DETECTOR_TOPIC), "partition": F.lit(0), "offset": F.col("id"), "value": value.cast("binary"),
+            "timestamp": F.timestamp_seconds("id")}
+    columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TABLES["activity_messages"]]
+    spark.range(60).select(*columns).write.parquet(str(tmp_path / "activity_messages.parquet"))
+    spark.createDataFrame([], TABLES["alert_store"]).write.parquet(str(tmp_path / "alert_store.parquet"))
+    counted, count = [], detect.category_counts
+    monkeypatch.setattr(detect, "TASK_MESSAGES", 4)
+    monkeypatch.setattr(detect, "category_counts", lambda df, keys: counted.append(df.rdd.getNumPartitions()) or count(df, keys))
+    assert getattr(activity, job)(spark, str(tmp_path)).count() > 0
+    assert counted == [15]
+
+
 @pytest.mark.parametrize("rows, problem", [
     ([("a", "view", 60, c) for c in range(5)], None),
     ([("a", "view", 60, c) for c in range(6)], "Frequent category switch"),
