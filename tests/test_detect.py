@@ -35,6 +35,7 @@ def test_counting_is_dealt_out_over_all_shuffle_partitions(spark):
     "bot_alerts_arrival_time",
     "bot_alerts_event_time",
     "bot_alerts_legacy_id",
+    "top_alerted_ips",
 ])
 def test_larger_tables_are_counted_in_more_tasks(spark, tmp_path, monkeypatch, job):
     # Messages made up for the test.
